@@ -1,0 +1,79 @@
+"""A keyed table kept current from a change stream, merged one micro-batch at a time.
+
+Layout under the table folder::
+
+    deltas/epoch=<n>/   the latest change per key of micro-batch n (delete markers kept)
+    base/epoch=<n>/     an optional compaction: the merged state up to batch n
+
+Each micro-batch is reduced to its latest change per key and written as one
+delta, replacing any earlier attempt of the same batch id, so a replay after
+a stop cannot apply a batch twice.  The current table is the change with the
+largest position per key over the newest base and the later deltas: an
+older event arriving late never beats a newer one, and a delete marker keeps
+a deleted key from being revived.  Work per micro-batch is proportional to the
+batch, not to the table; reads combine map-side in a hash aggregate.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidelog.operators.state import latest_per_key
+from tidelog.streaming.folders import committed_children
+
+_EPOCH = "epoch="
+
+
+def _epoch_of(name: str) -> int:
+    return int(name[len(_EPOCH):])
+
+
+def _epoch_folder(root: str, kind: str, epoch: int) -> str:
+    return f"{root}/{kind}/{_EPOCH}{epoch:012d}"
+
+
+def merge_batch(batch: DataFrame, epoch: int, root: str, keys: Sequence[str], order: Sequence[str] = ("lsn",)) -> None:
+    """Merge one micro-batch into the table at ``root`` (idempotent per ``epoch``)."""
+    latest = latest_per_key(batch, keys, order)
+    latest.write.mode("overwrite").parquet(_epoch_folder(root, "deltas", epoch))
+
+
+def read_changes(spark: SparkSession, root: str) -> DataFrame | None:
+    """Changes that define the table: the newest base plus the deltas after it."""
+    bases = committed_children(spark, f"{root}/base", _EPOCH)
+    deltas = committed_children(spark, f"{root}/deltas", _EPOCH)
+    since = _epoch_of(bases[-1]) if bases else -1
+    paths = [f"{root}/base/{bases[-1]}"] if bases else []
+    paths += [f"{root}/deltas/{d}" for d in deltas if _epoch_of(d) > since]
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)
+
+
+def read_current(
+    spark: SparkSession,
+    root: str,
+    keys: Sequence[str],
+    order: Sequence[str] = ("lsn",),
+    op_col: str = "op",
+    delete_op: str = "d",
+) -> DataFrame | None:
+    """The current table: latest change per key, keys whose latest change is a delete removed."""
+    changes = read_changes(spark, root)
+    if changes is None:
+        return None
+    latest = latest_per_key(changes, keys, order)
+    return latest.where(~F.col(op_col).eqNullSafe(F.lit(delete_op)))
+
+
+def compact(spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str] = ("lsn",)) -> None:
+    """Fold the deltas into a new base (delete markers kept) so reads touch fewer files."""
+    deltas = committed_children(spark, f"{root}/deltas", _EPOCH)
+    changes = read_changes(spark, root)
+    if changes is None or not deltas:
+        return
+    latest = latest_per_key(changes, keys, order)
+    latest.write.mode("overwrite").parquet(_epoch_folder(root, "base", _epoch_of(deltas[-1])))
