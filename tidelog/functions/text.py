@@ -12,23 +12,24 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _nfc(s: str | None) -> str | None:
     return None if s is None else unicodedata.normalize("NFC", s)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc_udf(values: pd.Series) -> pd.Series:
     return values.map(_nfc, na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _strip_nfc_udf(values: pd.Series) -> pd.Series:
     return values.map(lambda s: unicodedata.normalize("NFC", s.strip()), na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _casefold_key_udf(values: pd.Series) -> pd.Series:
     return values.map(lambda s: unicodedata.normalize("NFC", s.strip()).lower(), na_action="ignore")
 

@@ -179,3 +179,112 @@ def snapshot_then_changes(spark: SparkSession, base: str, lsn: int = SNAPSHOT_LS
     snap = read_dump(spark, base, "shop_orders", FIRST_DUMP)
     out = handover(snap, _log(spark, base), lsn, ORDER_COLUMNS, FIRST_DUMP)
     return out.select("lsn", "op", "commit_ts", *ORDER_COLUMNS)
+
+
+# --- reference SQL (DuckDB) for checking the jobs above --------------------------------------
+
+_LOG = "(SELECT DISTINCT * FROM order_changes)"
+_LATEST = f"""(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn DESC, op DESC) AS rn
+               FROM {_LOG}) WHERE rn = 1)"""
+
+CURRENT_ORDERS_SQL = f"""
+SELECT id, customer_id, order_date, total_amount, status, coupon_code FROM {_LATEST} WHERE op <> 'd'
+"""
+
+ORDERS_AS_OF_SQL = f"""
+SELECT id, lsn AS valid_lsn, customer_id, order_date, total_amount, status, coupon_code
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn DESC, op DESC) AS rn
+      FROM {_LOG} WHERE lsn <= {WEEK_AFTER_SNAPSHOT_LSN})
+WHERE rn = 1 AND op <> 'd'
+"""
+
+ORDER_VALIDITY_RANGES_SQL = f"""
+SELECT id, lsn AS valid_from_lsn, next_lsn AS valid_to_lsn, commit_ts AS valid_from_ts, next_ts AS valid_to_ts,
+       next_lsn IS NULL AS is_current, customer_id, order_date, total_amount, status, coupon_code
+FROM (SELECT *, lead(lsn) OVER w AS next_lsn, lead(commit_ts) OVER w AS next_ts
+      FROM {_LOG} WINDOW w AS (PARTITION BY id ORDER BY lsn))
+WHERE op IN ('r', 'c', 'u')
+"""
+
+DELETED_ORDERS_SQL = f"""
+WITH c AS {_LOG},
+d AS (SELECT id, lsn, commit_ts FROM c WHERE op = 'd'),
+v AS (SELECT id, lsn, status, total_amount, customer_id FROM c WHERE op IN ('r', 'c', 'u'))
+SELECT d.id, d.lsn AS deleted_lsn, d.commit_ts AS deleted_at, v.status AS last_status,
+       v.total_amount AS last_total_amount, v.customer_id AS last_customer_id
+FROM d ASOF LEFT JOIN v ON d.id = v.id AND d.lsn > v.lsn
+"""
+
+ORDER_LIFECYCLES_SQL = f"""
+WITH c AS {_LOG},
+cr AS (SELECT id, min(lsn) AS created_lsn, arg_min(commit_ts, lsn) AS created_at FROM c WHERE op = 'c' GROUP BY id),
+done AS (SELECT cr.id, arg_min(c.commit_ts, c.lsn) AS completed_at FROM cr JOIN c
+         ON c.id = cr.id AND c.lsn > cr.created_lsn AND c.status = 'COMPLETED' GROUP BY cr.id),
+gone AS (SELECT cr.id, arg_min(c.commit_ts, c.lsn) AS deleted_at FROM cr JOIN c
+         ON c.id = cr.id AND c.lsn > cr.created_lsn AND c.op = 'd' GROUP BY cr.id)
+SELECT cr.id, created_at, completed_at, deleted_at,
+       CAST(trunc((epoch_us(completed_at) - epoch_us(created_at)) / 1000000.0) AS BIGINT) AS seconds_to_complete
+FROM cr LEFT JOIN done USING (id) LEFT JOIN gone USING (id)
+"""
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""
+SELECT prev_status AS from_status, status AS to_status, count(*) AS transitions, count(DISTINCT id) AS orders
+FROM (SELECT id, op, status, lag(op) OVER w AS prev_op, lag(status) OVER w AS prev_status,
+             row_number() OVER w AS rn
+      FROM {_LOG} WINDOW w AS (PARTITION BY id ORDER BY lsn))
+WHERE rn > 1 AND prev_op IN ('r', 'c', 'u') AND op IN ('r', 'c', 'u')
+GROUP BY ALL
+"""
+
+NET_ORDER_CHANGES_SQL = f"""
+WITH a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn DESC, op DESC) AS rn
+                          FROM {_LOG} WHERE lsn <= {SNAPSHOT_LSN}) WHERE rn = 1 AND op <> 'd'),
+b AS (SELECT * FROM {_LATEST} WHERE op <> 'd')
+SELECT coalesce(a.id, b.id) AS id,
+       CASE WHEN a.id IS NULL THEN 'c' WHEN b.id IS NULL THEN 'd' ELSE 'u' END AS net_op,
+       a.status AS before_status, b.status AS after_status,
+       a.total_amount AS before_total_amount, b.total_amount AS after_total_amount
+FROM a FULL OUTER JOIN b ON a.id = b.id
+WHERE a.id IS NULL OR b.id IS NULL
+   OR a.customer_id IS DISTINCT FROM b.customer_id OR a.order_date IS DISTINCT FROM b.order_date
+   OR a.total_amount IS DISTINCT FROM b.total_amount OR a.status IS DISTINCT FROM b.status
+   OR a.coupon_code IS DISTINCT FROM b.coupon_code
+"""
+
+DAILY_ORDER_REVENUE_SQL = f"""
+SELECT CAST(order_date AS DATE) AS order_day, count(*) AS orders,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE status = 'COMPLETED'), 0) AS DECIMAL(20,2)) AS completed_revenue
+FROM {_LATEST} WHERE op <> 'd' AND order_date IS NOT NULL GROUP BY 1
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+WITH s AS (SELECT customer_id, CAST(sum(total_amount) AS DECIMAL(20,2)) AS spend, count(*) AS orders
+           FROM {_LATEST} WHERE op <> 'd' AND customer_id IS NOT NULL GROUP BY customer_id),
+r AS (SELECT row_number() OVER (ORDER BY spend DESC, customer_id) AS rank, * FROM s),
+n AS (SELECT id, min(name) AS name FROM (SELECT DISTINCT * FROM shop_customers
+      WHERE dumped_at = TIMESTAMP '2026-03-30 00:00:00') GROUP BY id)
+SELECT CAST(rank AS INTEGER) AS rank, customer_id, spend, orders, n.name
+FROM r LEFT JOIN n ON n.id = r.customer_id WHERE rank <= 100
+"""
+
+GUEST_CHECKOUT_SHARE_SQL = f"""
+SELECT CAST(commit_ts AS DATE) AS day, count(*) AS new_orders, count(*) FILTER (WHERE customer_id = 1) AS guest_orders,
+       CAST(count(*) FILTER (WHERE customer_id = 1) AS DOUBLE) / count(*) AS guest_share
+FROM {_LOG} WHERE op = 'c' GROUP BY 1
+"""
+
+ENRICHED_ORDER_CHANGES_SQL = f"""
+WITH cu AS (SELECT DISTINCT * FROM shop_customers WHERE dumped_at = TIMESTAMP '2026-03-30 00:00:00')
+SELECT c.lsn, c.id, c.op, c.customer_id, c.status, c.total_amount, cu.name AS customer_name, cu.email AS customer_email
+FROM {_LOG} c LEFT JOIN cu ON cu.id = c.customer_id WHERE c.op IN ('c', 'u')
+"""
+
+SNAPSHOT_THEN_CHANGES_SQL = f"""
+SELECT CAST({SNAPSHOT_LSN} AS BIGINT) AS lsn, 'r' AS op, TIMESTAMP '2026-03-02 00:00:00' AS commit_ts,
+       id, customer_id, order_date, total_amount, status, coupon_code
+FROM (SELECT DISTINCT * FROM shop_orders WHERE dumped_at = TIMESTAMP '2026-03-02 00:00:00')
+UNION ALL
+SELECT lsn, op, commit_ts, id, customer_id, order_date, total_amount, status, coupon_code
+FROM {_LOG} WHERE lsn > {SNAPSHOT_LSN}
+"""

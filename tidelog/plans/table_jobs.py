@@ -227,3 +227,124 @@ def merge_changes_into_table(spark: SparkSession, base: str, lsn: int = SNAPSHOT
     merged = merge_changes(current, batch, "id", ORDER_IMAGE_COLUMNS)
     write_version(merged, root, 2)
     return read_latest(spark, root).select("id", *ORDER_IMAGE_COLUMNS, "last_lsn")
+
+
+# --- reference SQL (DuckDB) for checking the jobs above --------------------------------------
+
+def _dump(table: str, at: str) -> str:
+    return f"(SELECT DISTINCT * FROM {table} WHERE dumped_at = TIMESTAMP '{at}')"
+
+
+_FIRST = "2026-03-02 00:00:00"
+_LATER = "2026-03-30 00:00:00"
+
+SNAPSHOT_SCAN_SQL = f"""
+SELECT 'r' AS op, CAST({SNAPSHOT_LSN} AS BIGINT) AS lsn, id, customer_id, order_date, total_amount, status, coupon_code
+FROM {_dump("shop_orders", _FIRST)}
+"""
+
+CAPTURED_ORDER_CHANGES_SQL = f"""
+WITH a AS {_dump("shop_orders", _FIRST)}, b AS {_dump("shop_orders", _LATER)}
+SELECT CASE WHEN a.id IS NULL THEN 'c' WHEN b.id IS NULL THEN 'd' ELSE 'u' END AS op, coalesce(a.id, b.id) AS id,
+       a.customer_id AS before_customer_id, a.order_date AS before_order_date, a.total_amount AS before_total_amount,
+       a.status AS before_status, a.coupon_code AS before_coupon_code,
+       b.customer_id AS after_customer_id, b.order_date AS after_order_date, b.total_amount AS after_total_amount,
+       b.status AS after_status, b.coupon_code AS after_coupon_code
+FROM a FULL OUTER JOIN b ON a.id = b.id
+WHERE a.id IS NULL OR b.id IS NULL
+   OR a.customer_id IS DISTINCT FROM b.customer_id OR a.order_date IS DISTINCT FROM b.order_date
+   OR a.total_amount IS DISTINCT FROM b.total_amount OR a.status IS DISTINCT FROM b.status
+   OR a.coupon_code IS DISTINCT FROM b.coupon_code
+"""
+
+DECIMAL_TEXT_ROUND_TRIP_SQL = """
+SELECT id, dumped_at, CAST(total_amount AS VARCHAR) AS total_amount_text,
+       CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(10,2)) AS total_amount_back
+FROM shop_orders
+"""
+
+TOUCHED_CUSTOMERS_SQL = f"""
+SELECT id, CASE WHEN m THEN trim(name) ELSE name END AS name, email, created_at,
+       CASE WHEN m THEN TIMESTAMP '2026-03-30 12:00:00' ELSE updated_at END AS updated_at, m AS changed
+FROM (SELECT *, coalesce(suffix(email, '@example.org'), false) AS m FROM {_dump("shop_customers", _LATER)})
+"""
+
+REMAINING_ORDERS_SQL = f"""
+SELECT id, customer_id, order_date, total_amount, status, coupon_code FROM {_dump("shop_orders", _LATER)}
+WHERE NOT coalesce(customer_id = 1 AND status = 'PENDING', false)
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM shop_customers), o AS (SELECT DISTINCT * FROM shop_orders),
+i AS (SELECT DISTINCT * FROM shop_order_items),
+v AS (
+  SELECT 'customers' AS table_name, dumped_at, 'primary_key' AS rule, id FROM c
+    WHERE (dumped_at, id) IN (SELECT (dumped_at, id) FROM c GROUP BY ALL HAVING count(*) > 1)
+  UNION ALL SELECT 'customers', dumped_at, 'not_null_name', id FROM c WHERE name IS NULL
+  UNION ALL SELECT 'customers', dumped_at, 'not_null_email', id FROM c WHERE email IS NULL
+  UNION ALL SELECT 'customers', dumped_at, 'unique_email', id FROM c
+    WHERE (dumped_at, email) IN (SELECT (dumped_at, email) FROM c WHERE email IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+  UNION ALL SELECT 'customers', dumped_at, 'length_name', id FROM c WHERE length(name) > 100
+  UNION ALL SELECT 'customers', dumped_at, 'length_email', id FROM c WHERE length(email) > 100
+  UNION ALL SELECT 'orders', dumped_at, 'primary_key', id FROM o
+    WHERE (dumped_at, id) IN (SELECT (dumped_at, id) FROM o GROUP BY ALL HAVING count(*) > 1)
+  UNION ALL SELECT 'orders', dumped_at, 'not_null_total_amount', id FROM o WHERE total_amount IS NULL
+  UNION ALL SELECT 'orders', dumped_at, 'not_null_status', id FROM o WHERE status IS NULL
+  UNION ALL SELECT 'orders', dumped_at, 'length_status', id FROM o WHERE length(status) > 20
+  UNION ALL SELECT 'orders', o.dumped_at, 'foreign_key_customer_id', o.id FROM o
+    WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM c WHERE c.dumped_at = o.dumped_at AND c.id = o.customer_id)
+  UNION ALL SELECT 'order_items', dumped_at, 'primary_key', id FROM i
+    WHERE (dumped_at, id) IN (SELECT (dumped_at, id) FROM i GROUP BY ALL HAVING count(*) > 1)
+  UNION ALL SELECT 'order_items', dumped_at, 'not_null_product_name', id FROM i WHERE product_name IS NULL
+  UNION ALL SELECT 'order_items', dumped_at, 'not_null_quantity', id FROM i WHERE quantity IS NULL
+  UNION ALL SELECT 'order_items', dumped_at, 'not_null_price', id FROM i WHERE price IS NULL
+  UNION ALL SELECT 'order_items', dumped_at, 'length_product_name', id FROM i WHERE length(product_name) > 100
+  UNION ALL SELECT 'order_items', i.dumped_at, 'foreign_key_order_id', i.id FROM i
+    WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM o WHERE o.dumped_at = i.dumped_at AND o.id = i.order_id))
+SELECT DISTINCT * FROM v
+"""
+
+CASEFOLD_EMAIL_COLLISIONS_SQL = f"""
+WITH c AS (SELECT id, email, lower(nfc_normalize(trim(email, ' ' || chr(9) || chr(10) || chr(13)))) AS normalized_email
+           FROM {_dump("shop_customers", _LATER)}),
+g AS (SELECT normalized_email, count(DISTINCT id) AS group_size FROM c GROUP BY 1 HAVING count(DISTINCT id) >= 2)
+SELECT normalized_email, id, email, group_size FROM c JOIN g USING (normalized_email)
+"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = f"""
+WITH o AS (SELECT customer_id AS id, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(20,2)) AS spend,
+                  min(order_date) AS first_order, max(order_date) AS last_order
+           FROM {_dump("shop_orders", _LATER)} WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT c.id, c.name, coalesce(o.orders, 0) AS orders, coalesce(o.spend, CAST(0 AS DECIMAL(20,2))) AS spend,
+       o.first_order, o.last_order
+FROM {_dump("shop_customers", _LATER)} c LEFT JOIN o USING (id)
+"""
+
+ORDER_TOTAL_MISMATCH_SQL = f"""
+WITH t AS (SELECT order_id AS id, CAST(sum(CAST(quantity AS DECIMAL(10,0)) * price) AS DECIMAL(38,2)) AS items_total
+           FROM {_dump("shop_order_items", _LATER)} WHERE quantity IS NOT NULL AND price IS NOT NULL GROUP BY 1)
+SELECT o.id, o.total_amount, t.items_total, CAST(o.total_amount - t.items_total AS DECIMAL(38,2)) AS difference
+FROM {_dump("shop_orders", _LATER)} o JOIN t USING (id) WHERE t.items_total <> o.total_amount
+"""
+
+TOP_PRODUCTS_SQL = f"""
+WITH o AS (SELECT DISTINCT id FROM {_dump("shop_orders", _LATER)}),
+i AS (SELECT nfc_normalize(trim(product_name, ' ' || chr(9) || chr(10) || chr(13))) AS product, quantity, price, order_id
+      FROM {_dump("shop_order_items", _LATER)}
+      WHERE quantity > 0 AND product_name IS NOT NULL AND order_id IN (SELECT id FROM o)),
+p AS (SELECT product, CAST(sum(quantity) AS BIGINT) AS units,
+             CAST(sum(CAST(quantity AS DECIMAL(10,0)) * price) AS DECIMAL(38,2)) AS revenue,
+             count(DISTINCT order_id) AS orders FROM i GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY units DESC, product) AS INTEGER) AS rank, product, units, revenue, orders
+FROM p ORDER BY units DESC, product LIMIT 50
+"""
+
+MERGED_ORDERS_SQL = f"""
+WITH t AS {_dump("shop_orders", _FIRST)},
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn DESC, op DESC) AS rn
+      FROM (SELECT DISTINCT * FROM order_changes WHERE lsn > {SNAPSHOT_LSN})) WHERE rn = 1)
+SELECT id, customer_id, order_date, total_amount, status, coupon_code, CAST(NULL AS BIGINT) AS last_lsn
+FROM t WHERE id NOT IN (SELECT id FROM b)
+UNION ALL
+SELECT id, customer_id, order_date, total_amount, status, coupon_code, lsn FROM b WHERE op <> 'd'
+"""
