@@ -1,67 +1,263 @@
 """Ordered scans within a key: previous and next rows, running maxima, last matches.
 
-These are the per-key sequential steps of change histories (the previous
-email of a customer, the next version of an order, the largest position seen
-so far).
+These are the per-key sequential steps of change histories: the previous email
+of a customer, the next version of an order, the largest position seen so far.
+
+A window partitioned by key would put every row of a key in one task, and one
+key (a guest account) can hold a large share of all changes.  Instead, rows
+are range-partitioned on (key, order), so a hot key spreads over many tasks as
+contiguous runs, sorted, and checkpointed so every later read sees the same
+partitions.  A first pass summarises the edges of each partition (one small
+row per partition); the carries between partitions are combined from those
+summaries, whose size is bounded by the number of partitions, not by the
+data; a second pass scans each partition with its carry.  Both passes stream
+Arrow batches through one Python generator per partition, so memory per task
+is one batch.
+
+The ordering columns must make rows unique within a key.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
+
+from tidelog import session
+
+
+@dataclass
+class ScanSpec:
+    keys: list[str]
+    order: list[str]
+    lag: list[str] = field(default_factory=list)
+    lead: list[str] = field(default_factory=list)
+    cummax: str | None = None
+    mask: str | None = None
+    last: list[str] = field(default_factory=list)
+    last_prefix: str = "last_"
+    number: str | None = None
+
+
+@dataclass
+class Carry:
+    """Scan state of the key that continues into the next rows."""
+
+    key: tuple
+    prev: tuple
+    count: int
+    top: object
+    last: tuple | None
+
+
+def _merge(before: Carry | None, after: Carry, spans_whole: bool) -> Carry:
+    """State after ``after``'s rows, given that ``before`` preceded them for the same key."""
+    if before is None or not spans_whole or before.key != after.key:
+        return after
+    tops = [t for t in (before.top, after.top) if t is not None]
+    return Carry(
+        key=after.key,
+        prev=after.prev,
+        count=before.count + after.count,
+        top=max(tops) if tops else None,
+        last=after.last if after.last is not None else before.last,
+    )
+
+
+def _scan_batch(batch: pa.RecordBatch, spec: ScanSpec, state: Carry | None):
+    """Scan one sorted batch starting from ``state``; returns output columns and the end state."""
+    names = batch.schema.names
+    used = set(spec.keys + spec.lag + spec.lead + spec.last)
+    used.update(c for c in (spec.cummax, spec.mask) if c)
+    col = {c: batch.column(names.index(c)).to_pylist() for c in used}
+    n = batch.num_rows
+    keys = list(zip(*[col[k] for k in spec.keys]))
+    out = {f"prev_{c}": [None] * n for c in spec.lag}
+    out.update({f"next_{c}": [None] * n for c in spec.lead})
+    out.update({f"{spec.last_prefix}{c}": [None] * n for c in spec.last})
+    has_prev = [False] * n
+    has_next = [False] * n
+    numbers = [0] * n
+    prior_max = [None] * n
+    for i in range(n):
+        k = keys[i]
+        if state is None or state.key != k:
+            state = Carry(key=k, prev=(), count=0, top=None, last=None)
+        else:
+            has_prev[i] = True
+            for j, c in enumerate(spec.lag):
+                out[f"prev_{c}"][i] = state.prev[j]
+        numbers[i] = state.count + 1
+        prior_max[i] = state.top
+        if state.last is not None:
+            for j, c in enumerate(spec.last):
+                out[f"{spec.last_prefix}{c}"][i] = state.last[j]
+        value = col[spec.cummax][i] if spec.cummax else None
+        top = state.top if value is None else (value if state.top is None else max(state.top, value))
+        masked = bool(col[spec.mask][i]) if spec.mask else False
+        state = Carry(
+            key=k,
+            prev=tuple(col[c][i] for c in spec.lag),
+            count=state.count + 1,
+            top=top,
+            last=tuple(col[c][i] for c in spec.last) if masked else state.last,
+        )
+        if i > 0 and keys[i - 1] == k:
+            has_next[i - 1] = True
+            for c in spec.lead:
+                out[f"next_{c}"][i - 1] = col[c][i]
+    head = (keys[0], tuple(col[c][0] for c in spec.lead)) if n else None
+    return out, has_prev, has_next, numbers, prior_max, state, head
+
+
+def _summaries(spec: ScanSpec):
+    def summarize(batches):
+        part = TaskContext.get().partitionId()
+        state, head, first_key, rows = None, None, None, 0
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            _, _, _, _, _, state, h = _scan_batch(b, spec, state)
+            if head is None:
+                head, first_key = h, h[0]
+            rows += b.num_rows
+        if rows:
+            payload = pickle.dumps((first_key, head, state))
+            yield pa.RecordBatch.from_pydict({"part": [part], "payload": [payload]})
+
+    return summarize
+
+
+def _carries(summaries: list[tuple[int, bytes]]):
+    """Per partition: the carry into its first key and the head of the next rows of its last key."""
+    parts = sorted((p, pickle.loads(b)) for p, b in summaries)
+    incoming: dict[int, Carry | None] = {}
+    outgoing: dict[int, tuple | None] = {}
+    running: Carry | None = None
+    for p, (first_key, head, tail) in parts:
+        carry = running if running is not None and running.key == first_key else None
+        incoming[p] = carry
+        running = _merge(carry, tail, spans_whole=first_key == tail.key)
+    for (p, (_, _, tail)), (_, (first_key, head, _)) in zip(parts, parts[1:]):
+        outgoing[p] = head if head[0] == tail.key else None
+    return incoming, outgoing
+
+
+def _final(spec: ScanSpec, out_schema: pa.Schema, incoming, outgoing):
+    def scan(batches):
+        part = TaskContext.get().partitionId()
+        state = incoming.get(part)
+        pending = None
+
+        def emit(item, next_head):
+            b, out, has_prev, has_next, numbers, prior_max, last_key = item
+            if next_head is not None and next_head[0] == last_key and b.num_rows:
+                has_next[-1] = True
+                for j, c in enumerate(spec.lead):
+                    out[f"next_{c}"][-1] = next_head[1][j]
+            arrays = list(b.columns)
+            for name in out_schema.names[len(arrays):]:
+                if name == "has_prev":
+                    values = has_prev
+                elif name == "has_next":
+                    values = has_next
+                elif name == spec.number:
+                    values = numbers
+                elif spec.cummax and name == f"prior_max_{spec.cummax}":
+                    values = prior_max
+                else:
+                    values = out[name]
+                arrays.append(pa.array(values, type=out_schema.field(name).type))
+            return pa.RecordBatch.from_arrays(arrays, schema=out_schema)
+
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            out, has_prev, has_next, numbers, prior_max, end, head = _scan_batch(b, spec, state)
+            if pending is not None:
+                yield emit(pending, head)
+            pending = (b, out, has_prev, has_next, numbers, prior_max, end.key)
+            state = end
+        if pending is not None:
+            yield emit(pending, outgoing.get(part))
+
+    return scan
+
+
+def ordered_scan(df: DataFrame, spec: ScanSpec) -> DataFrame:
+    """Run the scan described by ``spec`` over ``df``; returns the rows with the added columns."""
+    spark = df.sparkSession
+    session.checkpoint_root(spark)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = df.repartitionByRange(parts, *spec.keys, *spec.order).sortWithinPartitions(*spec.keys, *spec.order)
+    # Range bounds are sampled: fix the layout once so both passes read the same partitions.
+    ordered = ordered.checkpoint(eager=True)
 
+    summary_schema = StructType([StructField("part", LongType()), StructField("payload", BinaryType())])
+    rows = ordered.mapInArrow(_summaries(spec), summary_schema).collect()
+    incoming, outgoing = _carries([(r.part, bytes(r.payload)) for r in rows])
 
-def _window(keys: Sequence[str], order: Sequence[str]):
-    return Window.partitionBy(*keys).orderBy(*order)
+    fields = list(ordered.schema.fields)
+    types = {f.name: f.dataType for f in fields}
+    added: list[StructField] = []
+    if spec.lag:
+        added.append(StructField("has_prev", BooleanType(), False))
+        added += [StructField(f"prev_{c}", types[c]) for c in spec.lag]
+    if spec.lead:
+        added.append(StructField("has_next", BooleanType(), False))
+        added += [StructField(f"next_{c}", types[c]) for c in spec.lead]
+    if spec.cummax:
+        added.append(StructField(f"prior_max_{spec.cummax}", types[spec.cummax]))
+    added += [StructField(f"{spec.last_prefix}{c}", types[c]) for c in spec.last]
+    if spec.number:
+        added.append(StructField(spec.number, LongType(), False))
+    out_type = StructType(fields + added)
+    arrow_schema = pa.schema([pa.field(f.name, to_arrow_type(f.dataType)) for f in out_type.fields])
+    return ordered.mapInArrow(_final(spec, arrow_schema, incoming, outgoing), out_type)
 
 
 def with_prev(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Add ``prev_<c>`` (value on the previous row of the key) and ``has_prev``."""
-    w = _window(keys, order)
-    out = df.withColumn("has_prev", F.lag(F.lit(True), 1, False).over(w))
-    for c in cols:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-    return out
+    return ordered_scan(df, ScanSpec(list(keys), list(order), lag=list(cols)))
 
 
 def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Add ``next_<c>`` (value on the next row of the key) and ``has_next``."""
-    w = _window(keys, order)
-    out = df.withColumn("has_next", F.lead(F.lit(True), 1, False).over(w))
-    for c in cols:
-        out = out.withColumn(f"next_{c}", F.lead(c).over(w))
-    return out
+    return ordered_scan(df, ScanSpec(list(keys), list(order), lead=list(cols)))
 
 
 def with_prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str) -> DataFrame:
     """Add ``prior_max_<col>``: the largest value on earlier rows of the key (null if none)."""
-    w = _window(keys, order).rowsBetween(Window.unboundedPreceding, -1)
-    return df.withColumn(f"prior_max_{col}", F.max(col).over(w))
+    return ordered_scan(df, ScanSpec(list(keys), list(order), cummax=col))
 
 
 def with_prior_last(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], mask: Column, cols: Sequence[str], prefix: str = "last_"
 ) -> DataFrame:
     """Add ``<prefix><c>``: values of the last earlier row of the key where ``mask`` holds."""
-    w = _window(keys, order).rowsBetween(Window.unboundedPreceding, -1)
-    picked = F.last(F.when(mask, F.struct(*cols)), ignorenulls=True).over(w)
-    out = df.withColumn("_prior_pick", picked)
-    return out.select(*df.columns, *[F.col(f"_prior_pick.{c}").alias(f"{prefix}{c}") for c in cols])
+    marked = df.withColumn("_scan_mask", F.coalesce(mask, F.lit(False)))
+    out = ordered_scan(marked, ScanSpec(list(keys), list(order), mask="_scan_mask", last=list(cols), last_prefix=prefix))
+    return out.drop("_scan_mask")
 
 
 def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "row_number") -> DataFrame:
-    return df.withColumn(name, F.row_number().over(_window(keys, order)))
+    """Add ``name``: 1, 2, ... within each key in ``order``."""
+    return ordered_scan(df, ScanSpec(list(keys), list(order), number=name))
 
 
 def changed_values(df: DataFrame, keys: Sequence[str], order: str, value_col: str) -> DataFrame:
     """Rows whose ``value_col`` differs (null-safe) from the previous row of the key.
 
     The first row of each key is always kept; kept rows get ``version``
-    1, 2, ... in ``order``.
+    1, 2, ... in ``order``.  Both steps are skew-safe scans.
     """
     prev = with_prev(df, keys, [order], [value_col])
     kept = prev.where(~F.col("has_prev") | ~F.col(f"prev_{value_col}").eqNullSafe(F.col(value_col)))
-    kept = kept.select(*df.columns)
-    return with_row_number(kept, keys, [order], "version")
+    return with_row_number(kept.select(*df.columns), keys, [order], "version")
