@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -194,11 +194,18 @@ def _final(spec: ScanSpec, out_schema: pa.Schema, incoming, outgoing):
 def ordered_scan(df: DataFrame, spec: ScanSpec) -> DataFrame:
     """Run the scan described by ``spec`` over ``df``; returns the rows with the added columns."""
     spark = df.sparkSession
+    session.prepare(spark)
     session.checkpoint_root(spark)
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = df.repartitionByRange(parts, *spec.keys, *spec.order).sortWithinPartitions(*spec.keys, *spec.order)
-    # Range bounds are sampled: fix the layout once so both passes read the same partitions.
-    ordered = ordered.checkpoint(eager=True)
+    # The range bounds come from a sampling pass over the input; keep the input so that pass
+    # and the shuffle read one computed copy instead of evaluating the upstream plan twice.
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered = held.repartitionByRange(parts, *spec.keys, *spec.order).sortWithinPartitions(*spec.keys, *spec.order)
+        # Range bounds are sampled: fix the layout once so both passes read the same partitions.
+        ordered = session.materialize(ordered)
+    finally:
+        held.unpersist()
 
     summary_schema = StructType([StructField("part", LongType()), StructField("payload", BinaryType())])
     rows = ordered.mapInArrow(_summaries(spec), summary_schema).collect()

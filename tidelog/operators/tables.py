@@ -136,12 +136,15 @@ def violations(
         return rows.join(dup, [version_col, col], "left_semi")
 
     emit(repeated(key), "primary_key")
-    for c in not_null:
-        emit(rows.where(F.col(c).isNull()), f"not_null_{c}")
     for c in unique:
         emit(repeated(c), f"unique_{c}")
-    for c, n in (max_length or {}).items():
-        emit(rows.where(F.char_length(c) > n), f"length_{c}")
+    # Row-level rules in one pass: each row lists the rules it breaks.
+    row_rules = [F.when(F.col(c).isNull(), F.lit(f"not_null_{c}")) for c in not_null]
+    row_rules += [F.when(F.char_length(c) > n, F.lit(f"length_{c}")) for c, n in (max_length or {}).items()]
+    if row_rules:
+        broken = rows.select(version_col, key, F.filter(F.array(*row_rules), lambda r: r.isNotNull()).alias("_rules"))
+        flagged = broken.where(F.size("_rules") > 0).select(version_col, key, F.explode("_rules").alias("_rule"))
+        emit(flagged, F.col("_rule"))
     for c, parent, parent_key, rule in foreign_keys:
         parents = parent.select(version_col, F.col(parent_key).alias(c)).distinct()
         child = rows.where(F.col(c).isNotNull())

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog import session
 from tidelog.functions.codec import ntz_to_millis
 from tidelog.operators import history
 from tidelog.operators.capture import compare_versions
@@ -79,18 +80,41 @@ def net_changes_between_positions(
 ) -> DataFrame:
     """Net effect per id between two positions (``end`` defaults to the last one)."""
     log = _log(spark, base)
-    before = state_as_of(log, ["id"], start, columns=["lsn", *ORDER_IMAGE_COLUMNS])
-    after = current_state(log, ["id"], columns=["lsn", *ORDER_IMAGE_COLUMNS]) if end is None else state_as_of(
-        log, ["id"], end, columns=["lsn", *ORDER_IMAGE_COLUMNS]
+    upto_end = F.lit(True) if end is None else F.col("lsn") <= F.lit(end)
+    image = F.struct(F.col("op"), *[F.col(c) for c in ORDER_IMAGE_COLUMNS])
+
+    def state_at(cond):
+        # The latest change at or below the position; max_by skips rows whose ordering value is null.
+        return F.max_by(F.when(cond, image), F.when(cond, F.struct("lsn", "op")))
+
+    states = log.groupBy("id").agg(
+        state_at(F.col("lsn") <= F.lit(start)).alias("_a"), state_at(upto_end).alias("_b")
+    )
+
+    def alive(name):
+        return F.col(f"{name}.op").isNotNull() & (F.col(f"{name}.op") != F.lit("d"))
+
+    same = F.lit(True)
+    for c in ORDER_IMAGE_COLUMNS:
+        same = same & F.col(f"_a.{c}").eqNullSafe(F.col(f"_b.{c}"))
+    # Both states of an id sit in one row, so the comparison needs no join.
+    net_op = (
+        F.when(alive("_a") & alive("_b"), F.when(~same, F.lit("u")))
+        .when(alive("_b"), F.lit("c"))
+        .when(alive("_a"), F.lit("d"))
     )
-    diff = compare_versions(before, after, ["id"], ORDER_IMAGE_COLUMNS)
+
+    def image_of(name, c):
+        return F.when(alive(name), F.col(f"{name}.{c}"))
+
+    diff = states.select("id", net_op.alias("net_op"), "_a", "_b").where(F.col("net_op").isNotNull())
     return diff.select(
         "id",
-        F.col("op").alias("net_op"),
-        "before_status",
-        "after_status",
-        "before_total_amount",
-        "after_total_amount",
+        "net_op",
+        image_of("_a", "status").alias("before_status"),
+        image_of("_b", "status").alias("after_status"),
+        image_of("_a", "total_amount").alias("before_total_amount"),
+        image_of("_b", "total_amount").alias("after_total_amount"),
     )
 
 
@@ -125,10 +149,15 @@ def top_customers_by_spend(spark: SparkSession, base: str, top: int = 100) -> Da
         "spend",
         "orders",
     )
-    names = read_dump(spark, base, "shop_customers", LATER_DUMP).select(F.col("id").alias("customer_id"), "name")
-    names = names.join(F.broadcast(ranked.select("customer_id")), "customer_id", "left_semi")
-    named = names.groupBy("customer_id").agg(F.min("name").alias("name"))
-    return F.broadcast(ranked).join(named, "customer_id", "left").select("rank", "customer_id", "spend", "orders", "name")
+    # The ranking has at most ``top`` rows: materialize it once and broadcast it to both uses.
+    from tidelog.session import materialize
+
+    ranked = materialize(ranked)
+    names = read_dump(spark, base, "shop_customers", LATER_DUMP).select(F.col("id").alias("name_id"), "name")
+    names = names.join(F.broadcast(ranked.select("customer_id")), names["name_id"] == F.col("customer_id"), "left_semi")
+    named = names.groupBy("name_id").agg(F.min("name").alias("name"))
+    joined = ranked.join(F.broadcast(named), ranked["customer_id"] == named["name_id"], "left")
+    return joined.select("rank", "customer_id", "spend", "orders", "name")
 
 
 def guest_checkout_share(spark: SparkSession, base: str, guest_id: int = 1) -> DataFrame:

@@ -96,9 +96,12 @@ def delete_where(spark: SparkSession, base: str, guest_id: int = 1, status: str
 
 def constraint_check(spark: SparkSession, base: str) -> DataFrame:
     """Dumped rows that break the source schema's rules, each dump checked on its own."""
-    customers = read_table(spark, base, "shop_customers").distinct()
-    orders = read_table(spark, base, "shop_orders").distinct()
-    items = read_table(spark, base, "shop_order_items").distinct()
+    from tidelog.session import materialize
+
+    # Each dump is read and deduplicated once; the rules read the materialized rows.
+    customers = materialize(read_table(spark, base, "shop_customers").distinct())
+    orders = materialize(read_table(spark, base, "shop_orders").distinct())
+    items = materialize(read_table(spark, base, "shop_order_items").distinct())
     c = ops.violations(
         customers, "customers", not_null=["name", "email"], unique=["email"], max_length={"name": 100, "email": 100}
     )
@@ -122,7 +125,12 @@ def constraint_check(spark: SparkSession, base: str) -> DataFrame:
 def email_duplicates_casefold(spark: SparkSession, base: str) -> DataFrame:
     """Customers whose emails collide once case and surrounding white space are ignored."""
     cur = read_dump(spark, base, "shop_customers", LATER_DUMP).select("id", "email")
-    keyed = cur.withColumn("normalized_email", casefold_key(F.col("email"))).where(F.col("normalized_email").isNotNull())
+    from tidelog.session import materialize
+
+    # The key is computed once (a Python UDF) and read by both the grouping and the join back.
+    keyed = materialize(
+        cur.withColumn("normalized_email", casefold_key(F.col("email"))).where(F.col("normalized_email").isNotNull())
+    )
     groups = keyed.groupBy("normalized_email").agg(F.count_distinct("id").alias("group_size"))
     shared = groups.where(F.col("group_size") >= 2)
     return keyed.join(shared, "normalized_email").select("normalized_email", "id", "email", "group_size")

@@ -274,11 +274,13 @@ def rebuilt_foreign_key_check(spark: SparkSession, base: str) -> DataFrame:
     """Current order items whose order, and orders whose customer, no longer exist."""
     events = topic_events(_topic(spark, base), columns=["after"])
     current = current_state(events, ["table_name", "id"], columns=["lsn", "after"])
-    current = current.select(
-        "table_name",
-        "id",
-        F.try_variant_get("after", "$.order_id", "bigint").alias("order_id"),
-        F.try_variant_get("after", "$.customer_id", "bigint").alias("customer_id"),
+    current = session.materialize(
+        current.select(
+            "table_name",
+            "id",
+            F.try_variant_get("after", "$.order_id", "bigint").alias("order_id"),
+            F.try_variant_get("after", "$.customer_id", "bigint").alias("customer_id"),
+        )
     )
 
     def ids(table: str) -> DataFrame:
@@ -299,30 +301,21 @@ def item_changes_with_order_version(spark: SparkSession, base: str) -> DataFrame
     from tidelog.operators.sequence import with_prior_last
 
     events = topic_events(_topic(spark, base), tables=["orders", "order_items"], columns=["after"])
-    items = events.where((F.col("table_name") == "order_items") & F.col("op").isin("r", "c", "u")).select(
-        F.try_variant_get("after", "$.order_id", "bigint").alias("order_key"),
-        F.col("lsn"),
-        F.lit(1).alias("kind"),
-        F.col("id").alias("item_id"),
-        F.col("op"),
-        F.try_variant_get("after", "$.quantity", "int").alias("quantity"),
-        F.try_variant_get("after", "$.price", "string").try_cast("decimal(10,2)").alias("price"),
-        F.lit(None).cast("string").alias("version_status"),
-    )
-    versions = events.where(F.col("table_name") == "orders").select(
-        F.col("id").alias("order_key"),
+    is_item = F.col("table_name") == F.lit("order_items")
+    # One projection gives both kinds of rows, so the topic is parsed once.
+    both = events.where(~is_item | F.col("op").isin("r", "c", "u")).select(
+        F.when(is_item, F.try_variant_get("after", "$.order_id", "bigint")).otherwise(F.col("id")).alias("order_key"),
         F.col("lsn"),
-        F.lit(0).alias("kind"),
-        F.lit(None).cast("bigint").alias("item_id"),
+        F.when(is_item, F.lit(1)).otherwise(F.lit(0)).alias("kind"),
+        F.when(is_item, F.col("id")).alias("item_id"),
         F.col("op"),
-        F.lit(None).cast("int").alias("quantity"),
-        F.lit(None).cast("decimal(10,2)").alias("price"),
-        F.when(F.col("op") != "d", F.try_variant_get("after", "$.status", "string")).alias("version_status"),
+        F.when(is_item, F.try_variant_get("after", "$.quantity", "int")).alias("quantity"),
+        F.when(is_item, F.try_variant_get("after", "$.price", "string").try_cast("decimal(10,2)")).alias("price"),
+        F.when(~is_item & (F.col("op") != "d"), F.try_variant_get("after", "$.status", "string")).alias("version_status"),
     )
     # Versions sort before items at an equal position, so "not above" includes them.
-    both = items.unionByName(versions)
     scanned = with_prior_last(
-        both, ["order_key"], ["lsn", "kind"], F.col("kind") == 0, ["lsn", "version_status"], prefix="order_"
+        both, ["order_key"], ["lsn", "kind", "item_id"], F.col("kind") == 0, ["lsn", "version_status"], prefix="order_"
     )
     out = scanned.where(F.col("kind") == 1)
     # Items without an order id have no version.
@@ -402,3 +395,45 @@ def topic_simplify(spark: SparkSession, base: str, clock_ms: int = DEFAULT_CLOCK
     write_partitioned(rows, path, ["route"])
     good = spark.read.parquet(path).where(F.col("route") == "simplified")
     return good.select(*ev_ops.POSITION, "operation", "table_name", "timestamp", "before", "after")
+
+
+# --- reconciliation of the topic with the decoded log -------------------------------------------
+
+def current_customers_frame(topic: DataFrame) -> DataFrame:
+    events = topic_events(topic, tables=["customers"], columns=["after"])
+    current = current_state(events, ["table_name", "id"], columns=["lsn", "after"])
+    return current.select("id", *customer_image(F.col("after"))[1:], "lsn")
+
+
+def current_customers_from_topic(spark: SparkSession, base: str) -> DataFrame:
+    """Current customers rebuilt from the topic as typed rows, with the position of their latest change."""
+    return current_customers_frame(_topic(spark, base))
+
+
+def topic_log_reconcile_frame(topic: DataFrame, log: DataFrame) -> DataFrame:
+    """Order changes on which the topic and a decoded change log disagree.
+
+    Both sides are keyed by (id, lsn, op); ``issue`` is 'missing_in_topic',
+    'missing_in_log' or 'different' (some image column differs, null-safe).
+    """
+    from tidelog.operators.capture import compare_versions
+    from tidelog.sources.tables import ORDER_IMAGE_COLUMNS
+
+    keys = ["id", "lsn", "change_op"]
+    events = topic_events(topic, tables=["orders"], columns=["after"])
+    from_topic = events.select("id", "lsn", F.col("op").alias("change_op"), *order_image(F.col("after"))[1:])
+    from_log = log.select("id", "lsn", F.col("op").alias("change_op"), *ORDER_IMAGE_COLUMNS)
+    diff = compare_versions(from_log, from_topic, keys, ORDER_IMAGE_COLUMNS)
+    issue = (
+        F.when(F.col("op") == "d", F.lit("missing_in_topic"))
+        .when(F.col("op") == "c", F.lit("missing_in_log"))
+        .otherwise(F.lit("different"))
+    )
+    return diff.select("id", "lsn", F.col("change_op").alias("op"), issue.alias("issue"))
+
+
+def topic_log_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Check the relay end to end: order changes of the decoded log against the order events on the topic."""
+    from tidelog.sources.tables import read_change_log
+
+    return topic_log_reconcile_frame(_topic(spark, base), read_change_log(spark, base, "order_changes"))

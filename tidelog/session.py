@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings the parse and time rules of this library depend on.
@@ -21,13 +24,38 @@ REQUIRED_CONF = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings the parsers need and return the session."""
+    """Apply the settings the parsers need, ship the package to executors, return the session."""
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tidelog`` importable in executor Python workers.
+
+    Arrow-batched steps (the ordered scan, text normalisation) run library
+    functions on executors.  When the package is not installed there, a zip of
+    it is added to the context once, as ``spark-submit --py-files`` would.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    folder = Path(tempfile.mkdtemp(prefix="tidelog-pkg-"))
+    archive = folder / "tidelog.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for source in sorted(package.rglob("*.py")):
+            zf.write(source, source.relative_to(package.parent).as_posix())
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(app)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and landed tables.
 
@@ -38,6 +66,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -51,3 +81,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/tidelog/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and return a DataFrame over the result.
+
+    Used where a job reads one intermediate several times (an anti join against
+    the same rebuilt table, a total next to a top list): each branch otherwise
+    pushes its own filters into the shared plan, so Spark cannot reuse its
+    shuffles and would recompute it per branch.  The checkpoint also cuts the
+    lineage, so a lost executor does not recompute the upstream scan.
+    """
+    checkpoint_root(df.sparkSession)
+    # Without a persisted copy, writing the checkpoint would compute ``df`` a second time.
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

@@ -28,6 +28,9 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    from tidelog.session import prepare
+
+    prepare(spark)
     return spark.read.parquet(table_path(base, name))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.session import prepare
 from tidelog.sources.tables import table_path
 
 TOPIC_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, append_ts timestamp, value string"
@@ -17,8 +18,22 @@ TOPIC_TABLE = "cdc_topic"
 DEFAULT_TOPIC = "postgresql_cdc"
 
 
-def read_topic(spark: SparkSession, base: str, name: str = TOPIC_TABLE) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
+def read_topic(spark: SparkSession, base: str, name: str = TOPIC_TABLE, spread: bool = True) -> DataFrame:
+    """The landed topic as a batch.
+
+    Parsing JSON dominates every topic job, so a scan with fewer splits than
+    the session has cores (one large row group, a handful of files) is spread
+    by a hash of the record position first.  A landed topic of many files
+    already has enough splits and is read as it is.
+    """
+    prepare(spark)
+    topic = spark.read.parquet(table_path(base, name))
+    if not spread:
+        return topic
+    cores = spark.sparkContext.defaultParallelism
+    if topic.rdd.getNumPartitions() < cores:
+        topic = topic.repartition(cores, "kafka_partition", "kafka_offset")
+    return topic
 
 
 def stream_topic(
@@ -28,6 +43,7 @@ def stream_topic(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The landed topic as a file stream: every new file in ``base`` named ``name``."""
+    prepare(spark)
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", f"{name}*")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
