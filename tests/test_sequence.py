@@ -64,3 +64,16 @@ def test_changed_values_keeps_first_and_changes(spark):
     df = spark.createDataFrame(rows, "id long, lsn long, email string")
     got = sorted(tuple(r) for r in sequence.changed_values(df, ["id"], "lsn", "email").collect())
     assert got == [(1, 0, "g@x", 1), (2, 1, "a", 1), (2, 2, "b", 2), (2, 4, None, 3)]
+
+
+def test_scan_output_keeps_its_carries_under_a_union(spark):
+    # A union renumbers tasks; the scan must not depend on task numbers.
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    try:
+        batch = spark.range(1, 301).select(F.col("id").alias("n"), F.lit(0).alias("k"))
+        numbered = sequence.with_row_number(batch, ["k"], ["n"], "pos").select("n", "pos")
+        other = spark.range(0, 50, 1, 5).select(F.lit(-1).cast("long").alias("n"), F.lit(-1).cast("long").alias("pos"))
+        rows = [r for r in other.unionByName(numbered).collect() if r.n > 0]
+        assert sorted((r.n, r.pos) for r in rows) == [(i, i) for i in range(1, 301)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -117,13 +117,27 @@ def _scan_batch(batch: pa.RecordBatch, spec: ScanSpec, state: Carry | None):
     return out, has_prev, has_next, numbers, prior_max, state, head
 
 
+_PART = "_scan_part"
+
+
+def _part_of(batch: pa.RecordBatch) -> int:
+    """The range partition a batch came from (recorded before the layout was checkpointed).
+
+    The task's own partition number is not used: a union or coalesce downstream
+    renumbers tasks, while the recorded value travels with the rows.
+    """
+    return batch.column(batch.schema.names.index(_PART))[0].as_py()
+
+
 def _summaries(spec: ScanSpec):
     def summarize(batches):
-        part = TaskContext.get().partitionId()
+        part = None
         state, head, first_key, rows = None, None, None, 0
         for b in batches:
             if b.num_rows == 0:
                 continue
+            if part is None:
+                part = _part_of(b)
             _, _, _, _, _, state, h = _scan_batch(b, spec, state)
             if head is None:
                 head, first_key = h, h[0]
@@ -152,8 +166,8 @@ def _carries(summaries: list[tuple[int, bytes]]):
 
 def _final(spec: ScanSpec, out_schema: pa.Schema, incoming, outgoing):
     def scan(batches):
-        part = TaskContext.get().partitionId()
-        state = incoming.get(part)
+        part = None
+        state = None
         pending = None
 
         def emit(item, next_head):
@@ -180,6 +194,9 @@ def _final(spec: ScanSpec, out_schema: pa.Schema, incoming, outgoing):
         for b in batches:
             if b.num_rows == 0:
                 continue
+            if part is None:
+                part = _part_of(b)
+                state = incoming.get(part)
             out, has_prev, has_next, numbers, prior_max, end, head = _scan_batch(b, spec, state)
             if pending is not None:
                 yield emit(pending, head)
@@ -202,6 +219,7 @@ def ordered_scan(df: DataFrame, spec: ScanSpec) -> DataFrame:
     held = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ordered = held.repartitionByRange(parts, *spec.keys, *spec.order).sortWithinPartitions(*spec.keys, *spec.order)
+        ordered = ordered.withColumn(_PART, F.spark_partition_id())
         # Range bounds are sampled: fix the layout once so both passes read the same partitions.
         ordered = session.materialize(ordered)
     finally:
@@ -227,7 +245,7 @@ def ordered_scan(df: DataFrame, spec: ScanSpec) -> DataFrame:
         added.append(StructField(spec.number, LongType(), False))
     out_type = StructType(fields + added)
     arrow_schema = pa.schema([pa.field(f.name, to_arrow_type(f.dataType)) for f in out_type.fields])
-    return ordered.mapInArrow(_final(spec, arrow_schema, incoming, outgoing), out_type)
+    return ordered.mapInArrow(_final(spec, arrow_schema, incoming, outgoing), out_type).drop(_PART)
 
 
 def with_prev(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:

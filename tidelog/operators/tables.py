@@ -11,33 +11,23 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog import session
 
 
 def dense_positions(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
     """Number rows 1, 2, ... in ``order`` without gathering them in one task.
 
-    Rows are range-partitioned on ``order``; each partition numbers its rows
-    locally and adds the row count of all earlier partitions (a table with one
-    row per partition).  The ordered result is checkpointed first because the
-    range bounds come from sampling.  ``order`` must be unique.
+    The whole batch is one key of the skew-safe ordered scan: rows are
+    range-partitioned on ``order``, numbered within each partition, and each
+    partition starts after the row count of all earlier ones.  ``order`` must
+    be unique.
     """
-    spark = rows.sparkSession
-    session.checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: small and bounded by the partition count.
-    offsets = counts.select(
-        "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset")
-    )
-    numbered = local.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset")
+    from tidelog.operators.sequence import with_row_number
+
+    numbered = with_row_number(rows.withColumn("_batch", F.lit(0)), ["_batch"], list(order), name)
+    return numbered.drop("_batch")
 
 
 def insert_rows(

@@ -340,7 +340,7 @@ def demultiplex_by_table(spark: SparkSession, base: str) -> DataFrame:
 
     events = topic_events(_topic(spark, base), columns=["value"])
     path = session.work_folder(spark, "demultiplex")
-    write_partitioned(events.select("table_name", "id", "lsn", "op", "value"), path, ["table_name"])
+    write_partitioned(events.select("table_name", "id", "lsn", "op", "value"), path, ["table_name"], ["id", "lsn"])
     back = spark.read.parquet(path)
     return back.select("table_name", "id", "lsn", "op", "value")
 
@@ -351,7 +351,7 @@ def land_parsed_log(spark: SparkSession, base: str) -> DataFrame:
 
     log = land_parsed_log_frame(_topic(spark, base))
     path = session.work_folder(spark, "parsed-log")
-    write_partitioned(log, path, ["table_name", "commit_date"])
+    write_partitioned(log, path, ["table_name", "commit_date"], ["id", "lsn"])
     back = spark.read.parquet(path)
     return back.select("table_name", "commit_date", "lsn", "tx_id", "op", "id", "commit_ms", "before", "after")
 
