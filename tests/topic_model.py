@@ -314,3 +314,39 @@ def late_records(rows, threshold=3_600_000):
                         None if op is MISSING else text(op), lsn if _int(lsn) is not None else None,
                         dt.datetime.fromtimestamp(int(ms) / 1000, dt.timezone.utc), r["append_ts"], lag))
     return Counter(out)
+
+
+def schema_drift(rows):
+    groups = defaultdict(list)
+    for e in distinct(captured(rows)):
+        if isinstance(e["after"], dict):
+            groups[(e["table_name"], tuple(sorted(e["after"])))].append(e)
+    out = []
+    for (t, cols), evs in groups.items():
+        first = min(evs, key=lambda e: e["lsn"])
+        out.append((t, cols, first["lsn"], max(e["lsn"] for e in evs),
+                    dt.datetime.fromtimestamp(first["commit_ms"] / 1000, dt.timezone.utc), len(evs)))
+    return Counter(out)
+
+
+def signups_daily(rows):
+    days = defaultdict(lambda: [0, 0, 0])
+    for e in distinct(captured(rows)):
+        if e["table_name"] != "customers" or e["op"] not in ("c", "u"):
+            continue
+        day = dt.datetime.fromtimestamp(e["commit_ms"] / 1000, dt.timezone.utc).date()
+        if e["op"] == "c":
+            days[day][0] += 1
+        elif e["id"] == 1:
+            days[day][2] += 1
+        else:
+            days[day][1] += 1
+    return Counter((d, *v) for d, v in days.items())
+
+
+def window_counts(rows):
+    c = Counter()
+    for e in distinct(captured(rows)):
+        start = e["commit_ms"] - e["commit_ms"] % 3_600_000
+        c[(dt.datetime.fromtimestamp(start / 1000, dt.timezone.utc), e["table_name"], e["op"])] += 1
+    return Counter((w, t, o, n) for (w, t, o), n in c.items())
