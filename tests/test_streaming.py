@@ -101,7 +101,7 @@ def test_cdc_relay_takes_the_snapshot_once(spark, small):
     for _ in range(2):
         q = stream_jobs.run_cdc_relay(spark, small, topic_dir, ckpt, trigger=AVAILABLE_NOW)
         run_until_drained(q)
-    out = stream_jobs.read_relayed_topic(spark, topic_dir)
+    out = stream_jobs.read_relayed_topic(spark, topic_dir, ckpt)
     keys = Counter((r.table_name, r.id, r.lsn) for r in out.collect())
     assert max(keys.values()) == 1
     snap = sum(1 for k in keys if k[2] == stream_jobs.SNAPSHOT_LSN)

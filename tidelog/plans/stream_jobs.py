@@ -9,6 +9,7 @@ Spark.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tidelog.operators.typed import order_image
 from tidelog.sources.tables import FIRST_DUMP, read_dump
 from tidelog.sources.topic import stream_topic
 from tidelog.streaming import upsert
-from tidelog.streaming.folders import exists, touch
+from tidelog.streaming.folders import exists, read_text, write_text
 from tidelog.streaming.relay import AVAILABLE_NOW, run_until_drained, start_batches, start_relay
 
 POSITION = ["kafka_partition", "kafka_offset"]
@@ -76,15 +77,23 @@ def resumable_relay(spark: SparkSession, base: str, trigger: str = AVAILABLE_NOW
 
 
 def _complete_aggregate(spark: SparkSession, agg: DataFrame, name: str) -> DataFrame:
-    """Run a streaming aggregate in complete mode; each batch replaces the result folder."""
+    """Run a streaming aggregate in complete mode and return its final result.
+
+    Each micro-batch writes the whole result table to a folder of its own;
+    readers take the newest committed one, so nothing is replaced in place.
+    """
+    from tidelog.streaming.folders import committed_children
+
     root = session.work_folder(spark, name)
-    out = f"{root}/result"
+    results = f"{root}/result"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        batch.write.parquet(f"{results}/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
     run_until_drained(start_batches(agg, publish, f"{root}/checkpoint", AVAILABLE_NOW, "complete"))
-    return spark.read.parquet(out)
+    done = committed_children(spark, results, "batch=")
+    newest = max(done, key=lambda n: int(n[len("batch="):].split("-", 1)[0]))
+    return spark.read.parquet(f"{results}/{newest}")
 
 
 def change_counts_per_window(spark: SparkSession, base: str) -> DataFrame:
@@ -200,9 +209,12 @@ def run_cdc_relay(
     """
     marker = f"{checkpoint_dir}/snapshot.done"
     if not exists(spark, marker):
+        # Each attempt writes its own folder; the marker names the one that completed,
+        # so an interrupted attempt is ignored rather than deleted.
+        attempt = f"attempt-{uuid.uuid4().hex[:12]}"
         snap = snapshot_envelopes(spark, base, tables, SNAPSHOT_LSN, FIRST_DUMP)
-        snap.write.mode("overwrite").parquet(f"{topic_dir}/snapshot")
-        touch(spark, marker)
+        snap.write.parquet(f"{topic_dir}/snapshot/{attempt}")
+        write_text(spark, marker, attempt)
     if "public.orders" not in tables:
         return None
     schema = spark.read.parquet(f"{base.rstrip('/')}/order_changes.parquet").schema
@@ -215,9 +227,11 @@ def run_cdc_relay(
     return start_relay(change_envelopes(changes), f"{topic_dir}/changes", f"{checkpoint_dir}/changes", trigger)
 
 
-def read_relayed_topic(spark: SparkSession, topic_dir: str) -> DataFrame:
+def read_relayed_topic(spark: SparkSession, topic_dir: str, checkpoint_dir: str) -> DataFrame:
+    """The relay's topic: the completed snapshot attempt plus the committed change files."""
     cols = ["table_name", "op", "id", "lsn", "value"]
-    snap = spark.read.parquet(f"{topic_dir}/snapshot").select(*cols)
+    attempt = read_text(spark, f"{checkpoint_dir}/snapshot.done")
+    snap = spark.read.parquet(f"{topic_dir}/snapshot/{attempt}").select(*cols)
     if exists(spark, f"{topic_dir}/changes"):
         return snap.unionByName(spark.read.parquet(f"{topic_dir}/changes").select(*cols))
     return snap
@@ -229,4 +243,4 @@ def cdc_relay(spark: SparkSession, base: str) -> DataFrame:
     query = run_cdc_relay(spark, base, f"{root}/topic", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
     if query is not None:
         run_until_drained(query)
-    return read_relayed_topic(spark, f"{root}/topic")
+    return read_relayed_topic(spark, f"{root}/topic", f"{root}/checkpoint")

@@ -21,10 +21,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (overwriting one that exists)."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small marker file holding ``text``; fails if it exists."""
     fs, hpath, _ = _fs(spark, path)
-    fs.create(hpath, True).close()
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small marker file."""
+    fs, hpath, jvm = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:

@@ -12,7 +12,7 @@ def write_partitioned(
     path: str,
     partition_by: Sequence[str],
     order: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write ``df`` as Parquet under ``path``, one folder per value of ``partition_by``.
 

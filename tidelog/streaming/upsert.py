@@ -2,12 +2,13 @@
 
 Layout under the table folder::
 
-    deltas/epoch=<n>/   the latest change per key of micro-batch n (delete markers kept)
-    base/epoch=<n>/     an optional compaction: the merged state up to batch n
+    deltas/epoch=<n>-<attempt>/   the latest change per key of micro-batch n (delete markers kept)
+    base/epoch=<n>-<attempt>/     an optional compaction: the merged state up to batch n
 
 Each micro-batch is reduced to its latest change per key and written as one
-delta, replacing any earlier attempt of the same batch id, so a replay after
-a stop cannot apply a batch twice.  The current table is the change with the
+delta.  A batch replayed after a stop carries the same data and writes
+another attempt of the same epoch; readers take one committed attempt per
+epoch, so no batch is applied twice and nothing is ever deleted.  The current table is the change with the
 largest position per key over the newest base and the later deltas: an
 older event arriving late never beats a newer one, and a delete marker keeps
 a deleted key from being revived.  Work per micro-batch is proportional to the
@@ -16,6 +17,7 @@ batch, not to the table; reads combine map-side in a hash aggregate.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,23 +30,31 @@ _EPOCH = "epoch="
 
 
 def _epoch_of(name: str) -> int:
-    return int(name[len(_EPOCH):])
+    return int(name[len(_EPOCH):].split("-", 1)[0])
 
 
-def _epoch_folder(root: str, kind: str, epoch: int) -> str:
-    return f"{root}/{kind}/{_EPOCH}{epoch:012d}"
+def _attempt_folder(root: str, kind: str, epoch: int) -> str:
+    return f"{root}/{kind}/{_EPOCH}{epoch:012d}-{uuid.uuid4().hex[:12]}"
+
+
+def _one_per_epoch(names: list[str]) -> list[str]:
+    """The first committed attempt of each epoch, in epoch order."""
+    chosen: dict[int, str] = {}
+    for name in sorted(names):
+        chosen.setdefault(_epoch_of(name), name)
+    return [chosen[e] for e in sorted(chosen)]
 
 
 def merge_batch(batch: DataFrame, epoch: int, root: str, keys: Sequence[str], order: Sequence[str] = ("lsn",)) -> None:
     """Merge one micro-batch into the table at ``root`` (idempotent per ``epoch``)."""
     latest = latest_per_key(batch, keys, order)
-    latest.write.mode("overwrite").parquet(_epoch_folder(root, "deltas", epoch))
+    latest.write.parquet(_attempt_folder(root, "deltas", epoch))
 
 
 def read_changes(spark: SparkSession, root: str) -> DataFrame | None:
     """Changes that define the table: the newest base plus the deltas after it."""
-    bases = committed_children(spark, f"{root}/base", _EPOCH)
-    deltas = committed_children(spark, f"{root}/deltas", _EPOCH)
+    bases = _one_per_epoch(committed_children(spark, f"{root}/base", _EPOCH))
+    deltas = _one_per_epoch(committed_children(spark, f"{root}/deltas", _EPOCH))
     since = _epoch_of(bases[-1]) if bases else -1
     paths = [f"{root}/base/{bases[-1]}"] if bases else []
     paths += [f"{root}/deltas/{d}" for d in deltas if _epoch_of(d) > since]
@@ -76,4 +86,4 @@ def compact(spark: SparkSession, root: str, keys: Sequence[str], order: Sequence
     if changes is None or not deltas:
         return
     latest = latest_per_key(changes, keys, order)
-    latest.write.mode("overwrite").parquet(_epoch_folder(root, "base", _epoch_of(deltas[-1])))
+    latest.write.parquet(_attempt_folder(root, "base", _epoch_of(deltas[-1])))

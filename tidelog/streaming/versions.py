@@ -1,8 +1,8 @@
 """Tables kept as numbered versions: each write is a new folder, readers take the newest.
 
 A version folder counts once Spark's job commit has written its ``_SUCCESS``
-marker, so a half-written version is never read and writing the same
-version again replaces it.
+marker, so a half-written version is never read.  Versions are immutable:
+writing a version that exists fails instead of replacing it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ def version_path(root: str, version: int) -> str:
 
 def write_version(df: DataFrame, root: str, version: int) -> str:
     path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
