@@ -42,10 +42,12 @@ def _expected(df):
     }
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=ROWS, parts=st.integers(1, 7))
-def test_scan_matches_windows(spark, rows, parts):
+@settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=ROWS, parts=st.integers(1, 7), batch=st.integers(1, 6))
+def test_scan_matches_windows(spark, rows, parts, batch):
     spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    # Small Arrow batches make partitions span several batches.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
     try:
         df = _frame(spark, rows)
         spec = sequence.ScanSpec(["k"], ["pos"], lag=["v"], lead=["v"], cummax="v", mask="m", last=["v"], number="n")
@@ -56,6 +58,7 @@ def test_scan_matches_windows(spark, rows, parts):
         assert got == _expected(df)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_changed_values_keeps_first_and_changes(spark):

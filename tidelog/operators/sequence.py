@@ -23,7 +23,10 @@ import pickle
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,50 +74,177 @@ def _merge(before: Carry | None, after: Carry, spans_whole: bool) -> Carry:
     )
 
 
+def _same_as_previous(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    """Per row: does it carry the same key as the row before it (nulls equal nulls)?"""
+    n = batch.num_rows
+    same = np.ones(n, dtype=bool)
+    if n == 0:
+        return same
+    same[0] = False
+    names = batch.schema.names
+    for k in keys:
+        col = batch.column(names.index(k))
+        cur, prev = col.slice(1), col.slice(0, n - 1)
+        eq = pc.fill_null(pc.equal(cur, prev), False)
+        both_null = pc.and_(pc.is_null(cur), pc.is_null(prev))
+        same[1:] &= np.asarray(pc.or_(eq, both_null), dtype=bool)
+    return same
+
+
+def _segmented_cummax(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    return pd.Series(values).groupby(groups).cummax().to_numpy()
+
+
+@dataclass
+class BatchScan:
+    """Index arrays of one scanned batch; values are gathered when the batch is emitted."""
+
+    batch: pa.RecordBatch
+    same: np.ndarray
+    numbers: np.ndarray
+    prior_top: list
+    last_idx: np.ndarray
+    carry_in: Carry | None
+    key_last: tuple
+
+
+def _row_key(batch: pa.RecordBatch, keys: list[str], i: int) -> tuple:
+    names = batch.schema.names
+    return tuple(batch.column(names.index(k))[i].as_py() for k in keys)
+
+
 def _scan_batch(batch: pa.RecordBatch, spec: ScanSpec, state: Carry | None):
-    """Scan one sorted batch starting from ``state``; returns output columns and the end state."""
+    """Scan one sorted batch starting from ``state``; returns the scan and the end state."""
     names = batch.schema.names
-    used = set(spec.keys + spec.lag + spec.lead + spec.last)
-    used.update(c for c in (spec.cummax, spec.mask) if c)
-    col = {c: batch.column(names.index(c)).to_pylist() for c in used}
     n = batch.num_rows
-    keys = list(zip(*[col[k] for k in spec.keys]))
-    out = {f"prev_{c}": [None] * n for c in spec.lag}
-    out.update({f"next_{c}": [None] * n for c in spec.lead})
-    out.update({f"{spec.last_prefix}{c}": [None] * n for c in spec.last})
-    has_prev = [False] * n
-    has_next = [False] * n
-    numbers = [0] * n
-    prior_max = [None] * n
-    for i in range(n):
-        k = keys[i]
-        if state is None or state.key != k:
-            state = Carry(key=k, prev=(), count=0, top=None, last=None)
-        else:
-            has_prev[i] = True
-            for j, c in enumerate(spec.lag):
-                out[f"prev_{c}"][i] = state.prev[j]
-        numbers[i] = state.count + 1
-        prior_max[i] = state.top
-        if state.last is not None:
-            for j, c in enumerate(spec.last):
-                out[f"{spec.last_prefix}{c}"][i] = state.last[j]
-        value = col[spec.cummax][i] if spec.cummax else None
-        top = state.top if value is None else (value if state.top is None else max(state.top, value))
-        masked = bool(col[spec.mask][i]) if spec.mask else False
-        state = Carry(
-            key=k,
-            prev=tuple(col[c][i] for c in spec.lag),
-            count=state.count + 1,
-            top=top,
-            last=tuple(col[c][i] for c in spec.last) if masked else state.last,
-        )
-        if i > 0 and keys[i - 1] == k:
-            has_next[i - 1] = True
-            for c in spec.lead:
-                out[f"next_{c}"][i - 1] = col[c][i]
-    head = (keys[0], tuple(col[c][0] for c in spec.lead)) if n else None
-    return out, has_prev, has_next, numbers, prior_max, state, head
+    idx = np.arange(n)
+    same = _same_as_previous(batch, spec.keys)
+    first_key = _row_key(batch, spec.keys, 0)
+    continues = state is not None and state.key == first_key
+    same[0] = continues
+    groups = np.cumsum(~same)
+    in_carry = groups == 0
+    starts = np.maximum.accumulate(np.where(~same, idx, 0))
+    numbers = idx - starts + 1 + np.where(in_carry, state.count if continues else 0, 0)
+
+    prior_top = [None] * n
+    top_end = None
+    if spec.cummax:
+        col = batch.column(names.index(spec.cummax))
+        valid = np.asarray(pc.is_valid(col), dtype=bool)
+        floor = np.iinfo(np.int64).min
+        raw = np.asarray(pc.fill_null(col, 0).to_numpy(zero_copy_only=False)).astype(np.int64)
+        vals = np.where(valid, raw, floor)
+        incl = _segmented_cummax(vals, groups)
+        if continues and state.top is not None:
+            incl = np.where(in_carry, np.maximum(incl, state.top), incl)
+        prior = np.empty(n, dtype=np.int64)
+        prior[1:] = np.where(same[1:], incl[:-1], floor)
+        prior[0] = state.top if (continues and state.top is not None) else floor
+        prior_top = [None if v == floor else int(v) for v in prior]
+        top_end = None if incl[-1] == floor else int(incl[-1])
+
+    last_idx = np.full(n, -1, dtype=np.int64)
+    if spec.mask:
+        mask = np.asarray(pc.fill_null(batch.column(names.index(spec.mask)), False), dtype=bool)
+        incl_idx = _segmented_cummax(np.where(mask, idx, -1), groups)
+        last_idx[1:] = np.where(same[1:], incl_idx[:-1], -1)
+        last_end_idx = int(incl_idx[-1])
+    else:
+        last_end_idx = -1
+
+    key_last = _row_key(batch, spec.keys, n - 1)
+    end_in_carry = bool(in_carry[-1])
+    if last_end_idx >= 0:
+        last_end = tuple(batch.column(names.index(c))[last_end_idx].as_py() for c in spec.last)
+    elif end_in_carry and continues:
+        last_end = state.last
+    else:
+        last_end = None
+    end = Carry(
+        key=key_last,
+        prev=tuple(batch.column(names.index(c))[n - 1].as_py() for c in spec.lag),
+        count=int(numbers[-1]),
+        top=top_end,
+        last=last_end,
+    )
+    head = (first_key, tuple(batch.column(names.index(c))[0].as_py() for c in spec.lead))
+    scan = BatchScan(batch, same, numbers, prior_top, last_idx, state if continues else None, key_last)
+    return scan, end, head
+
+
+def _gather(col: pa.Array, indices: np.ndarray, before=None, after=None, has_before=False, has_after=False):
+    """Values of ``col`` at ``indices`` (-1: null); -2 picks ``before``, ``len(col)`` picks ``after``."""
+    n = len(col)
+    parts = []
+    offset = 0
+    if has_before:
+        parts.append(pa.array([before], type=col.type))
+        offset = 1
+    parts.append(col)
+    if has_after:
+        parts.append(pa.array([after], type=col.type))
+    source = pa.concat_arrays(parts) if len(parts) > 1 else col
+    pick = np.where(indices >= 0, indices + offset, -1)
+    if has_before:
+        pick = np.where(indices == -2, 0, pick)
+    if not has_after:
+        pick = np.where(indices == n, -1, pick)
+    mask = pick < 0
+    take = pa.array(np.where(mask, 0, pick), mask=mask) if mask.any() else pa.array(pick)
+    return source.take(take)
+
+
+def _emit(scan: BatchScan, spec: ScanSpec, out_schema: pa.Schema, next_head) -> pa.RecordBatch:
+    b = scan.batch
+    names = b.schema.names
+    n = b.num_rows
+    idx = np.arange(n)
+    carry = scan.carry_in
+    same = scan.same
+    same_next = np.zeros(n, dtype=bool)
+    same_next[:-1] = same[1:]
+    tail_continues = next_head is not None and next_head[0] == scan.key_last
+    if tail_continues:
+        same_next[-1] = True
+    columns = {}
+    if spec.lag:
+        prev_idx = np.where(same, idx - 1, -1)
+        if carry is not None:
+            prev_idx[0] = -2
+        columns["has_prev"] = pa.array(same)
+        for j, c in enumerate(spec.lag):
+            col = b.column(names.index(c))
+            columns[f"prev_{c}"] = _gather(
+                col, prev_idx, before=carry.prev[j] if carry is not None else None, has_before=carry is not None
+            )
+    if spec.lead:
+        next_idx = np.where(same_next, idx + 1, -1)
+        columns["has_next"] = pa.array(same_next)
+        for j, c in enumerate(spec.lead):
+            col = b.column(names.index(c))
+            columns[f"next_{c}"] = _gather(
+                col, next_idx, after=next_head[1][j] if tail_continues else None, has_after=tail_continues
+            )
+    if spec.cummax:
+        columns[f"prior_max_{spec.cummax}"] = pa.array(scan.prior_top)
+    if spec.last:
+        last_idx = scan.last_idx.copy()
+        use_carry = carry is not None and carry.last is not None
+        if use_carry:
+            in_carry = np.cumsum(~same) == 0
+            last_idx = np.where((last_idx < 0) & in_carry, -2, last_idx)
+        for j, c in enumerate(spec.last):
+            col = b.column(names.index(c))
+            columns[f"{spec.last_prefix}{c}"] = _gather(
+                col, last_idx, before=carry.last[j] if use_carry else None, has_before=use_carry
+            )
+    if spec.number:
+        columns[spec.number] = pa.array(scan.numbers.astype(np.int64))
+    arrays = list(b.columns)
+    for name in out_schema.names[len(arrays):]:
+        arrays.append(columns[name].cast(out_schema.field(name).type))
+    return pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
 
 _PART = "_scan_part"
@@ -138,7 +268,7 @@ def _summaries(spec: ScanSpec):
                 continue
             if part is None:
                 part = _part_of(b)
-            _, _, _, _, _, state, h = _scan_batch(b, spec, state)
+            _, state, h = _scan_batch(b, spec, state)
             if head is None:
                 head, first_key = h, h[0]
             rows += b.num_rows
@@ -169,41 +299,19 @@ def _final(spec: ScanSpec, out_schema: pa.Schema, incoming, outgoing):
         part = None
         state = None
         pending = None
-
-        def emit(item, next_head):
-            b, out, has_prev, has_next, numbers, prior_max, last_key = item
-            if next_head is not None and next_head[0] == last_key and b.num_rows:
-                has_next[-1] = True
-                for j, c in enumerate(spec.lead):
-                    out[f"next_{c}"][-1] = next_head[1][j]
-            arrays = list(b.columns)
-            for name in out_schema.names[len(arrays):]:
-                if name == "has_prev":
-                    values = has_prev
-                elif name == "has_next":
-                    values = has_next
-                elif name == spec.number:
-                    values = numbers
-                elif spec.cummax and name == f"prior_max_{spec.cummax}":
-                    values = prior_max
-                else:
-                    values = out[name]
-                arrays.append(pa.array(values, type=out_schema.field(name).type))
-            return pa.RecordBatch.from_arrays(arrays, schema=out_schema)
-
         for b in batches:
             if b.num_rows == 0:
                 continue
             if part is None:
                 part = _part_of(b)
                 state = incoming.get(part)
-            out, has_prev, has_next, numbers, prior_max, end, head = _scan_batch(b, spec, state)
+            current, end, head = _scan_batch(b, spec, state)
             if pending is not None:
-                yield emit(pending, head)
-            pending = (b, out, has_prev, has_next, numbers, prior_max, end.key)
+                yield _emit(pending, spec, out_schema, head)
+            pending = current
             state = end
         if pending is not None:
-            yield emit(pending, outgoing.get(part))
+            yield _emit(pending, spec, out_schema, outgoing.get(part))
 
     return scan
 
