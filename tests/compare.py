@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with reference rows as multisets."""
+"""Helpers to compare Spark results with expected rows as multisets."""
 
 from __future__ import annotations
 
@@ -67,4 +67,4 @@ def tuples(rows, json_idx=()):
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"only in spark: {only_a}\nonly in reference: {only_b}"
+    return f"only in spark: {only_a}\nonly in expected: {only_b}"

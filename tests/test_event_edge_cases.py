@@ -67,7 +67,7 @@ def test_serialize_round_trips_by_value(topic):
             assert json.loads(out[i]) == first
 
 
-def test_fixture_envelope_simplifies_as_documented(spark):
+def test_snapshot_envelope_simplifies(spark):
     # A hand-written snapshot envelope and its simplified form at a fixed clock.
     envelope = (
         '{"before":null,"after":{"id":1,"customer_id":1,"order_date":1704067200000000,"total_amount":"100.50",'

@@ -1,4 +1,4 @@
-"""Jobs over typed tables compared with reference SQL run by DuckDB on the same Parquet files."""
+"""Jobs over typed tables compared with expected-result SQL run by DuckDB on the same Parquet files."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def duck(base: str):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["medium", "odd"])
-def test_matches_reference_sql(spark, request, name, scale):
+def test_matches_expected_sql(spark, request, name, scale):
     from tests.conftest import data_dir
 
     base = request.getfixturevalue("medium") if scale == "medium" else data_dir("odd")

@@ -42,6 +42,10 @@ CASES = {
     "hot_keys": (topic_jobs.hot_keys, model.hot_keys, ()),
     "transaction_assembly": (topic_jobs.transaction_assembly, model.transactions, ()),
     "late_records": (topic_jobs.late_records, model.late_records, ()),
+    "item_changes_with_order_version": (topic_jobs.item_changes_with_order_version, model.item_versions, ()),
+    "event_conflicts": (topic_jobs.event_conflicts, model.conflicts, ()),
+    "typed_order_images": (topic_jobs.typed_order_images, model.typed_orders, ()),
+    "rebuilt_foreign_key_check": (topic_jobs.rebuilt_foreign_key_check, model.orphans, ()),
 }
 
 
@@ -49,9 +53,9 @@ CASES = {
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_topic_job_matches_model(spark, name, scale):
     base = data_dir(scale)
-    job, reference, json_cols = CASES[name]
+    job, expected_of, json_cols = CASES[name]
     got = rows_of(job(spark, base), json_cols)
-    want = _model_rows(reference(model.load(base)))
+    want = _model_rows(expected_of(model.load(base)))
     if name == "hot_keys":
         got = _round_share(got)
         want = _round_share(want)

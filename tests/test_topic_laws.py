@@ -1,4 +1,4 @@
-"""Laws and error bounds of the topic jobs that have no exact reference SQL."""
+"""Laws and error bounds of the topic jobs that have no exact expected-result SQL."""
 
 from __future__ import annotations
 

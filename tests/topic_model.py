@@ -350,3 +350,89 @@ def window_counts(rows):
         start = e["commit_ms"] - e["commit_ms"] % 3_600_000
         c[(dt.datetime.fromtimestamp(start / 1000, dt.timezone.utc), e["table_name"], e["op"])] += 1
     return Counter((w, t, o, n) for (w, t, o), n in c.items())
+
+
+def _dec(text):
+    import decimal
+
+    try:
+        d = decimal.Decimal(text)
+    except (decimal.InvalidOperation, TypeError):
+        return None
+    q = d.quantize(decimal.Decimal("0.01"))
+    return q if abs(q) < decimal.Decimal("1e8") else None
+
+
+def item_versions(rows):
+    evs = distinct(captured(rows))
+    orders = defaultdict(list)
+    for e in evs:
+        if e["table_name"] == "orders":
+            orders[e["id"]].append(e)
+    for v in orders.values():
+        v.sort(key=lambda e: e["lsn"])
+    out = []
+    for e in evs:
+        if e["table_name"] != "order_items" or e["op"] not in ("r", "c", "u"):
+            continue
+        after = e["after"] if isinstance(e["after"], dict) else {}
+        oid = _int(after.get("order_id"))
+        version = None
+        if oid is not None:
+            for o in orders.get(oid, []):
+                if o["lsn"] <= e["lsn"]:
+                    version = o
+        status = None
+        if version is not None and version["op"] != "d" and isinstance(version["after"], dict):
+            st = version["after"].get("status")
+            status = st if isinstance(st, str) else None
+        qty = after.get("quantity")
+        out.append((e["id"], e["lsn"], e["op"], oid, qty if _int(qty) is not None else None,
+                    _dec(after.get("price")) if isinstance(after.get("price"), str) else None,
+                    version["lsn"] if version else None, status))
+    return Counter(out)
+
+
+def conflicts(rows):
+    contents = defaultdict(set)
+    for e in captured(rows):
+        body = {k: v for k, v in e["event"].items() if k != "ts_ms"}
+        contents[(e["table_name"], e["id"], e["lsn"], e["op"])].add(compact(body))
+    return Counter(k + (len(v),) for k, v in contents.items() if len(v) >= 2)
+
+
+def typed_orders(rows):
+    out = []
+    for e in distinct(captured(rows)):
+        if e["table_name"] != "orders":
+            continue
+        a = e["after"] if isinstance(e["after"], dict) else {}
+        b = e["before"] if isinstance(e["before"], dict) else {}
+
+        def text(k):
+            v = a.get(k)
+            return v if isinstance(v, str) else None
+
+        us = a.get("order_date")
+        od = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=us) if _int(us) is not None else None
+        out.append((e["lsn"], e["tx_id"], e["op"],
+                    dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=e["commit_ms"]),
+                    _int(b.get("id")), _int(a.get("id")), _int(a.get("customer_id")), od,
+                    _dec(a.get("total_amount")) if isinstance(a.get("total_amount"), str) else None,
+                    text("status"), text("coupon_code")))
+    return Counter(out)
+
+
+def orphans(rows):
+    cur = latest_per_key(distinct(captured(rows)))
+    ids = defaultdict(set)
+    for (t, i) in cur:
+        ids[t].add(i)
+    out = []
+    for (t, i), e in cur.items():
+        a = e["after"] if isinstance(e["after"], dict) else {}
+        if t == "order_items" and _int(a.get("order_id")) is not None and a["order_id"] not in ids["orders"]:
+            out.append((t, i, "foreign_key_order_id", a["order_id"]))
+        if t == "orders" and _int(a.get("customer_id")) is not None and a["customer_id"] not in ids["customers"]:
+            out.append((t, i, "foreign_key_customer_id", a["customer_id"]))
+    return Counter(out)

@@ -210,7 +210,7 @@ def snapshot_then_changes(spark: SparkSession, base: str, lsn: int = SNAPSHOT_LS
     return out.select("lsn", "op", "commit_ts", *ORDER_COLUMNS)
 
 
-# --- reference SQL (DuckDB) for checking the jobs above --------------------------------------
+# --- expected-result SQL (DuckDB) for checking the jobs above --------------------------------------
 
 _LOG = "(SELECT DISTINCT * FROM order_changes)"
 _LATEST = f"""(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn DESC, op DESC) AS rn

@@ -237,7 +237,7 @@ def merge_changes_into_table(spark: SparkSession, base: str, lsn: int = SNAPSHOT
     return read_latest(spark, root).select("id", *ORDER_IMAGE_COLUMNS, "last_lsn")
 
 
-# --- reference SQL (DuckDB) for checking the jobs above --------------------------------------
+# --- expected-result SQL (DuckDB) for checking the jobs above --------------------------------------
 
 def _dump(table: str, at: str) -> str:
     return f"(SELECT DISTINCT * FROM {table} WHERE dumped_at = TIMESTAMP '{at}')"
