@@ -95,6 +95,20 @@ def merge_changes(target: DataFrame, changes: DataFrame, key: str, columns: Sequ
     return kept.unionByName(applied)
 
 
+def orphans(child: DataFrame, ref: str, parents: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``child`` whose ``ref`` (within ``scope``) matches no row of ``parents``.
+
+    The child side is first reduced to its distinct references, combined
+    map-side, so a parent referenced by a large share of the rows (a guest
+    account) costs one row per task; only references found missing are joined
+    back to pick out their rows, a set adaptive execution broadcasts when small.
+    """
+    keys = [*scope, ref]
+    refs = child.select(*keys).distinct()
+    missing = refs.join(parents.select(*keys).distinct(), keys, "left_anti")
+    return child.join(missing, keys, "left_semi")
+
+
 def violations(
     rows: DataFrame,
     table_name: str,
@@ -136,9 +150,8 @@ def violations(
         flagged = broken.where(F.size("_rules") > 0).select(version_col, key, F.explode("_rules").alias("_rule"))
         emit(flagged, F.col("_rule"))
     for c, parent, parent_key, rule in foreign_keys:
-        parents = parent.select(version_col, F.col(parent_key).alias(c)).distinct()
-        child = rows.where(F.col(c).isNotNull())
-        emit(child.join(parents, [version_col, c], "left_anti"), rule)
+        emit(orphans(rows.where(F.col(c).isNotNull()), c, parent.select(version_col, F.col(parent_key).alias(c)),
+                     [version_col]), rule)
     result = out[0]
     for df in out[1:]:
         result = result.unionByName(df)

@@ -179,13 +179,16 @@ def top_products_by_units(spark: SparkSession, base: str, top: int = 50) -> Data
     """The products with the most units in current order items."""
     orders = read_dump(spark, base, "shop_orders", LATER_DUMP).select(F.col("id").alias("order_id"))
     items = read_dump(spark, base, "shop_order_items", LATER_DUMP)
-    valid = items.where((F.col("quantity") > 0) & F.col("product_name").isNotNull()).join(
-        orders.distinct(), "order_id", "left_semi"
-    )
     line = (F.col("quantity").cast("decimal(10,0)") * F.col("price")).cast("decimal(38,2)")
+    # Combine items per (order, raw name) first: fewer rows reach the order check, and the
+    # name normaliser (a Python UDF) runs once per pair instead of once per item.
+    per_pair = items.where((F.col("quantity") > 0) & F.col("product_name").isNotNull()).groupBy(
+        "order_id", "product_name"
+    ).agg(F.sum("quantity").alias("units"), F.sum(line).alias("revenue"))
+    valid = per_pair.join(orders.distinct(), "order_id", "left_semi")
     per_product = valid.withColumn("product", strip_nfc(F.col("product_name"))).groupBy("product").agg(
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum(line).cast("decimal(38,2)").alias("revenue"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
     )
     leaders = per_product.orderBy(F.desc("units"), F.asc("product")).limit(top)

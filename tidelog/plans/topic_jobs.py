@@ -283,16 +283,16 @@ def rebuilt_foreign_key_check(spark: SparkSession, base: str) -> DataFrame:
         )
     )
 
-    def ids(table: str) -> DataFrame:
-        return current.where(F.col("table_name") == table).select(F.col("id").alias("ref_id"))
+    from tidelog.operators.tables import orphans
 
-    def orphans(table: str, ref: str, parent: str, rule: str) -> DataFrame:
+    def check(table: str, ref: str, parent: str, rule: str) -> DataFrame:
         child = current.where((F.col("table_name") == table) & F.col(ref).isNotNull())
-        missing = child.join(ids(parent), child[ref] == F.col("ref_id"), "left_anti")
+        parents = current.where(F.col("table_name") == parent).select(F.col("id").alias(ref))
+        missing = orphans(child, ref, parents)
         return missing.select("table_name", "id", F.lit(rule).alias("rule"), F.col(ref).alias("missing_id"))
 
-    items = orphans("order_items", "order_id", "orders", "foreign_key_order_id")
-    orders = orphans("orders", "customer_id", "customers", "foreign_key_customer_id")
+    items = check("order_items", "order_id", "orders", "foreign_key_order_id")
+    orders = check("orders", "customer_id", "customers", "foreign_key_customer_id")
     return items.unionByName(orders)
 
 
