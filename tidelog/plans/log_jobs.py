@@ -30,8 +30,12 @@ WEEK_AFTER_SNAPSHOT_LSN = 2477355289280512
 COUPON_COLUMN_ADDED = dt.datetime(2026, 3, 22)
 
 
-def _log(spark: SparkSession, base: str) -> DataFrame:
-    return read_change_log(spark, base, "order_changes")
+def _log(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """The order change log, reading only ``columns`` (all when none are named)."""
+    return read_change_log(spark, base, "order_changes", list(columns) if columns else None)
+
+
+_STATE = ("op", *ORDER_IMAGE_COLUMNS)
 
 
 def current_orders(changes: DataFrame) -> DataFrame:
@@ -41,22 +45,23 @@ def current_orders(changes: DataFrame) -> DataFrame:
 
 
 def current_table_from_log(spark: SparkSession, base: str) -> DataFrame:
-    return current_orders(_log(spark, base)).select("id", *ORDER_IMAGE_COLUMNS)
+    return current_orders(_log(spark, base, *_STATE)).select("id", *ORDER_IMAGE_COLUMNS)
 
 
 def table_as_of_position(spark: SparkSession, base: str, position: int = WEEK_AFTER_SNAPSHOT_LSN) -> DataFrame:
     """Orders as they stood at log ``position``."""
-    cur = state_as_of(_log(spark, base), ["id"], position, columns=["lsn", *ORDER_IMAGE_COLUMNS])
+    cur = state_as_of(_log(spark, base, *_STATE), ["id"], position, columns=["lsn", *ORDER_IMAGE_COLUMNS])
     return cur.select("id", F.col("lsn").alias("valid_lsn"), *ORDER_IMAGE_COLUMNS)
 
 
 def row_validity_ranges(spark: SparkSession, base: str) -> DataFrame:
-    return history.validity_ranges(_log(spark, base), ORDER_IMAGE_COLUMNS)
+    return history.validity_ranges(_log(spark, base, "commit_ts", *_STATE), ORDER_IMAGE_COLUMNS)
 
 
 def deleted_rows_report(spark: SparkSession, base: str) -> DataFrame:
     """Deleted orders with when they were deleted and their last state before it."""
-    dels = history.deletions(_log(spark, base), ["status", "total_amount", "customer_id"])
+    log = _log(spark, base, "op", "commit_ts", "status", "total_amount", "customer_id")
+    dels = history.deletions(log, ["status", "total_amount", "customer_id"])
     return dels.select(
         "id",
         F.col("lsn").alias("deleted_lsn"),
@@ -68,18 +73,18 @@ def deleted_rows_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_lifecycle_durations(spark: SparkSession, base: str) -> DataFrame:
-    return history.lifecycles(_log(spark, base))
+    return history.lifecycles(_log(spark, base, "op", "commit_ts", "status"))
 
 
 def order_status_transitions(spark: SparkSession, base: str) -> DataFrame:
-    return history.status_transitions(_log(spark, base))
+    return history.status_transitions(_log(spark, base, "op", "status"))
 
 
 def net_changes_between_positions(
     spark: SparkSession, base: str, start: int = SNAPSHOT_LSN, end: int | None = None
 ) -> DataFrame:
     """Net effect per id between two positions (``end`` defaults to the last one)."""
-    log = _log(spark, base)
+    log = _log(spark, base, *_STATE)
     upto_end = F.lit(True) if end is None else F.col("lsn") <= F.lit(end)
     image = F.struct(F.col("op"), *[F.col(c) for c in ORDER_IMAGE_COLUMNS])
 
@@ -120,7 +125,7 @@ def net_changes_between_positions(
 
 def daily_order_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Daily order count and revenue of the current orders (deleted ones excluded)."""
-    cur = current_orders(_log(spark, base)).where(F.col("order_date").isNotNull())
+    cur = current_orders(_log(spark, base, *_STATE)).where(F.col("order_date").isNotNull())
     completed = F.when(F.col("status") == F.lit("COMPLETED"), F.col("total_amount"))
     return cur.groupBy(F.to_date("order_date").alias("order_day")).agg(
         F.count(F.lit(1)).alias("orders"),
@@ -138,7 +143,7 @@ def top_customers_by_spend(spark: SparkSession, base: str, top: int = 100) -> Da
     """
     from pyspark.sql import Window
 
-    cur = current_orders(_log(spark, base)).where(F.col("customer_id").isNotNull())
+    cur = current_orders(_log(spark, base, *_STATE)).where(F.col("customer_id").isNotNull())
     spend = cur.groupBy("customer_id").agg(
         F.sum("total_amount").cast("decimal(20,2)").alias("spend"), F.count(F.lit(1)).alias("orders")
     )
@@ -153,7 +158,7 @@ def top_customers_by_spend(spark: SparkSession, base: str, top: int = 100) -> Da
     from tidelog.session import materialize
 
     ranked = materialize(ranked)
-    names = read_dump(spark, base, "shop_customers", LATER_DUMP).select(F.col("id").alias("name_id"), "name")
+    names = read_dump(spark, base, "shop_customers", LATER_DUMP, ["name"]).select(F.col("id").alias("name_id"), "name")
     names = names.join(F.broadcast(ranked.select("customer_id")), names["name_id"] == F.col("customer_id"), "left_semi")
     named = names.groupBy("name_id").agg(F.min("name").alias("name"))
     joined = ranked.join(F.broadcast(named), ranked["customer_id"] == named["name_id"], "left")
@@ -162,7 +167,7 @@ def top_customers_by_spend(spark: SparkSession, base: str, top: int = 100) -> Da
 
 def guest_checkout_share(spark: SparkSession, base: str, guest_id: int = 1) -> DataFrame:
     """Per commit day: new orders, those placed by the guest account, and their share."""
-    created = _log(spark, base).where(F.col("op") == F.lit("c"))
+    created = _log(spark, base, "op", "commit_ts", "customer_id").where(F.col("op") == F.lit("c"))
     guest = F.col("customer_id").eqNullSafe(F.lit(guest_id))
     daily = created.groupBy(F.to_date("commit_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("new_orders"), F.count(F.when(guest, 1)).alias("guest_orders")
@@ -194,8 +199,8 @@ def enrich_order_changes(spark: SparkSession, base: str) -> DataFrame:
     adaptive execution splits (or broadcasts the customer side when its
     measured size allows).
     """
-    changes = _log(spark, base).where(F.col("op").isin("c", "u"))
-    customers = read_dump(spark, base, "shop_customers", LATER_DUMP).select(
+    changes = _log(spark, base, "op", "customer_id", "status", "total_amount").where(F.col("op").isin("c", "u"))
+    customers = read_dump(spark, base, "shop_customers", LATER_DUMP, ["name", "email"]).select(
         F.col("id").alias("customer_id"), F.col("name").alias("customer_name"), F.col("email").alias("customer_email")
     )
     joined = changes.join(customers, "customer_id", "left")
@@ -206,7 +211,7 @@ def snapshot_then_changes(spark: SparkSession, base: str, lsn: int = SNAPSHOT_LS
     from tidelog.operators.capture import snapshot_then_changes as handover
 
     snap = read_dump(spark, base, "shop_orders", FIRST_DUMP)
-    out = handover(snap, _log(spark, base), lsn, ORDER_COLUMNS, FIRST_DUMP)
+    out = handover(snap, _log(spark, base, "op", "commit_ts", *ORDER_IMAGE_COLUMNS), lsn, ORDER_COLUMNS, FIRST_DUMP)
     return out.select("lsn", "op", "commit_ts", *ORDER_COLUMNS)
 
 

@@ -124,7 +124,7 @@ def constraint_check(spark: SparkSession, base: str) -> DataFrame:
 
 def email_duplicates_casefold(spark: SparkSession, base: str) -> DataFrame:
     """Customers whose emails collide once case and surrounding white space are ignored."""
-    cur = read_dump(spark, base, "shop_customers", LATER_DUMP).select("id", "email")
+    cur = read_dump(spark, base, "shop_customers", LATER_DUMP, ["email"])
     from tidelog.session import materialize
 
     # The key is computed once (a Python UDF) and read by both the grouping and the join back.
@@ -138,8 +138,10 @@ def email_duplicates_casefold(spark: SparkSession, base: str) -> DataFrame:
 
 def customer_order_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per customer: current orders, total spend, first and last order dates."""
-    customers = read_dump(spark, base, "shop_customers", LATER_DUMP).select("id", "name")
-    orders = read_dump(spark, base, "shop_orders", LATER_DUMP).where(F.col("customer_id").isNotNull())
+    customers = read_dump(spark, base, "shop_customers", LATER_DUMP, ["name"])
+    orders = read_dump(spark, base, "shop_orders", LATER_DUMP, ["customer_id", "total_amount", "order_date"]).where(
+        F.col("customer_id").isNotNull()
+    )
     per_customer = orders.groupBy(F.col("customer_id").alias("id")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("total_amount").cast("decimal(20,2)").alias("spend"),
@@ -159,8 +161,8 @@ def customer_order_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def order_total_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Orders whose stated total differs from the exact sum of their items."""
-    orders = read_dump(spark, base, "shop_orders", LATER_DUMP).select("id", "total_amount")
-    items = read_dump(spark, base, "shop_order_items", LATER_DUMP)
+    orders = read_dump(spark, base, "shop_orders", LATER_DUMP, ["total_amount"])
+    items = read_dump(spark, base, "shop_order_items", LATER_DUMP, ["order_id", "quantity", "price"])
     line = (F.col("quantity").cast("decimal(10,0)") * F.col("price")).cast("decimal(38,2)")
     totals = items.where(F.col("quantity").isNotNull() & F.col("price").isNotNull()).groupBy(
         F.col("order_id").alias("id")
@@ -177,8 +179,8 @@ def order_total_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 def top_products_by_units(spark: SparkSession, base: str, top: int = 50) -> DataFrame:
     """The products with the most units in current order items."""
-    orders = read_dump(spark, base, "shop_orders", LATER_DUMP).select(F.col("id").alias("order_id"))
-    items = read_dump(spark, base, "shop_order_items", LATER_DUMP)
+    orders = read_dump(spark, base, "shop_orders", LATER_DUMP, []).select(F.col("id").alias("order_id"))
+    items = read_dump(spark, base, "shop_order_items", LATER_DUMP, ["order_id", "product_name", "quantity", "price"])
     line = (F.col("quantity").cast("decimal(10,0)") * F.col("price")).cast("decimal(38,2)")
     # Combine items per (order, raw name) first: fewer rows reach the order check, and the
     # name normaliser (a Python UDF) runs once per pair instead of once per item.
@@ -198,7 +200,7 @@ def top_products_by_units(spark: SparkSession, base: str, top: int = 50) -> Data
 
 def approx_amount_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of order totals per status in the later dump."""
-    orders = read_dump(spark, base, "shop_orders", LATER_DUMP)
+    orders = read_dump(spark, base, "shop_orders", LATER_DUMP, ["status", "total_amount"])
     q = F.percentile_approx(F.col("total_amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
     agg = orders.groupBy("status").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
     return agg.select("status", "orders", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])

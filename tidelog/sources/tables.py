@@ -34,16 +34,30 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def dump_version(dumps: DataFrame, at: dt.datetime, distinct: bool = True) -> DataFrame:
-    """Rows of one dump (``dumped_at == at``); exact repeated rows count once."""
+def dump_version(dumps: DataFrame, at: dt.datetime, distinct: bool = True, columns=None) -> DataFrame:
+    """Rows of one dump (``dumped_at == at``); exact repeated rows count once.
+
+    Rows of one dump that share an ``id`` are copies, so deduplicating a
+    projection that keeps ``id`` is the same as deduplicating whole rows, and
+    the scan then reads only ``columns``.
+    """
     rows = dumps.where(F.col("dumped_at") == F.lit(at).cast("timestamp_ntz"))
+    if columns is not None:
+        rows = rows.select(*dict.fromkeys(["id", *columns]))
     return rows.distinct() if distinct else rows
 
 
-def read_dump(spark: SparkSession, base: str, name: str, at: dt.datetime) -> DataFrame:
-    return dump_version(read_table(spark, base, name), at)
+def read_dump(spark: SparkSession, base: str, name: str, at: dt.datetime, columns=None) -> DataFrame:
+    return dump_version(read_table(spark, base, name), at, columns=columns)
+
 
+def read_change_log(spark: SparkSession, base: str, name: str = "order_changes", columns=None) -> DataFrame:
+    """A decoded change log; exact repeated rows count once.
 
-def read_change_log(spark: SparkSession, base: str, name: str = "order_changes") -> DataFrame:
-    """A decoded change log; exact repeated rows count once."""
-    return read_table(spark, base, name).distinct()
+    Rows sharing ``(id, lsn)`` are copies, so with ``columns`` given only those
+    columns (plus the key) are read and deduplicated.
+    """
+    log = read_table(spark, base, name)
+    if columns is not None:
+        log = log.select(*dict.fromkeys(["id", "lsn", *columns]))
+    return log.distinct()
