@@ -47,11 +47,16 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package = Path(__file__).resolve().parent
-    folder = Path(tempfile.mkdtemp(prefix="tidelog-pkg-"))
+    # One archive path per application: registering the same path again is a no-op for Spark.
+    folder = Path(tempfile.gettempdir()) / f"tidelog-pkg-{''.join(ch if ch.isalnum() else '-' for ch in app)}"
+    folder.mkdir(parents=True, exist_ok=True)
     archive = folder / "tidelog.zip"
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for source in sorted(package.rglob("*.py")):
-            zf.write(source, source.relative_to(package.parent).as_posix())
+    if not archive.exists():
+        staging = folder / f"tidelog-{uuid.uuid4().hex[:8]}.zip"
+        with zipfile.ZipFile(staging, "w", zipfile.ZIP_DEFLATED) as zf:
+            for source in sorted(package.rglob("*.py")):
+                zf.write(source, source.relative_to(package.parent).as_posix())
+        staging.replace(archive)
     sc.addPyFile(str(archive))
     _SHIPPED.add(app)
 
