@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tidelog.sources.topic import TOPIC_SCHEMA, read_topic, stream_topic
+from tidelog.sources.topic import TOPIC_SCHEMA, read_topic
 from tidelog.streaming.relay import AVAILABLE_NOW, run_until_drained, start_relay
 
 

@@ -7,10 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog import session
 from tidelog.functions.codec import ntz_to_millis
 from tidelog.operators import history
-from tidelog.operators.capture import compare_versions
 from tidelog.operators.envelope import envelope, image_json, key_image
 from tidelog.operators.state import current_state, state_as_of
 from tidelog.sources.tables import (
