@@ -21,17 +21,18 @@ DEFAULT_TOPIC = "postgresql_cdc"
 def read_topic(spark: SparkSession, base: str, name: str = TOPIC_TABLE, spread: bool = True) -> DataFrame:
     """The landed topic as a batch.
 
-    Parsing JSON dominates every topic job, so a scan with fewer splits than
-    the session has cores (one large row group, a handful of files) is spread
-    by a hash of the record position first.  A landed topic of many files
-    already has enough splits and is read as it is.
+    Parsing JSON dominates every topic job, so a scan with far fewer splits
+    than the session has cores (one large row group, a handful of files) is
+    spread by a hash of the record position first.  Moving a byte through a
+    shuffle costs about as much as parsing it, so this pays only when it more
+    than doubles the parallelism; a landed topic of many files is read as it is.
     """
     prepare(spark)
     topic = spark.read.parquet(table_path(base, name))
     if not spread:
         return topic
     cores = spark.sparkContext.defaultParallelism
-    if topic.rdd.getNumPartitions() < cores:
+    if topic.rdd.getNumPartitions() * 2 < cores:
         topic = topic.repartition(cores, "kafka_partition", "kafka_offset")
     return topic
 
