@@ -51,19 +51,31 @@ def stream_topic(
     return reader.parquet(base)
 
 
-def read_kafka(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC, stream: bool = False) -> DataFrame:
+def read_kafka(
+    spark: SparkSession,
+    servers: str,
+    topic: str = DEFAULT_TOPIC,
+    stream: bool = False,
+    min_partitions: int | None = None,
+) -> DataFrame:
     """The topic straight from a broker, in the landed layout.
 
-    Needs the Kafka connector on the class path; not exercised by the tests.
+    ``min_partitions`` splits each topic partition's offset range into several
+    tasks, so parsing spreads over the cluster without a shuffle even when the
+    topic has few partitions.  Needs the Kafka connector on the class path; not
+    exercised by the tests.
     """
+    prepare(spark)
     reader = spark.readStream if stream else spark.read
-    raw = (
+    reader = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .load()
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    raw = reader.load()
     return raw.select(
         F.col("topic"),
         F.col("partition").alias("kafka_partition"),
