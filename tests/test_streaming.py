@@ -118,3 +118,13 @@ def test_stream_topic_reads_the_whole_table(spark, small):
     assert _records(streamed) == _records(read_topic(spark, small))
     timed = stream_jobs.monotonic_watermark(spark, small)
     assert timed.count() == read_topic(spark, small).count()
+
+
+def test_sinks_write_every_non_null_record_once(spark, small):
+    from tidelog.plans import stream_jobs
+
+    topic = read_topic(spark, small).where(F.col("value").isNotNull())
+    assert Counter(r.value for r in stream_jobs.topic_sink(spark, small).collect()) == Counter(
+        r.value for r in topic.collect()
+    )
+    assert _records(stream_jobs.resumable_relay(spark, small)) == _records(topic)
