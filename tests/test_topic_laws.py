@@ -114,3 +114,13 @@ def test_typed_customer_images_keep_text(spark, small):
             after = e["after"] if isinstance(e["after"], dict) else {}
             want[(e["id"], e["lsn"])] = (e["op"], after.get("name"), after.get("email"))
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_quality_classes_match_model(spark, scale):
+    from tidelog.operators.monitoring import quality_counts
+
+    base = data_dir(scale)
+    got = rows_of(quality_counts(read_topic(spark, base)).select("hour_start", "record_class", "records"))
+    want = _as_rows(model.quality_classes(model.load(base)))
+    assert got == want, diff(got, want)

@@ -436,3 +436,28 @@ def orphans(rows):
         if t == "orders" and _int(a.get("customer_id")) is not None and a["customer_id"] not in ids["customers"]:
             out.append((t, i, "foreign_key_customer_id", a["customer_id"]))
     return Counter(out)
+
+
+def quality_classes(rows):
+    out = Counter()
+    for r in rows:
+        v = r["value"]
+        ts = r["append_ts"]
+        hour = ts.replace(minute=0, second=0, microsecond=0)
+        e = parse(v)
+        if v is None or v.strip(" \t\n\r") == "":
+            cls = "empty"
+        elif e is MISSING:
+            cls = "malformed"
+        else:
+            src = get(e, "source")
+            envelope = (isinstance(e, dict) and "op" in e and isinstance(src, dict)
+                        and all(k in src for k in ("db", "schema", "table")))
+            if not envelope:
+                cls = "not_envelope"
+            elif src["db"] == "postgres" and src["schema"] == "public" and src["table"] in TABLES:
+                cls = "captured"
+            else:
+                cls = "other_table"
+        out[(hour, cls)] += 1
+    return Counter((h, c, n) for (h, c), n in out.items())
