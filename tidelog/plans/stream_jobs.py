@@ -114,24 +114,42 @@ def change_counts_per_window(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def stream_quality_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Records per append hour and health class, as a streaming aggregate."""
-    counts = quality_counts(_stream(spark, base))
-    return _complete_aggregate(spark, counts, "stream-quality").select("hour_start", "record_class", "records")
+def stream_quality_counts(spark: SparkSession, base: str, trigger: str = AVAILABLE_NOW) -> DataFrame:
+    """Records per append hour and health class over the whole stream.
+
+    The counts are additive, so each micro-batch writes its own partial counts
+    and the result sums them: no state store, work proportional to the batch.
+    """
+    from tidelog.sources.topic import spread_records
+    from tidelog.streaming.partials import read_partials, write_partial
+
+    root = session.work_folder(spark, "stream-quality")
+    records = _stream(spark, base)
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        write_partial(quality_counts(spread_records(batch)), batch_id, f"{root}/partials")
+
+    run_until_drained(start_batches(records, count_batch, f"{root}/checkpoint", trigger))
+    partials = read_partials(spark, f"{root}/partials")
+    if partials is None:
+        return spark.createDataFrame([], "hour_start timestamp, record_class string, records bigint")
+    return partials.groupBy("hour_start", "record_class").agg(F.sum("records").cast("bigint").alias("records"))
 
 
 def streaming_upsert_current(spark: SparkSession, base: str, trigger: str = AVAILABLE_NOW) -> DataFrame:
     """Current orders kept up to date from the topic, merged one micro-batch at a time."""
     root = session.work_folder(spark, "orders-current")
     table = f"{root}/table"
-    events = captured_events(_stream(spark, base), tables=["orders"]).select(
-        "id", "lsn", "op", *order_image(F.col("after"))[1:]
-    )
+    from tidelog.sources.topic import spread_records
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_batch(batch.dropDuplicates(["id", "lsn", "op"]), batch_id, table, ["id"], ("lsn", "op"))
+        # Parse inside the micro-batch, where a batch of few splits can be spread first.
+        events = captured_events(spread_records(batch), tables=["orders"]).select(
+            "id", "lsn", "op", *order_image(F.col("after"))[1:]
+        )
+        upsert.merge_batch(events.dropDuplicates(["id", "lsn", "op"]), batch_id, table, ["id"], ("lsn", "op"))
 
-    run_until_drained(start_batches(events, merge, f"{root}/checkpoint", trigger))
+    run_until_drained(start_batches(_stream(spark, base), merge, f"{root}/checkpoint", trigger))
     current = upsert.read_current(spark, table, ["id"], ("lsn", "op"))
     cols = ["id", "lsn", "customer_id", "order_date", "total_amount", "status", "coupon_code"]
     if current is None:

@@ -29,12 +29,18 @@ def read_topic(spark: SparkSession, base: str, name: str = TOPIC_TABLE, spread:
     """
     prepare(spark)
     topic = spark.read.parquet(table_path(base, name))
-    if not spread:
-        return topic
-    cores = spark.sparkContext.defaultParallelism
-    if topic.rdd.getNumPartitions() * 2 < cores:
-        topic = topic.repartition(cores, "kafka_partition", "kafka_offset")
-    return topic
+    return spread_records(topic) if spread else topic
+
+
+def spread_records(records: DataFrame) -> DataFrame:
+    """Hash-spread topic records over the cores when their splits are far fewer.
+
+    Used on a batch read and on each micro-batch of a stream before parsing.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() * 2 < cores:
+        return records.repartition(cores, "kafka_partition", "kafka_offset")
+    return records
 
 
 def stream_topic(

@@ -53,3 +53,16 @@ def committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 names.append(name)
     return sorted(names)
+
+
+def epoch_of(name: str, prefix: str) -> int:
+    """The batch number in a folder name ``<prefix><number>-<attempt>``."""
+    return int(name[len(prefix):].split("-", 1)[0])
+
+
+def one_per_epoch(names: list[str], prefix: str) -> list[str]:
+    """The first committed attempt of each batch number, in batch order."""
+    chosen: dict[int, str] = {}
+    for name in sorted(names):
+        chosen.setdefault(epoch_of(name, prefix), name)
+    return [chosen[e] for e in sorted(chosen)]

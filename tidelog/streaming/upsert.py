@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.operators.state import latest_per_key
-from tidelog.streaming.folders import committed_children
+from tidelog.streaming.folders import committed_children, one_per_epoch
 
 _EPOCH = "epoch="
 
@@ -39,10 +39,7 @@ def _attempt_folder(root: str, kind: str, epoch: int) -> str:
 
 def _one_per_epoch(names: list[str]) -> list[str]:
     """The first committed attempt of each epoch, in epoch order."""
-    chosen: dict[int, str] = {}
-    for name in sorted(names):
-        chosen.setdefault(_epoch_of(name), name)
-    return [chosen[e] for e in sorted(chosen)]
+    return one_per_epoch(names, _EPOCH)
 
 
 def merge_batch(batch: DataFrame, epoch: int, root: str, keys: Sequence[str], order: Sequence[str] = ("lsn",)) -> None:
