@@ -42,7 +42,11 @@ def ship_package(spark: SparkSession) -> None:
     functions on executors.  When the package is not installed there, a zip of
     it is added to the context once, as ``spark-submit --py-files`` would.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions ship code with their own artifact mechanism.
+        return
     app = sc.applicationId
     if app in _SHIPPED:
         return

@@ -37,8 +37,13 @@ def spread_records(records: DataFrame) -> DataFrame:
 
     Used on a batch read and on each micro-batch of a stream before parsing.
     """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() * 2 < cores:
+    try:
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        splits = records.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the records as they are.
+        return records
+    if splits * 2 < cores:
         return records.repartition(cores, "kafka_partition", "kafka_offset")
     return records
 
