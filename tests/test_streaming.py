@@ -128,3 +128,28 @@ def test_sinks_write_every_non_null_record_once(spark, small):
         r.value for r in topic.collect()
     )
     assert _records(stream_jobs.resumable_relay(spark, small)) == _records(topic)
+
+
+def test_cdc_relay_records_match_the_encoders(spark, small):
+    import json
+
+    from tidelog.plans import log_jobs, stream_jobs, table_jobs
+    from tidelog.sources.tables import read_change_log
+
+    relayed = stream_jobs.cdc_relay(spark, small)
+
+    def body(text):
+        doc = json.loads(text)
+        doc.pop("ts_ms")  # the relay stamps its own clock here
+        return json.dumps(doc, sort_keys=True)
+
+    changes = {(r.id, r.lsn): body(r.value) for r in relayed.where("op != 'r'").collect()}
+    log = read_change_log(spark, small).where(F.col("op").isin("c", "u", "d"))
+    encoded = {(r.id, r.lsn): body(r.value) for r in log_jobs.encode_order_changes(log).collect()}
+    assert changes == encoded
+
+    snapshot = {(r.table_name, r.id): json.dumps(json.loads(r.value)["after"], sort_keys=True)
+                for r in relayed.where("op = 'r'").collect()}
+    images = {(r.table_name, r.id): json.dumps(json.loads(r.after), sort_keys=True)
+              for r in table_jobs.multiplex_tables(spark, small).collect()}
+    assert snapshot == images

@@ -124,3 +124,14 @@ def test_quality_classes_match_model(spark, scale):
     got = rows_of(quality_counts(read_topic(spark, base)).select("hour_start", "record_class", "records"))
     want = _as_rows(model.quality_classes(model.load(base)))
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_dump_reconcile_matches_model(spark, scale):
+    import pyarrow.parquet as pq
+
+    base = data_dir(scale)
+    dump = pq.read_table(f"{base}/shop_orders.parquet").to_pylist()
+    got = rows_of(topic_jobs.dump_reconcile(spark, base))
+    want = _as_rows(model.reconcile(model.load(base), dump))
+    assert got == want, diff(got, want)

@@ -461,3 +461,33 @@ def quality_classes(rows):
                 cls = "other_table"
         out[(hour, cls)] += 1
     return Counter((h, c, n) for (h, c), n in out.items())
+
+
+def reconcile(rows, dump_rows):
+    cur = latest_per_key(distinct(captured(rows)))
+    rebuilt = {}
+    for (t, i), e in cur.items():
+        if t != "orders":
+            continue
+        a = e["after"] if isinstance(e["after"], dict) else {}
+        us = a.get("order_date")
+        rebuilt[i] = (
+            _int(a.get("customer_id")),
+            dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=us) if _int(us) is not None else None,
+            _dec(a.get("total_amount")) if isinstance(a.get("total_amount"), str) else None,
+            a.get("status") if isinstance(a.get("status"), str) else None,
+            a.get("coupon_code") if isinstance(a.get("coupon_code"), str) else None,
+        )
+    dump = {}
+    for r in dump_rows:
+        if r["dumped_at"] == dt.datetime(2026, 3, 30):
+            dump[r["id"]] = (r["customer_id"], r["order_date"], r["total_amount"], r["status"], r["coupon_code"])
+    out = []
+    for i in rebuilt.keys() | dump.keys():
+        if i not in dump:
+            out.append((i, "missing_in_dump"))
+        elif i not in rebuilt:
+            out.append((i, "missing_in_topic"))
+        elif rebuilt[i] != dump[i]:
+            out.append((i, "different"))
+    return Counter(out)
