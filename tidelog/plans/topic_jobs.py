@@ -9,10 +9,16 @@ from tidelog import session
 from tidelog.functions.codec import millis_to_instant, millis_to_ntz, utc_date_of_millis
 from tidelog.functions.json import compact_json
 from tidelog.operators import events as ev_ops
+from tidelog.operators import monitoring
+from tidelog.operators.capture import compare_versions
 from tidelog.operators.captured import FIRST_APPENDED, topic_events
+from tidelog.operators.sequence import changed_values, with_prior_last
 from tidelog.operators.state import current_state
+from tidelog.operators.tables import orphans
 from tidelog.operators.typed import customer_image, has_field, is_object, order_image
+from tidelog.sources.tables import LATER_DUMP, ORDER_IMAGE_COLUMNS, read_change_log, read_dump
 from tidelog.sources.topic import read_topic
+from tidelog.streaming.sinks import write_partitioned
 
 # Processing clock used by the simplify jobs when none is given: 2026-03-30 00:00:00 UTC.
 DEFAULT_CLOCK_MS = 1774828800000
@@ -121,8 +127,6 @@ def land_parsed_log_frame(topic: DataFrame) -> DataFrame:
 
 
 def customer_email_history_frame(topic: DataFrame) -> DataFrame:
-    from tidelog.operators.sequence import changed_values
-
     events = topic_events(topic, tables=["customers"], columns=["commit_ms", "after"])
     with_after = events.where(is_object(F.col("after"))).select(
         "id", "lsn", F.try_variant_get("after", "$.email", "string").alias("email"), "commit_ms"
@@ -150,79 +154,55 @@ def first_appended_events(topic: DataFrame, columns=("append_ts",)) -> DataFrame
 
 def table_filter(spark: SparkSession, base: str) -> DataFrame:
     """Records of postgres.public customers and orders; everything else dropped."""
-    from tidelog.operators.monitoring import table_filter as keep_tables
-
-    return keep_tables(_topic(spark, base), ["public.customers", "public.orders"])
+    return monitoring.table_filter(_topic(spark, base), ["public.customers", "public.orders"])
 
 
 def exactly_once_delivery(spark: SparkSession, base: str) -> DataFrame:
     """Redelivered copies removed: one record per event identity, the first appended."""
-    from tidelog.operators.monitoring import exactly_once
-
-    return exactly_once(_topic(spark, base))
+    return monitoring.exactly_once(_topic(spark, base))
 
 
 def topic_replay(spark: SparkSession, base: str, max_messages: int | None = 1000) -> DataFrame:
     """The topic from the beginning in topic order, capped at ``max_messages`` records."""
-    from tidelog.operators.monitoring import replay
-
-    return replay(_topic(spark, base), max_messages)
+    return monitoring.replay(_topic(spark, base), max_messages)
 
 
 def topic_partition_stats(spark: SparkSession, base: str) -> DataFrame:
-    from tidelog.operators.monitoring import partition_stats
-
-    return partition_stats(_topic(spark, base))
+    return monitoring.partition_stats(_topic(spark, base))
 
 
 def late_records(spark: SparkSession, base: str, threshold_ms: int = 3_600_000) -> DataFrame:
-    from tidelog.operators.monitoring import late_records as late
-
-    return late(_topic(spark, base), threshold_ms)
+    return monitoring.late_records(_topic(spark, base), threshold_ms)
 
 
 # --- volumes, lag and structure ------------------------------------------------------
 
 def hot_keys(spark: SparkSession, base: str, top: int = 20) -> DataFrame:
-    from tidelog.operators.monitoring import hot_keys as leaders
-
-    return leaders(topic_events(_topic(spark, base), columns=[]), top)
+    return monitoring.hot_keys(topic_events(_topic(spark, base), columns=[]), top)
 
 
 def approx_distinct_changed_keys(spark: SparkSession, base: str) -> DataFrame:
-    from tidelog.operators.monitoring import approx_changed_keys
-
-    return approx_changed_keys(_topic(spark, base))
+    return monitoring.approx_changed_keys(_topic(spark, base))
 
 
 def replication_lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    from tidelog.operators.monitoring import lag_quantiles
-
-    return lag_quantiles(_topic(spark, base))
+    return monitoring.lag_quantiles(_topic(spark, base))
 
 
 def transaction_assembly(spark: SparkSession, base: str) -> DataFrame:
-    from tidelog.operators.monitoring import transactions
-
-    return transactions(topic_events(_topic(spark, base), columns=["tx_id", "commit_ms"]))
+    return monitoring.transactions(topic_events(_topic(spark, base), columns=["tx_id", "commit_ms"]))
 
 
 def schema_drift_report(spark: SparkSession, base: str) -> DataFrame:
-    from tidelog.operators.monitoring import schema_drift
-
-    return schema_drift(topic_events(_topic(spark, base), columns=["commit_ms", "after"]))
+    return monitoring.schema_drift(topic_events(_topic(spark, base), columns=["commit_ms", "after"]))
 
 
 def event_conflicts(spark: SparkSession, base: str) -> DataFrame:
-    from tidelog.operators.monitoring import conflicts
-
-    return conflicts(_topic(spark, base))
+    return monitoring.conflicts(_topic(spark, base))
 
 
 def out_of_order_changes(spark: SparkSession, base: str) -> DataFrame:
-    from tidelog.operators.monitoring import out_of_order
-
-    return out_of_order(first_appended_events(_topic(spark, base), ["append_ts", "kafka_partition", "kafka_offset"]))
+    return monitoring.out_of_order(first_appended_events(_topic(spark, base), ["append_ts", "kafka_partition", "kafka_offset"]))
 
 
 def customer_signups_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -256,9 +236,6 @@ def rebuilt_orders(topic: DataFrame) -> DataFrame:
 
 def dump_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Ids where orders rebuilt from the topic disagree with the later dump."""
-    from tidelog.operators.capture import compare_versions
-    from tidelog.sources.tables import LATER_DUMP, ORDER_IMAGE_COLUMNS, read_dump
-
     rebuilt = rebuilt_orders(_topic(spark, base))
     dump = read_dump(spark, base, "shop_orders", LATER_DUMP).select("id", *ORDER_IMAGE_COLUMNS)
     diff = compare_versions(rebuilt, dump, ["id"], ORDER_IMAGE_COLUMNS)
@@ -283,8 +260,6 @@ def rebuilt_foreign_key_check(spark: SparkSession, base: str) -> DataFrame:
         )
     )
 
-    from tidelog.operators.tables import orphans
-
     def check(table: str, ref: str, parent: str, rule: str) -> DataFrame:
         child = current.where((F.col("table_name") == table) & F.col(ref).isNotNull())
         parents = current.where(F.col("table_name") == parent).select(F.col("id").alias(ref))
@@ -298,8 +273,6 @@ def rebuilt_foreign_key_check(spark: SparkSession, base: str) -> DataFrame:
 
 def item_changes_with_order_version(spark: SparkSession, base: str) -> DataFrame:
     """Each order item change with the version of its order current at that position."""
-    from tidelog.operators.sequence import with_prior_last
-
     events = topic_events(_topic(spark, base), tables=["orders", "order_items"], columns=["after"])
     is_item = F.col("table_name") == F.lit("order_items")
     # One projection gives both kinds of rows, so the topic is parsed once.
@@ -336,8 +309,6 @@ def item_changes_with_order_version(spark: SparkSession, base: str) -> DataFrame
 
 def demultiplex_by_table(spark: SparkSession, base: str) -> DataFrame:
     """Distinct events split into one folder per source table; returns all folders read back."""
-    from tidelog.streaming.sinks import write_partitioned
-
     events = topic_events(_topic(spark, base), columns=["value"])
     path = session.work_folder(spark, "demultiplex")
     write_partitioned(events.select("table_name", "id", "lsn", "op", "value"), path, ["table_name"], ["id", "lsn"])
@@ -347,8 +318,6 @@ def demultiplex_by_table(spark: SparkSession, base: str) -> DataFrame:
 
 def land_parsed_log(spark: SparkSession, base: str) -> DataFrame:
     """Land the parsed, deduplicated log partitioned by table and commit date; returns it read back."""
-    from tidelog.streaming.sinks import write_partitioned
-
     log = land_parsed_log_frame(_topic(spark, base))
     path = session.work_folder(spark, "parsed-log")
     write_partitioned(log, path, ["table_name", "commit_date"], ["id", "lsn"])
@@ -362,10 +331,7 @@ def quarantine_bad_records(spark: SparkSession, base: str) -> DataFrame:
     One pass writes both routes (``route=quarantine`` and ``route=pass``);
     passing records keep their topic columns unchanged.
     """
-    from tidelog.operators.events import with_quarantine_reason
-    from tidelog.streaming.sinks import write_partitioned
-
-    checked = with_quarantine_reason(_topic(spark, base))
+    checked = ev_ops.with_quarantine_reason(_topic(spark, base))
     route = F.when(F.col("reason").isNull(), F.lit("pass")).otherwise(F.lit("quarantine"))
     out = checked.select("topic", *ev_ops.POSITION, "append_ts", "value", "reason", route.alias("route"))
     path = session.work_folder(spark, "quarantine")
@@ -376,8 +342,6 @@ def quarantine_bad_records(spark: SparkSession, base: str) -> DataFrame:
 
 def topic_simplify(spark: SparkSession, base: str, clock_ms: int = DEFAULT_CLOCK_MS) -> DataFrame:
     """Consume the topic: simplified events to one folder, unparseable records to a quarantine folder."""
-    from tidelog.streaming.sinks import write_partitioned
-
     parsed = ev_ops.parse(_topic(spark, base))
     e = F.col("event")
     ok = e.isNotNull()
@@ -416,9 +380,6 @@ def topic_log_reconcile_frame(topic: DataFrame, log: DataFrame) -> DataFrame:
     Both sides are keyed by (id, lsn, op); ``issue`` is 'missing_in_topic',
     'missing_in_log' or 'different' (some image column differs, null-safe).
     """
-    from tidelog.operators.capture import compare_versions
-    from tidelog.sources.tables import ORDER_IMAGE_COLUMNS
-
     keys = ["id", "lsn", "change_op"]
     events = topic_events(topic, tables=["orders"], columns=["after"])
     from_topic = events.select("id", "lsn", F.col("op").alias("change_op"), *order_image(F.col("after"))[1:])
@@ -434,6 +395,4 @@ def topic_log_reconcile_frame(topic: DataFrame, log: DataFrame) -> DataFrame:
 
 def topic_log_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Check the relay end to end: order changes of the decoded log against the order events on the topic."""
-    from tidelog.sources.tables import read_change_log
-
     return topic_log_reconcile_frame(_topic(spark, base), read_change_log(spark, base, "order_changes"))
