@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidelog import session
 from tidelog.functions.codec import ntz_to_millis
+from tidelog.operators.capture import snapshot_then_changes as snapshot_then_changes_rows
 from tidelog.operators import history
 from tidelog.operators.envelope import envelope, image_json, key_image
 from tidelog.operators.state import current_state, state_as_of
@@ -139,8 +141,6 @@ def top_customers_by_spend(spark: SparkSession, base: str, top: int = 100) -> Da
     only the ``top`` leaders are joined to the customer dump, and that side is
     bounded by ``top``, so it is broadcast.
     """
-    from pyspark.sql import Window
-
     cur = current_orders(_log(spark, base, *_STATE)).where(F.col("customer_id").isNotNull())
     spend = cur.groupBy("customer_id").agg(
         F.sum("total_amount").cast("decimal(20,2)").alias("spend"), F.count(F.lit(1)).alias("orders")
@@ -153,9 +153,7 @@ def top_customers_by_spend(spark: SparkSession, base: str, top: int = 100) -> Da
         "orders",
     )
     # The ranking has at most ``top`` rows: materialize it once and broadcast it to both uses.
-    from tidelog.session import materialize
-
-    ranked = materialize(ranked)
+    ranked = session.materialize(ranked)
     names = read_dump(spark, base, "shop_customers", LATER_DUMP, ["name"]).select(F.col("id").alias("name_id"), "name")
     names = names.join(F.broadcast(ranked.select("customer_id")), names["name_id"] == F.col("customer_id"), "left_semi")
     named = names.groupBy("name_id").agg(F.min("name").alias("name"))
@@ -206,10 +204,8 @@ def enrich_order_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def snapshot_then_changes(spark: SparkSession, base: str, lsn: int = SNAPSHOT_LSN) -> DataFrame:
-    from tidelog.operators.capture import snapshot_then_changes as handover
-
     snap = read_dump(spark, base, "shop_orders", FIRST_DUMP)
-    out = handover(snap, _log(spark, base, "op", "commit_ts", *ORDER_IMAGE_COLUMNS), lsn, ORDER_COLUMNS, FIRST_DUMP)
+    out = snapshot_then_changes_rows(snap, _log(spark, base, "op", "commit_ts", *ORDER_IMAGE_COLUMNS), lsn, ORDER_COLUMNS, FIRST_DUMP)
     return out.select("lsn", "op", "commit_ts", *ORDER_COLUMNS)
 
 

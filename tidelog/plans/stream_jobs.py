@@ -22,9 +22,10 @@ from tidelog.operators.envelope import envelope, image_json
 from tidelog.operators.monitoring import quality_counts
 from tidelog.operators.typed import order_image
 from tidelog.sources.tables import FIRST_DUMP, read_dump
-from tidelog.sources.topic import stream_topic
+from tidelog.sources.topic import spread_records, stream_topic
 from tidelog.streaming import upsert
-from tidelog.streaming.folders import exists, read_text, write_text
+from tidelog.streaming.folders import committed_children, exists, read_text, write_text
+from tidelog.streaming.partials import read_partials, write_partial
 from tidelog.streaming.relay import AVAILABLE_NOW, run_until_drained, start_batches, start_relay
 
 POSITION = ["kafka_partition", "kafka_offset"]
@@ -82,8 +83,6 @@ def _complete_aggregate(spark: SparkSession, agg: DataFrame, name: str) -> DataF
     Each micro-batch writes the whole result table to a folder of its own;
     readers take the newest committed one, so nothing is replaced in place.
     """
-    from tidelog.streaming.folders import committed_children
-
     root = session.work_folder(spark, name)
     results = f"{root}/result"
 
@@ -120,9 +119,6 @@ def stream_quality_counts(spark: SparkSession, base: str, trigger: str = AVAILAB
     The counts are additive, so each micro-batch writes its own partial counts
     and the result sums them: no state store, work proportional to the batch.
     """
-    from tidelog.sources.topic import spread_records
-    from tidelog.streaming.partials import read_partials, write_partial
-
     root = session.work_folder(spark, "stream-quality")
     records = _stream(spark, base)
 
@@ -140,8 +136,6 @@ def streaming_upsert_current(spark: SparkSession, base: str, trigger: str = AVAI
     """Current orders kept up to date from the topic, merged one micro-batch at a time."""
     root = session.work_folder(spark, "orders-current")
     table = f"{root}/table"
-    from tidelog.sources.topic import spread_records
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Parse inside the micro-batch, where a batch of few splits can be spread first.
         events = captured_events(spread_records(batch), tables=["orders"]).select(

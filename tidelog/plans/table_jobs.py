@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidelog import session
 from tidelog.functions.codec import decimal_to_text, text_to_decimal
 from tidelog.functions.text import casefold_key, strip_nfc
 from tidelog.operators import tables as ops
@@ -19,9 +20,11 @@ from tidelog.sources.tables import (
     ORDER_COLUMNS,
     ORDER_IMAGE_COLUMNS,
     ORDER_ITEM_COLUMNS,
+    read_change_log,
     read_dump,
     read_table,
 )
+from tidelog.streaming.versions import read_latest, write_version
 
 SNAPSHOT_LSN = 94489280512
 
@@ -96,12 +99,10 @@ def delete_where(spark: SparkSession, base: str, guest_id: int = 1, status: str
 
 def constraint_check(spark: SparkSession, base: str) -> DataFrame:
     """Dumped rows that break the source schema's rules, each dump checked on its own."""
-    from tidelog.session import materialize
-
     # Each dump is read and deduplicated once; the rules read the materialized rows.
-    customers = materialize(read_table(spark, base, "shop_customers").distinct())
-    orders = materialize(read_table(spark, base, "shop_orders").distinct())
-    items = materialize(read_table(spark, base, "shop_order_items").distinct())
+    customers = session.materialize(read_table(spark, base, "shop_customers").distinct())
+    orders = session.materialize(read_table(spark, base, "shop_orders").distinct())
+    items = session.materialize(read_table(spark, base, "shop_order_items").distinct())
     c = ops.violations(
         customers, "customers", not_null=["name", "email"], unique=["email"], max_length={"name": 100, "email": 100}
     )
@@ -125,10 +126,8 @@ def constraint_check(spark: SparkSession, base: str) -> DataFrame:
 def email_duplicates_casefold(spark: SparkSession, base: str) -> DataFrame:
     """Customers whose emails collide once case and surrounding white space are ignored."""
     cur = read_dump(spark, base, "shop_customers", LATER_DUMP, ["email"])
-    from tidelog.session import materialize
-
     # The key is computed once (a Python UDF) and read by both the grouping and the join back.
-    keyed = materialize(
+    keyed = session.materialize(
         cur.withColumn("normalized_email", casefold_key(F.col("email"))).where(F.col("normalized_email").isNotNull())
     )
     groups = keyed.groupBy("normalized_email").agg(F.count_distinct("id").alias("group_size"))
@@ -216,8 +215,6 @@ def insert_with_defaults_frame(
 
 def merge_changes_into_table_frame(spark: SparkSession, base: str, lsn: int = SNAPSHOT_LSN) -> tuple[DataFrame, DataFrame]:
     """The first orders dump as target and the order changes after ``lsn`` as the batch."""
-    from tidelog.sources.tables import read_change_log
-
     target = read_dump(spark, base, "shop_orders", FIRST_DUMP).select(*ORDER_COLUMNS)
     batch = read_change_log(spark, base, "order_changes").where(F.col("lsn") > F.lit(lsn))
     return target, batch
@@ -229,15 +226,11 @@ def merge_changes_into_table(spark: SparkSession, base: str, lsn: int = SNAPSHOT
     The merged table is written as the target's next version; merging the
     same batch into it again yields the same rows.
     """
-    from tidelog import session
-    from tidelog.operators.tables import merge_changes
-    from tidelog.streaming.versions import read_latest, write_version
-
     target, batch = merge_changes_into_table_frame(spark, base, lsn)
     root = session.work_folder(spark, "orders-target")
     write_version(target.withColumn("last_lsn", F.lit(None).cast("bigint")), root, 1)
     current = read_latest(spark, root).drop("last_lsn")
-    merged = merge_changes(current, batch, "id", ORDER_IMAGE_COLUMNS)
+    merged = ops.merge_changes(current, batch, "id", ORDER_IMAGE_COLUMNS)
     write_version(merged, root, 2)
     return read_latest(spark, root).select("id", *ORDER_IMAGE_COLUMNS, "last_lsn")
 
