@@ -80,3 +80,16 @@ def test_scan_output_keeps_its_carries_under_a_union(spark):
         assert sorted((r.n, r.pos) for r in rows) == [(i, i) for i in range(1, 301)]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_hot_key_is_split_across_tasks(spark):
+    # Made-up rows: key 0 holds 90% of them.
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    rows = spark.range(0, 9000).select(F.lit(0).cast("long").alias("k"), F.col("id").alias("pos"))
+    rest = spark.range(9000, 10000).select((F.col("id") % 50 + 1).alias("k"), F.col("id").alias("pos"))
+    scanned = sequence.with_row_number(rows.unionByName(rest), ["k"], ["pos"], "n")
+    hot = scanned.where("k = 0").select(F.spark_partition_id().alias("task"), "n")
+    tasks = hot.groupBy("task").count().collect()
+    assert len(tasks) >= 6
+    assert max(r["count"] for r in tasks) <= 0.25 * 9000
+    assert sorted(r.n for r in hot.collect()) == list(range(1, 9001))
