@@ -135,3 +135,27 @@ def test_dump_reconcile_matches_model(spark, scale):
     got = rows_of(topic_jobs.dump_reconcile(spark, base))
     want = _as_rows(model.reconcile(model.load(base), dump))
     assert got == want, diff(got, want)
+
+
+def test_topic_simplify_keeps_parseable_records_with_their_labels(spark, small):
+    import json
+
+    rows = model.load(small)
+    want = Counter()
+    for r in rows:
+        e = model.parse(r["value"])
+        if e is model.MISSING:
+            continue
+        before = model.get(e, "before")
+        after = model.get(e, "after")
+        want[(r["kafka_partition"], r["kafka_offset"], model.text(model.get(e, "op")),
+              model.text(model.get(e, "source", "table")),
+              None if before is model.MISSING else model.compact(before),
+              None if after is model.MISSING else model.compact(after))] += 1
+    got = Counter()
+    for r in topic_jobs.topic_simplify(spark, small, 1704067260000).collect():
+        assert r.timestamp == 1704067260000
+        got[(r.kafka_partition, r.kafka_offset, r.operation, r.table_name,
+             None if r.before is None else model.compact(json.loads(r.before)),
+             None if r.after is None else model.compact(json.loads(r.after)))] += 1
+    assert got == want
