@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm.shingle_columns import PERCENT, WORDS, signature_size, with_shingles
+from tidelog.llm.shingle_columns import PERCENT, WORDS, shingle_rows, signature_size, with_shingles
 from tidelog.llm.tables import landed, read, small_side
 
 
@@ -31,8 +31,8 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = WORDS, perce
     items = landed(sized.withColumn("signature", F.slice(F.sort_array("shingles"), 1, signature_size(largest, percent))), "items")
     signatures = landed(items.select(F.explode("signature").alias("hash")).distinct(), "signatures")
 
-    shingled = with_shingles(docs.select("doc_id", "text"), "text", words).withColumn("key", F.xxhash64("doc_id", "text"))
-    met = shingled.select("key", F.explode("shingles").alias("hash")).join(small_side(signatures), "hash").distinct()
+    runs = shingle_rows(docs.select("text", F.xxhash64("doc_id", "text").alias("key")), "text", words, "hash")
+    met = runs.join(small_side(signatures), "hash").distinct()
     owners = items.select("item_id", F.explode("signature").alias("hash"))
     candidates = landed(met.join(owners, "hash").select("key", "item_id").distinct(), "candidates")
 

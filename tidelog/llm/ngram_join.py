@@ -203,6 +203,15 @@ def set_links(docs: DataFrame, near: DataFrame, words: int, percent: int) -> Dat
     return placed.groupBy("component", "i", "j").applyInArrow(link, "a long, b long").where("a <> b")
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is the smallest of their near-duplicate group; all columns stay.
+
+    Rows that share a ``doc_id`` stay or go together, and rows with a null one stay.
+    """
+    copies = landed(ngram_components(docs).where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    return docs.join(small_side(copies), "doc_id", "left_anti").select(docs.columns)
+
+
 def document_components(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of all documents: shingle count and smallest linked ``doc_id``."""
     return ngram_components(read(spark, base, "documents"))

@@ -9,20 +9,40 @@ WORDS = 5
 PERCENT = 80
 
 
-def with_shingles(df: DataFrame, text: str, words: int = WORDS, name: str = "shingles") -> DataFrame:
-    """Add the distinct 64-bit hashes of all runs of ``words`` words of column ``text``, in lower case.
+def with_shingles(df: DataFrame, text: str, words: int = WORDS, name: str = "shingles", hash_of=F.xxhash64) -> DataFrame:
+    """Add the distinct hashes of all runs of ``words`` words of column ``text``, in lower case.
 
     A text with fewer words has its whole word sequence as its only run; null and
-    blank texts have an empty array.  The word hashes pass through a one-row
-    generator, which keeps the optimizer from working them out again for every run.
+    blank texts have an empty array.
     """
-    word_hashes = F.transform(F.array_remove(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), ""), lambda w: F.xxhash64(w))
-    hashed = df.select("*", F.inline(F.array(F.struct(F.coalesce(word_hashes, F.array().cast("array<bigint>")).alias("_words")))))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("_words") - (words - 1), F.lit(1)))
-    runs = F.transform(starts, lambda i: F.xxhash64(F.slice("_words", i, words)))
-    return hashed.withColumn(
-        name, F.when(F.size("_words") > 0, F.array_distinct(runs)).otherwise(F.array().cast("array<bigint>"))
-    ).drop("_words")
+    hashed = with_word_hashes(df, text)
+    runs = F.transform(_windows(words), lambda w: hash_of(*(w[f"w{k}"] for k in range(words))))
+    full = F.slice(runs, 1, F.greatest(F.size("_words") - (words - 1), F.lit(1)))
+    return hashed.withColumn(name, F.array_distinct(full)).drop("_words")
+
+
+def shingle_rows(df: DataFrame, text: str, words: int = WORDS, name: str = "shingle") -> DataFrame:
+    """A row for each run of up to ``words`` words, without the text; runs cut short by its end are among them."""
+    kept = [c for c in df.columns if c != text]
+    windows = with_word_hashes(df, text).select(*kept, F.inline(_windows(words)))
+    return windows.select(*kept, F.xxhash64(*(f"w{k}" for k in range(words))).alias(name))
+
+
+def with_word_hashes(df: DataFrame, text: str) -> DataFrame:
+    """Add ``_words``, a hash per word.
+
+    They pass through a one-row generator, which keeps the optimizer from working
+    them out again wherever they are used.
+    """
+    words = F.array_remove(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), "")
+    hashes = F.coalesce(F.transform(words, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
+    return df.select("*", F.inline(F.array(F.struct(hashes.alias("_words")))))
+
+
+def _windows(words: int) -> Column:
+    """Each word hash with the ones behind it, null beyond the end."""
+    size = F.greatest(F.size("_words"), F.lit(1))
+    return F.arrays_zip(*(F.slice("_words", k + 1, size).alias(f"w{k}") for k in range(words)))
 
 
 def signature_size(size: Column, percent: int = PERCENT) -> Column:
