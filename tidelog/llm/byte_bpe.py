@@ -9,13 +9,14 @@ and its answer is reused.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from tidelog.llm import spans
 
-#: Remembered words; at the limit a task forgets them all and asks the library again.
+#: Remembered words; at the limit a worker forgets them all and asks the library again.
 MEMORY_ENTRIES = 1_000_000
 
 # White space of more than one byte, as the library's patterns know it.
@@ -37,6 +38,12 @@ def load(path: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this worker process, kept from task to task with the words it knows."""
+    return WordEncoder(load(path))
+
+
 class WordEncoder:
     """Encodes slices of texts with a byte-level BPE tokenizer, one library call per unseen word."""
 

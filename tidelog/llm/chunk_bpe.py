@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +106,12 @@ class ChunkEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
 
+@lru_cache(maxsize=2)
+def chunk_encoder(path: str) -> ChunkEncoder:
+    """The encoder of this worker process, kept from task to task with the chunks it knows."""
+    return ChunkEncoder(byte_bpe.load(path))
+
+
 def content_cuts(data: np.ndarray) -> np.ndarray:
     """Positions behind which the hash of the last eight bytes has its top bits clear."""
     if len(data) < 8:
@@ -122,7 +129,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     file = shipped(docs.sparkSession, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(byte_bpe.load(SparkFiles.get(file)))
+        encoder = chunk_encoder(SparkFiles.get(file))
         for batch in batches:
             for first, last, texts in spans.slices(batch):
                 ids, counts = encoder.ids(texts)

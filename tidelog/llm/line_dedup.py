@@ -67,50 +67,58 @@ def _line_sets(docs: DataFrame, words: int) -> DataFrame:
 def later_matches(lines: DataFrame, percent: int) -> DataFrame:
     """Keys of the distinct lines that have an earlier similar line."""
     common = lines.select(F.explode("shingles").alias("s")).agg(F.expr(f"approx_top_k(s, {COMMON}, {10 * COMMON})").alias("top")).first()
-    ranked = _rare_first(F.col("shingles"), [row.item for row in common.top if row["count"] > 1])
+    ranked = F.sort_array(F.transform("shingles", _rank([row.item for row in common.top if row["count"] > 1])))
     first = F.slice(ranked, 1, signature_size(F.size("shingles"), percent))
+    listed = Window.partitionBy("rank")
     index = (
-        lines.select("line", F.size("shingles").alias("n"), F.posexplode(first).alias("pos", "shingle"))
+        lines.select("line", F.explode(first).alias("rank"))
+        .withColumn("others", F.min("line").over(listed) != F.max("line").over(listed))
+        .where("others")
+        .select("line", "rank")
         .distinct()
-        .withColumn("lines", F.count("*").over(Window.partitionBy("shingle")))
-        .where("lines > 1")
     )
-    index = landed(index, "line-lists")
-    wanted = landed(index.select("line").distinct(), "listed-lines")
+    groups = landed(_line_groups(landed(index, "line-lists")), "line-groups")
+    wanted = landed(groups.select("line").distinct(), "listed-lines")
     sets = (
         lines.join(small_side(wanted), "line")
         .groupBy("line")
         .agg(F.min(F.struct("doc_id", "_doc", "line_no")).alias("first"), F.first("shingles").alias("shingles"))
     )
-    sets = landed(sets, "listed-sets")
-    blocks = F.ceil(F.col("lines") / BLOCK).cast("int")
-    own = F.pmod("line", blocks).cast("int")
-    member = F.struct("first", "line", "n", "pos", "shingles")
-    placed = (
-        index.withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .join(sets, "line")
-        .groupBy("shingle", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-        .agg(F.collect_list(member).alias("members"))
-    )
+    member = F.struct("first", "line", F.size("shingles").alias("n"), "shingles")
+    compared = groups.join(sets, "line").groupBy("group").agg(F.collect_list(member).alias("members"))
     later = F.filter("members", lambda b: F.exists("members", lambda a: _matches(a, b, percent)))
-    return placed.select(F.explode(F.transform(later, lambda m: m["line"])).alias("line")).distinct()
+    return compared.select(F.explode(F.transform(later, lambda m: m["line"])).alias("line")).distinct()
 
 
-def _rare_first(shingles: Column, common: list[int]) -> Column:
+def _rank(common: list[int]):
+    """Shingles as numbers in which common ones are larger than all others."""
     if not common:
-        return F.sort_array(shingles)
-    return F.concat(
-        F.sort_array(F.filter(shingles, lambda s: ~s.isin(common))), F.sort_array(F.filter(shingles, lambda s: s.isin(common)))
+        return lambda s: s.cast("long")
+    return lambda s: s.cast("long") + F.when(s.isin(common), F.lit(1 << 33)).otherwise(F.lit(0))
+
+
+def _line_groups(index: DataFrame) -> DataFrame:
+    """``(group, line)``: the lines to compare with each other, from lists of lines that share a shingle.
+
+    A long list is cut into blocks, and any two blocks form a group.  Lists of the
+    same lines, as similar lines have several of, are one group.
+    """
+    blocks = F.ceil(F.count("*").over(Window.partitionBy("rank")) / BLOCK).cast("int")
+    placed = index.withColumn("blocks", blocks).withColumn("own", F.pmod("line", "blocks").cast("int"))
+    return (
+        placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .groupBy("rank", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .agg(F.sort_array(F.collect_set("line")).alias("lines"))
+        .groupBy(F.xxhash64("lines").alias("group"))
+        .agg(F.first("lines").alias("lines"))
+        .select("group", F.explode("lines").alias("line"))
     )
 
 
 def _matches(a: Column, b: Column, percent: int) -> Column:
-    """Whether ``a`` is earlier than ``b`` and similar enough; cheap bounds on length and position come first."""
+    """Whether ``a`` is earlier than ``b`` and similar enough; the bound on length comes first."""
     total = a["n"] + b["n"]
-    fits = (F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent) & (
-        F.least(a["n"] - a["pos"], b["n"] - b["pos"]) * (100 + percent) >= total * percent
-    )
+    fits = F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent
     shared = F.size(F.array_intersect(a["shingles"], b["shingles"]))
     return F.when((a["first"] < b["first"]) & fits, shared * (100 + percent) >= total * percent).otherwise(F.lit(False))
 

@@ -16,15 +16,17 @@ def with_shingles(df: DataFrame, text: str, words: int = WORDS, name: str = "shi
     blank texts have an empty array.
     """
     hashed = with_word_hashes(df, text)
-    runs = F.transform(_windows(words), lambda w: hash_of(*(w[f"w{k}"] for k in range(words))))
-    full = F.slice(runs, 1, F.greatest(F.size("_words") - (words - 1), F.lit(1)))
-    return hashed.withColumn(name, F.array_distinct(full)).drop("_words")
+    full = F.slice("_words", 1, F.greatest(F.size("_words") - (words - 1), F.lit(1)))
+    runs = F.transform(full, lambda w, i: hash_of(w, *(F.get("_words", i + k) for k in range(1, words))))
+    return hashed.withColumn(name, F.array_distinct(runs)).drop("_words")
 
 
 def shingle_rows(df: DataFrame, text: str, words: int = WORDS, name: str = "shingle") -> DataFrame:
     """A row for each run of up to ``words`` words, without the text; runs cut short by its end are among them."""
     kept = [c for c in df.columns if c != text]
-    windows = with_word_hashes(df, text).select(*kept, F.inline(_windows(words)))
+    size = F.greatest(F.size("_words"), F.lit(1))
+    windows = F.arrays_zip(*(F.slice("_words", k + 1, size).alias(f"w{k}") for k in range(words)))
+    windows = with_word_hashes(df, text).select(*kept, F.inline(windows))
     return windows.select(*kept, F.xxhash64(*(f"w{k}" for k in range(words))).alias(name))
 
 
@@ -39,12 +41,6 @@ def with_word_hashes(df: DataFrame, text: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(hashes.alias("_words")))))
 
 
-def _windows(words: int) -> Column:
-    """Each word hash with the ones behind it, null beyond the end."""
-    size = F.greatest(F.size("_words"), F.lit(1))
-    return F.arrays_zip(*(F.slice("_words", k + 1, size).alias(f"w{k}") for k in range(words)))
-
-
 def signature_size(size: Column, percent: int = PERCENT) -> Column:
     """How many of a set's elements are sure to include one shared with any set that has ``percent`` of it."""
     return (size - F.ceil(size * percent / 100) + 1).cast("int")

@@ -43,7 +43,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = LIMIT) -> Da
     whole = whole_tokens(byte_bpe.load(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe.WordEncoder(byte_bpe.load(SparkFiles.get(file)))
+        encoder = byte_bpe.word_encoder(SparkFiles.get(file))
         for batch in batches:
             for first, last, texts in spans.slices(batch):
                 n_tokens = _count(texts, encoder, whole)

@@ -50,7 +50,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
     file = shipped(docs.sparkSession, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe.WordEncoder(byte_bpe.load(SparkFiles.get(file)))
+        encoder = byte_bpe.word_encoder(SparkFiles.get(file))
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for first, last, texts in spans.slices(batch):
