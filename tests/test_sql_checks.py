@@ -8,10 +8,11 @@ import pytest
 from tests.compare import diff, rows_of, tuples
 from tidelog.plans import log_jobs, table_jobs
 
-TABLES = ["shop_customers", "shop_orders", "shop_order_items", "order_changes", "cdc_topic"]
+TABLES = ["shop_customers", "shop_orders", "shop_order_items", "order_changes", "customer_changes", "cdc_topic"]
 
 CASES = {
     "current_table_from_log": (log_jobs.current_table_from_log, log_jobs.CURRENT_ORDERS_SQL),
+    "current_customers_from_log": (log_jobs.current_customers_from_log, log_jobs.CURRENT_CUSTOMERS_SQL),
     "table_as_of_position": (log_jobs.table_as_of_position, log_jobs.ORDERS_AS_OF_SQL),
     "row_validity_ranges": (log_jobs.row_validity_ranges, log_jobs.ORDER_VALIDITY_RANGES_SQL),
     "deleted_rows_report": (log_jobs.deleted_rows_report, log_jobs.DELETED_ORDERS_SQL),

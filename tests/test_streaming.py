@@ -143,7 +143,7 @@ def test_cdc_relay_records_match_the_encoders(spark, small):
         doc.pop("ts_ms")  # the relay stamps its own clock here
         return json.dumps(doc, sort_keys=True)
 
-    changes = {(r.id, r.lsn): body(r.value) for r in relayed.where("op != 'r'").collect()}
+    changes = {(r.id, r.lsn): body(r.value) for r in relayed.where("op != 'r' and table_name = 'orders'").collect()}
     log = read_change_log(spark, small).where(F.col("op").isin("c", "u", "d"))
     encoded = {(r.id, r.lsn): body(r.value) for r in log_jobs.encode_order_changes(log).collect()}
     assert changes == encoded
@@ -153,3 +153,27 @@ def test_cdc_relay_records_match_the_encoders(spark, small):
     images = {(r.table_name, r.id): json.dumps(json.loads(r.after), sort_keys=True)
               for r in table_jobs.multiplex_tables(spark, small).collect()}
     assert snapshot == images
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, small):
+    """The small topic landed as a folder of files, next to a table whose name starts alike."""
+    folder = tempfile.mkdtemp(prefix="folders-")
+    topic = read_topic(spark, small)
+    topic.where("kafka_offset % 2 = 0").repartition(3).write.parquet(f"{folder}/cdc_topic.parquet")
+    topic.limit(50).write.parquet(f"{folder}/cdc_topic_backup.parquet")
+    return folder, topic
+
+
+def test_stopped_jobs_go_on_with_new_files(spark, folder_tables, small):
+    from tidelog.plans import stream_jobs as jobs
+
+    folder, topic = folder_tables
+    names = ["resumable_relay", "topic_sink", "stream_quality_counts", "change_counts_per_window", "streaming_upsert_current"]
+    work = tempfile.mkdtemp(prefix="jobs-")
+    for name in names:
+        getattr(jobs, name)(spark, folder, folder=f"{work}/{name}").count()
+    topic.where("kafka_offset % 2 = 1").write.mode("append").parquet(f"{folder}/cdc_topic.parquet")
+    for name in names:
+        resumed = getattr(jobs, name)(spark, folder, folder=f"{work}/{name}")
+        assert Counter(resumed.collect()) == Counter(getattr(jobs, name)(spark, small).collect()), name

@@ -61,5 +61,6 @@ def decimal_to_text(d: Column) -> Column:
 
 
 def text_to_decimal(s: Column, precision: int = 10, scale: int = 2) -> Column:
-    """Decimal text back to a decimal; null when it does not fit."""
-    return s.try_cast(f"decimal({precision},{scale})")
+    """Decimal text back to a decimal; null when it does not fit exactly."""
+    value = s.try_cast(f"decimal({precision},{scale})")
+    return F.when(value == s.try_cast(f"decimal(38,{38 - precision})"), value)

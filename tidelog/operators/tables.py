@@ -82,17 +82,20 @@ def delete_rows(table: DataFrame, predicate: Column) -> DataFrame:
 def merge_changes(target: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Upsert a batch of changes: latest change per key applies; 'd' removes, 'c'/'u' replace.
 
-    Untouched target rows keep ``last_lsn`` null.  Applying the same batch
-    again changes nothing.
+    ``target`` has ``last_lsn``, the position of the change that made each row
+    (null for rows no change has touched).  Only changes behind that position
+    apply, so a repeated or an older batch changes no row that is there.
     """
     from tidelog.operators.state import latest_per_key
 
     latest = latest_per_key(changes, [key], ("lsn", "op"), ["lsn", "op", *columns])
-    kept = target.join(latest.select(key), key, "left_anti").select(
-        key, *columns, F.lit(None).cast("bigint").alias("last_lsn")
-    )
-    applied = latest.where(F.col("op") != F.lit("d")).select(key, *columns, F.col("lsn").alias("last_lsn"))
-    return kept.unionByName(applied)
+    old = target.select(key, F.struct(*columns, "last_lsn").alias("_old"))
+    new = latest.select(key, F.col("op").alias("_op"), F.struct(*columns, F.col("lsn").alias("last_lsn")).alias("_new"))
+    both = old.join(new, key, "full_outer")
+    newer = F.col("_new.last_lsn") > F.coalesce("_old.last_lsn", F.lit(-1))
+    applies = F.col("_new").isNotNull() & (F.col("_old").isNull() | newer)
+    rows = both.where(~(applies & (F.col("_op") == "d"))).select(key, F.when(applies, F.col("_new")).otherwise(F.col("_old")).alias("_row"))
+    return rows.select(key, *(F.col(f"_row.{c}").alias(c) for c in (*columns, "last_lsn")))
 
 
 def orphans(child: DataFrame, ref: str, parents: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -20,6 +20,7 @@ from tidelog.sources.tables import (
     ORDER_IMAGE_COLUMNS,
     read_change_log,
     read_dump,
+    read_table,
 )
 
 # Log position of the snapshot that started the change log.
@@ -35,6 +36,11 @@ def _log(spark: SparkSession, base: str, *columns: str) -> DataFrame:
     return read_change_log(spark, base, "order_changes", list(columns) if columns else None)
 
 
+def _rows(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """The order change log with its repeated rows, for aggregates that ignore them."""
+    return read_table(spark, base, "order_changes").select("id", "lsn", *columns)
+
+
 _STATE = ("op", *ORDER_IMAGE_COLUMNS)
 
 
@@ -45,12 +51,18 @@ def current_orders(changes: DataFrame) -> DataFrame:
 
 
 def current_table_from_log(spark: SparkSession, base: str) -> DataFrame:
-    return current_orders(_log(spark, base, *_STATE)).select("id", *ORDER_IMAGE_COLUMNS)
+    return current_orders(_rows(spark, base, *_STATE)).select("id", *ORDER_IMAGE_COLUMNS)
+
+
+def current_customers_from_log(spark: SparkSession, base: str) -> DataFrame:
+    """Current customers from their change log, each with the position of its latest change."""
+    columns = ["lsn", "name", "email", "created_at", "updated_at"]
+    return current_state(read_table(spark, base, "customer_changes"), ["id"], columns=columns).select("id", *columns)
 
 
 def table_as_of_position(spark: SparkSession, base: str, position: int = WEEK_AFTER_SNAPSHOT_LSN) -> DataFrame:
     """Orders as they stood at log ``position``."""
-    cur = state_as_of(_log(spark, base, *_STATE), ["id"], position, columns=["lsn", *ORDER_IMAGE_COLUMNS])
+    cur = state_as_of(_rows(spark, base, *_STATE), ["id"], position, columns=["lsn", *ORDER_IMAGE_COLUMNS])
     return cur.select("id", F.col("lsn").alias("valid_lsn"), *ORDER_IMAGE_COLUMNS)
 
 
@@ -125,7 +137,7 @@ def net_changes_between_positions(
 
 def daily_order_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Daily order count and revenue of the current orders (deleted ones excluded)."""
-    cur = current_orders(_log(spark, base, *_STATE)).where(F.col("order_date").isNotNull())
+    cur = current_orders(_rows(spark, base, *_STATE)).where(F.col("order_date").isNotNull())
     completed = F.when(F.col("status") == F.lit("COMPLETED"), F.col("total_amount"))
     return cur.groupBy(F.to_date("order_date").alias("order_day")).agg(
         F.count(F.lit(1)).alias("orders"),
@@ -141,7 +153,7 @@ def top_customers_by_spend(spark: SparkSession, base: str, top: int = 100) -> Da
     only the ``top`` leaders are joined to the customer dump, and that side is
     bounded by ``top``, so it is broadcast.
     """
-    cur = current_orders(_log(spark, base, *_STATE)).where(F.col("customer_id").isNotNull())
+    cur = current_orders(_rows(spark, base, *_STATE)).where(F.col("customer_id").isNotNull())
     spend = cur.groupBy("customer_id").agg(
         F.sum("total_amount").cast("decimal(20,2)").alias("spend"), F.count(F.lit(1)).alias("orders")
     )
@@ -175,7 +187,7 @@ def encode_order_changes(changes: DataFrame, coupon_added: dt.datetime = COUPON_
     """Order changes as JSON envelopes (``value``) with id, lsn, op and table_name."""
     with_coupon = image_json(changes, ORDER_COLUMNS)
     without_coupon = image_json(changes, [c for c in ORDER_COLUMNS if c != "coupon_code"])
-    has_coupon = F.col("commit_ts") > F.lit(coupon_added).cast("timestamp_ntz")
+    has_coupon = F.col("commit_ts") >= F.lit(coupon_added).cast("timestamp_ntz")
     is_delete = F.col("op") == F.lit("d")
     after = F.when(~is_delete, F.when(has_coupon, with_coupon).otherwise(without_coupon))
     before = F.when(is_delete, key_image(changes, ["id"]))
@@ -215,6 +227,12 @@ _LOG = "(SELECT DISTINCT * FROM order_changes)"
 _LATEST = f"""(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn DESC, op DESC) AS rn
                FROM {_LOG}) WHERE rn = 1)"""
 
+CURRENT_CUSTOMERS_SQL = """
+SELECT id, lsn, name, email, created_at, updated_at
+FROM customer_changes
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC) = 1 AND op <> 'd'
+"""
+
 CURRENT_ORDERS_SQL = f"""
 SELECT id, customer_id, order_date, total_amount, status, coupon_code FROM {_LATEST} WHERE op <> 'd'
 """

@@ -1,9 +1,9 @@
 """Streaming jobs over the landed topic and the change log.
 
 Each job starts a Structured Streaming query over the table folder, runs it
-until the available input is drained (the same query runs continuously with
-a 60-second trigger in production), and returns its output read back through
-Spark.
+until the available input is drained, and returns its output read back through
+Spark.  ``folder`` holds a job's output and checkpoint: a job run again on the
+same folder goes on where it stopped.  Without one, each run starts afresh.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from tidelog.operators.captured import IDENTITY, captured_events
 from tidelog.operators.envelope import envelope, image_json
 from tidelog.operators.monitoring import quality_counts
 from tidelog.operators.typed import order_image
-from tidelog.sources.tables import FIRST_DUMP, read_dump
-from tidelog.sources.topic import spread_records, stream_topic
+from tidelog.sources.tables import FIRST_DUMP, read_dump, read_table, stream_path
+from tidelog.sources.topic import stream_topic
 from tidelog.streaming import upsert
 from tidelog.streaming.folders import committed_children, exists, read_text, write_text
 from tidelog.streaming.partials import read_partials, write_partial
@@ -30,6 +30,8 @@ from tidelog.streaming.relay import AVAILABLE_NOW, run_until_drained, start_batc
 
 POSITION = ["kafka_partition", "kafka_offset"]
 SNAPSHOT_LSN = 94489280512
+#: The upserted table is compacted after this many micro-batches.
+COMPACTED_BATCHES = 20
 
 
 def _stream(spark: SparkSession, base: str) -> DataFrame:
@@ -37,9 +39,9 @@ def _stream(spark: SparkSession, base: str) -> DataFrame:
     return stream_topic(spark, base)
 
 
-def _relay_and_read(spark: SparkSession, records: DataFrame, name: str, trigger: str = AVAILABLE_NOW) -> DataFrame:
-    root = session.work_folder(spark, name)
-    query = start_relay(records, f"{root}/out", f"{root}/checkpoint", trigger)
+def _relay_and_read(spark: SparkSession, records: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    root = folder or session.work_folder(spark, name)
+    query = start_relay(records, f"{root}/out", f"{root}/checkpoint", AVAILABLE_NOW)
     run_until_drained(query)
     return spark.read.parquet(f"{root}/out")
 
@@ -65,25 +67,25 @@ def monotonic_watermark(spark: SparkSession, base: str) -> DataFrame:
     return _relay_and_read(spark, timed, "watermark").select(*POSITION, "value", "event_time")
 
 
-def topic_sink(spark: SparkSession, base: str, topic: str = "postgresql_cdc") -> DataFrame:
+def topic_sink(spark: SparkSession, base: str, topic: str = "postgresql_cdc", folder: str | None = None) -> DataFrame:
     """Every non-null record text appended unchanged and keyless to the topic folder."""
     values = _stream(spark, base).where(F.col("value").isNotNull()).select("value")
-    return _relay_and_read(spark, values, f"topic-{topic}").select("value")
+    return _relay_and_read(spark, values, f"topic-{topic}", folder).select("value")
 
 
-def resumable_relay(spark: SparkSession, base: str, trigger: str = AVAILABLE_NOW) -> DataFrame:
+def resumable_relay(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Relay topic records to a folder with saved progress; resumes after any stop."""
     records = _stream(spark, base).where(F.col("value").isNotNull()).select(*POSITION, "value")
-    return _relay_and_read(spark, records, "relay", trigger).select(*POSITION, "value")
+    return _relay_and_read(spark, records, "relay", folder).select(*POSITION, "value")
 
 
-def _complete_aggregate(spark: SparkSession, agg: DataFrame, name: str) -> DataFrame:
+def _complete_aggregate(spark: SparkSession, agg: DataFrame, name: str, folder: str | None) -> DataFrame:
     """Run a streaming aggregate in complete mode and return its final result.
 
     Each micro-batch writes the whole result table to a folder of its own;
     readers take the newest committed one, so nothing is replaced in place.
     """
-    root = session.work_folder(spark, name)
+    root = folder or session.work_folder(spark, name)
     results = f"{root}/result"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -95,7 +97,7 @@ def _complete_aggregate(spark: SparkSession, agg: DataFrame, name: str) -> DataF
     return spark.read.parquet(f"{results}/{newest}")
 
 
-def change_counts_per_window(spark: SparkSession, base: str) -> DataFrame:
+def change_counts_per_window(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Distinct change events per one-hour event-time window, table and operation.
 
     Copies are removed by identity in streaming state without a watermark, so
@@ -107,43 +109,45 @@ def change_counts_per_window(spark: SparkSession, base: str) -> DataFrame:
     counts = timed.groupBy(F.window("event_time", "1 hour").alias("w"), "table_name", "op").agg(
         F.count(F.lit(1)).alias("events")
     )
-    result = _complete_aggregate(spark, counts, "change-counts")
+    result = _complete_aggregate(spark, counts, "change-counts", folder)
     return result.select(
         F.col("w.start").alias("window_start"), "table_name", F.col("op").alias("operation"), "events"
     )
 
 
-def stream_quality_counts(spark: SparkSession, base: str, trigger: str = AVAILABLE_NOW) -> DataFrame:
+def stream_quality_counts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Records per append hour and health class over the whole stream.
 
     The counts are additive, so each micro-batch writes its own partial counts
     and the result sums them: no state store, work proportional to the batch.
     """
-    root = session.work_folder(spark, "stream-quality")
+    root = folder or session.work_folder(spark, "stream-quality")
     records = _stream(spark, base)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        write_partial(quality_counts(spread_records(batch)), batch_id, f"{root}/partials")
+        write_partial(quality_counts(batch), batch_id, f"{root}/partials")
 
-    run_until_drained(start_batches(records, count_batch, f"{root}/checkpoint", trigger))
+    run_until_drained(start_batches(records, count_batch, f"{root}/checkpoint", AVAILABLE_NOW))
     partials = read_partials(spark, f"{root}/partials")
     if partials is None:
         return spark.createDataFrame([], "hour_start timestamp, record_class string, records bigint")
     return partials.groupBy("hour_start", "record_class").agg(F.sum("records").cast("bigint").alias("records"))
 
 
-def streaming_upsert_current(spark: SparkSession, base: str, trigger: str = AVAILABLE_NOW) -> DataFrame:
+def streaming_upsert_current(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Current orders kept up to date from the topic, merged one micro-batch at a time."""
-    root = session.work_folder(spark, "orders-current")
+    root = folder or session.work_folder(spark, "orders-current")
     table = f"{root}/table"
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Parse inside the micro-batch, where a batch of few splits can be spread first.
-        events = captured_events(spread_records(batch), tables=["orders"]).select(
+        events = captured_events(batch, tables=["orders"]).select(
             "id", "lsn", "op", *order_image(F.col("after"))[1:]
         )
-        upsert.merge_batch(events.dropDuplicates(["id", "lsn", "op"]), batch_id, table, ["id"], ("lsn", "op"))
+        upsert.merge_batch(events, batch_id, table, ["id"], ("lsn", "op"))
+        if batch_id % COMPACTED_BATCHES == COMPACTED_BATCHES - 1:
+            upsert.compact(spark, table, ["id"], ("lsn", "op"))
 
-    run_until_drained(start_batches(_stream(spark, base), merge, f"{root}/checkpoint", trigger))
+    run_until_drained(start_batches(_stream(spark, base), merge, f"{root}/checkpoint", AVAILABLE_NOW))
     current = upsert.read_current(spark, table, ["id"], ("lsn", "op"))
     cols = ["id", "lsn", "customer_id", "order_date", "total_amount", "status", "coupon_code"]
     if current is None:
@@ -164,11 +168,16 @@ COUPON_COLUMN_ADDED = dt.datetime(2026, 3, 22)
 CAPTURED = ["public.customers", "public.orders", "public.order_items"]
 
 
-def _clock_ms():
-    return F.unix_millis(F.current_timestamp())
+CHANGE_LOGS = {"customers": "customer_changes", "orders": "order_changes", "order_items": "order_item_changes"}
+#: Emit time of a backfill, so that repeated runs write the same records.
+BACKFILL_CLOCK_MS = 1774828800000
+
+
+def _clock(clock_ms: int | None):
+    return F.unix_millis(F.current_timestamp()) if clock_ms is None else F.lit(clock_ms).cast("bigint")
 
 
-def snapshot_envelopes(spark: SparkSession, base: str, tables: list[str], lsn: int, at: dt.datetime) -> DataFrame:
+def snapshot_envelopes(spark: SparkSession, base: str, tables: list[str], lsn: int, at: dt.datetime, clock_ms: int | None = None) -> DataFrame:
     """Snapshot reads of the listed tables as envelopes (``table_name, op, id, lsn, value``)."""
     commit_ms = F.lit(int(at.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)).cast("bigint")
     parts = []
@@ -177,7 +186,7 @@ def snapshot_envelopes(spark: SparkSession, base: str, tables: list[str], lsn: i
         snap = read_dump(spark, base, DUMP_TABLES[table], at)
         value = envelope(
             None, image_json(snap, SNAPSHOT_COLUMNS[table]), "postgres", schema, table,
-            F.lit(lsn), commit_ms, F.lit("r"), _clock_ms(),
+            F.lit(lsn), commit_ms, F.lit("r"), _clock(clock_ms),
         )
         parts.append(snap.select(F.lit(table).alias("table_name"), F.lit("r").alias("op"), "id",
                                  F.lit(lsn).cast("bigint").alias("lsn"), value.alias("value")))
@@ -187,18 +196,18 @@ def snapshot_envelopes(spark: SparkSession, base: str, tables: list[str], lsn: i
     return out
 
 
-def change_envelopes(changes: DataFrame, coupon_added: dt.datetime = COUPON_COLUMN_ADDED) -> DataFrame:
-    """Order changes (c, u, d) as envelopes; the emit time is the relay's clock."""
-    cols = ["id", "customer_id", "order_date", "total_amount", "status"]
-    with_coupon = image_json(changes, cols + ["coupon_code"])
-    without_coupon = image_json(changes, cols)
-    has_coupon = F.col("commit_ts") > F.lit(coupon_added).cast("timestamp_ntz")
+def change_envelopes(changes: DataFrame, table: str, clock_ms: int | None = None) -> DataFrame:
+    """Changes (c, u, d) of one table as envelopes; orders carry ``coupon_code`` from when the column was added."""
+    after = image_json(changes, SNAPSHOT_COLUMNS[table])
+    if table == "orders":
+        has_coupon = F.col("commit_ts") >= F.lit(COUPON_COLUMN_ADDED).cast("timestamp_ntz")
+        after = F.when(has_coupon, image_json(changes, [*SNAPSHOT_COLUMNS[table], "coupon_code"])).otherwise(after)
     is_delete = F.col("op") == F.lit("d")
-    after = F.when(~is_delete, F.when(has_coupon, with_coupon).otherwise(without_coupon))
-    before = F.when(is_delete, image_json(changes, ["id"]))
-    commit_ms = ntz_to_millis(F.col("commit_ts"))
-    value = envelope(before, after, "postgres", "public", "orders", F.col("lsn"), commit_ms, F.col("op"), _clock_ms())
-    return changes.select(F.lit("orders").alias("table_name"), "op", "id", "lsn", value.alias("value"))
+    value = envelope(
+        F.when(is_delete, image_json(changes, ["id"])), F.when(~is_delete, after), "postgres", "public", table,
+        F.col("lsn"), ntz_to_millis(F.col("commit_ts")), F.col("op"), _clock(clock_ms),
+    )
+    return changes.select(F.lit(table).alias("table_name"), "op", "id", "lsn", value.alias("value"))
 
 
 def run_cdc_relay(
@@ -208,35 +217,34 @@ def run_cdc_relay(
     checkpoint_dir: str,
     tables: list[str] = CAPTURED,
     trigger: str = "60 seconds",
-    dedupe_horizon: str | None = None,
+    clock_ms: int | None = None,
 ):
-    """Snapshot the listed tables once, then relay order changes to ``topic_dir`` exactly once.
+    """Snapshot the listed tables once, then relay their changes to ``topic_dir`` exactly once.
 
     The snapshot is written under ``snapshot/`` and a marker in the
     checkpoint folder records that it is complete, so a restart never takes
     it again (an interrupted snapshot is rewritten whole).  Changes stream
-    from the change log into ``changes/`` through the file sink; repeated
-    log rows are removed by (id, lsn, op) in streaming state, bounded by
-    ``dedupe_horizon`` when one is given.  Returns the running query.
+    from the tables' change logs into ``changes/`` through the file sink;
+    repeated log rows are removed in streaming state.  ``clock_ms`` fixes the emit
+    time, by default the clock of each micro-batch.  Returns the running query.
     """
     marker = f"{checkpoint_dir}/snapshot.done"
     if not exists(spark, marker):
         # Each attempt writes its own folder; the marker names the one that completed,
         # so an interrupted attempt is ignored rather than deleted.
         attempt = f"attempt-{uuid.uuid4().hex[:12]}"
-        snap = snapshot_envelopes(spark, base, tables, SNAPSHOT_LSN, FIRST_DUMP)
+        snap = snapshot_envelopes(spark, base, tables, SNAPSHOT_LSN, FIRST_DUMP, clock_ms)
         snap.write.parquet(f"{topic_dir}/snapshot/{attempt}")
         write_text(spark, marker, attempt)
-    if "public.orders" not in tables:
-        return None
-    schema = spark.read.parquet(f"{base.rstrip('/')}/order_changes.parquet").schema
-    log = spark.readStream.schema(schema).option("pathGlobFilter", "order_changes*").parquet(base)
-    changes = log.where(F.col("op").isin("c", "u", "d"))
-    if dedupe_horizon:
-        changes = changes.withWatermark("commit_ts", dedupe_horizon).dropDuplicatesWithinWatermark(["id", "lsn", "op"])
-    else:
-        changes = changes.dropDuplicates(["id", "lsn", "op"])
-    return start_relay(change_envelopes(changes), f"{topic_dir}/changes", f"{checkpoint_dir}/changes", trigger)
+    session.prepare(spark)
+    relayed = None
+    for table in (qualified.split(".", 1)[1] for qualified in tables):
+        log = CHANGE_LOGS[table]
+        stream = spark.readStream.schema(read_table(spark, base, log).schema).parquet(stream_path(base, log))
+        part = change_envelopes(stream.where(F.col("op").isin("c", "u", "d")), table, clock_ms)
+        relayed = part if relayed is None else relayed.unionByName(part)
+    changes = relayed.dropDuplicates(["table_name", "id", "lsn", "op"])
+    return start_relay(changes, f"{topic_dir}/changes", f"{checkpoint_dir}/changes", trigger)
 
 
 def read_relayed_topic(spark: SparkSession, topic_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -252,7 +260,6 @@ def read_relayed_topic(spark: SparkSession, topic_dir: str, checkpoint_dir: str)
 def cdc_relay(spark: SparkSession, base: str) -> DataFrame:
     """The whole relay job as a backfill: snapshot, then all changes; returns the topic contents."""
     root = session.work_folder(spark, "cdc-relay")
-    query = run_cdc_relay(spark, base, f"{root}/topic", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
-    if query is not None:
-        run_until_drained(query)
+    query = run_cdc_relay(spark, base, f"{root}/topic", f"{root}/checkpoint", trigger=AVAILABLE_NOW, clock_ms=BACKFILL_CLOCK_MS)
+    run_until_drained(query)
     return read_relayed_topic(spark, f"{root}/topic", f"{root}/checkpoint")

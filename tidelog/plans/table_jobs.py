@@ -229,8 +229,7 @@ def merge_changes_into_table(spark: SparkSession, base: str, lsn: int = SNAPSHOT
     target, batch = merge_changes_into_table_frame(spark, base, lsn)
     root = session.work_folder(spark, "orders-target")
     write_version(target.withColumn("last_lsn", F.lit(None).cast("bigint")), root, 1)
-    current = read_latest(spark, root).drop("last_lsn")
-    merged = ops.merge_changes(current, batch, "id", ORDER_IMAGE_COLUMNS)
+    merged = ops.merge_changes(read_latest(spark, root), batch, "id", ORDER_IMAGE_COLUMNS)
     write_version(merged, root, 2)
     return read_latest(spark, root).select("id", *ORDER_IMAGE_COLUMNS, "last_lsn")
 

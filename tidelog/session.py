@@ -20,6 +20,8 @@ from pyspark.sql import SparkSession
 REQUIRED_CONF = {
     # Record text may repeat a key; like the source's JSON mapper, the last one wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams that remove copies keep an entry per event; RocksDB holds them outside the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

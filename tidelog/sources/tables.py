@@ -27,6 +27,11 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base: str, name: str) -> str:
+    """The table's path as a pattern, which lets a file stream read one file as well as a folder of files."""
+    return f"{base.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     from tidelog.session import prepare
 

@@ -11,41 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.session import prepare
-from tidelog.sources.tables import table_path
+from tidelog.sources.tables import stream_path, table_path
 
 TOPIC_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, append_ts timestamp, value string"
 TOPIC_TABLE = "cdc_topic"
 DEFAULT_TOPIC = "postgresql_cdc"
 
 
-def read_topic(spark: SparkSession, base: str, name: str = TOPIC_TABLE, spread: bool = True) -> DataFrame:
+def read_topic(spark: SparkSession, base: str, name: str = TOPIC_TABLE, partitions: int | None = None) -> DataFrame:
     """The landed topic as a batch.
 
-    Parsing JSON dominates every topic job, so a scan with far fewer splits
-    than the session has cores (one large row group, a handful of files) is
-    spread by a hash of the record position first.  Moving a byte through a
-    shuffle costs about as much as parsing it, so this pays only when it more
-    than doubles the parallelism; a landed topic of many files is read as it is.
+    Parsing JSON dominates every topic job.  A topic landed as one large file is
+    read in few tasks; ``partitions`` spreads its records by position over that
+    many first, at the price of a shuffle of the whole text.
     """
     prepare(spark)
     topic = spark.read.parquet(table_path(base, name))
-    return spread_records(topic) if spread else topic
-
-
-def spread_records(records: DataFrame) -> DataFrame:
-    """Hash-spread topic records over the cores when their splits are far fewer.
-
-    Used on a batch read and on each micro-batch of a stream before parsing.
-    """
-    try:
-        cores = records.sparkSession.sparkContext.defaultParallelism
-        splits = records.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the records as they are.
-        return records
-    if splits * 2 < cores:
-        return records.repartition(cores, "kafka_partition", "kafka_offset")
-    return records
+    return topic.repartition(partitions, "kafka_partition", "kafka_offset") if partitions else topic
 
 
 def stream_topic(
@@ -54,12 +36,12 @@ def stream_topic(
     name: str = TOPIC_TABLE,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The landed topic as a file stream: every new file in ``base`` named ``name``."""
+    """The landed topic as a file stream: every file of the table, whether it is one file or a folder."""
     prepare(spark)
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", f"{name}*")
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base)
+    return reader.parquet(stream_path(base, name))
 
 
 def read_kafka(
