@@ -18,6 +18,8 @@ from tidelog.llm.tables import landed, read, small_side
 COMMON = 1_000
 #: Lines of one list that are compared with each other at a time.
 BLOCK = 256
+#: 64-bit words of the bit map that stands for a line before its shingles are compared; a power of two.
+_BIT_WORDS = 4
 
 
 def without_repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -84,12 +86,23 @@ def later_matches(lines: DataFrame, percent: int) -> DataFrame:
         .groupBy("line")
         .agg(F.min(F.struct("doc_id", "_doc", "line_no")).alias("first"), F.first("shingles").alias("shingles"))
     )
-    member = F.struct("first", "line", F.size("shingles").alias("n"), "shingles")
-    compared = groups.join(sets, "line").groupBy("group").agg(F.collect_list(member).alias("members"))
+    member = F.struct("first", "line", F.size("shingles").alias("n"), "shingles", *(f"bits{k}" for k in range(_BIT_WORDS)))
+    compared = groups.join(_with_bits(sets), "line").groupBy("group").agg(F.collect_list(member).alias("members"))
     later = F.filter("members", lambda b: F.exists("members", lambda a: _matches(a, b, percent)))
     return compared.select(F.explode(F.transform(later, lambda m: m["line"])).alias("line")).distinct()
 
 
+def _with_bits(sets: DataFrame) -> DataFrame:
+    """Add a bit map of each set's shingles: two sets differ in at least as many shingles as bits."""
+
+    def bits(word: int) -> Column:
+        own = F.filter("shingles", lambda s: F.shiftright(s, 6).bitwiseAND(F.lit(_BIT_WORDS - 1)) == word)
+        one = F.lit(1).cast("long")
+        return F.aggregate(own, F.lit(0).cast("long"), lambda all_, s: all_.bitwiseOR(F.call_function("shiftleft", one, s.bitwiseAND(F.lit(63)))))
+
+    return sets.withColumns({f"bits{k}": bits(k) for k in range(_BIT_WORDS)})
+
+
 def _rank(common: list[int]):
     """Shingles as numbers in which common ones are larger than all others."""
     if not common:
@@ -116,11 +129,13 @@ def _line_groups(index: DataFrame) -> DataFrame:
 
 
 def _matches(a: Column, b: Column, percent: int) -> Column:
-    """Whether ``a`` is earlier than ``b`` and similar enough; the bound on length comes first."""
+    """Whether ``a`` is earlier than ``b`` and similar enough; bounds from lengths and bit maps spare most comparisons."""
     total = a["n"] + b["n"]
     fits = F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent
+    differing = sum((F.bit_count(a[f"bits{k}"].bitwiseXOR(b[f"bits{k}"])) for k in range(_BIT_WORDS)), F.lit(0))
+    close = differing * (100 + percent) <= total * (100 - percent)
     shared = F.size(F.array_intersect(a["shingles"], b["shingles"]))
-    return F.when((a["first"] < b["first"]) & fits, shared * (100 + percent) >= total * percent).otherwise(F.lit(False))
+    return F.when(fits & close & (a["first"] < b["first"]), shared * (100 + percent) >= total * percent).otherwise(F.lit(False))
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
