@@ -129,6 +129,10 @@ def _matches(line: bytes, rule: Automaton, least: int) -> Iterator[tuple[int, in
         at = end or at + 1
 
 
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+
 def _written(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -140,10 +144,8 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     and joined by commas.
     """
     found = find_secrets(read(spark, base, "documents"))
-    base_spans = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))
-    counts = [
-        F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS
-    ]
+    base_spans = _of_kinds(*BASE_KINDS)
+    counts = [F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(_written(base_spans), 256).alias("base_sha256"), _written(F.col("secrets")).alias("spans")
     )
