@@ -61,8 +61,10 @@ def without_repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = P
 def _line_sets(docs: DataFrame, words: int) -> DataFrame:
     """Every line with words: its place, the distinct hashes of its shingles, and a key equal for equal lines."""
     lines = docs.select("doc_id", "_doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    # A filter on the shingles themselves would have Spark work them out twice.
+    worded = lines.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     # Lines are short: 32-bit hashes tell the shingles of two lines apart and halve what is written.
-    sets = with_shingles(lines, "text", words, hash_of=F.hash).where(F.size("shingles") > 0)
+    sets = with_shingles(worded, "text", words, hash_of=F.hash)
     return sets.select("doc_id", "_doc", "line_no", F.xxhash64("shingles").alias("line"), "shingles")
 
 
