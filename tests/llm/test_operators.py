@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -146,3 +147,15 @@ def test_token_files_keep_order_and_ids(spark, word_file, tmp_path):
         assert len(rows) == docs.count()
         assert [r.start for r in rows] == [sum(len(p.ids) // 4 for p in rows[:i]) for i in range(len(rows))]
         assert [r.doc_id for r in rows] == sorted((r.doc_id for r in docs.collect()), key=lambda d: (d is not None, d))
+
+
+def test_secret_report_counts_and_digests(spark, tmp_path):
+    # Made-up credentials.
+    key, digits = "AKIA" + "B2" * 8, "0123456789abcdef" * 2
+    rows = [(1, f"é {key}\npassword = '{digits}'"), (2, None), (None, "token=short"), (3, "plain")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in secrets.document_secrets(spark, str(tmp_path)).collect()}
+    spans = "access:2:22,assign:23:67,hex:35:67"
+    assert found[1][1:] == (1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert found[2][1:] == found[3][1:] == (0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+    assert found[None].n_assign == 0
