@@ -26,6 +26,18 @@ def made_texts(parts, count, length, seed):
     return ["".join(pick.choice(parts) for _ in range(pick.randrange(length))) for _ in range(count)]
 
 
+def test_hashes_do_not_depend_on_neighbours():
+    draw = random.Random(7)
+    for size in (4096, 4097, 10_000):
+        word = "".join(draw.choice("abcdef") for _ in range(size))
+        found = set()
+        for others in ([], ["x" * 6000], ["y" * 9000] * 12, ["z" * 30_000, "short"]):
+            (_, _, part), = slices([" ".join([*others, word])])
+            start, end, _ = spans.words(part)
+            found.add(int(spans.hashes(part.data, start, end)[-1]))
+        assert len(found) == 1
+
+
 @pytest.fixture(scope="module")
 def tokenizers():
     folder = os.environ.get("TOKENIZER_DIR")

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 #: Texts are handled in slices of about this many bytes, which bounds the arrays a task holds.
 SLICE_BYTES = 4 << 20
+#: Spans of more bytes than this are hashed one by one.
+LONG_SPAN = 4096
 
 # Space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -71,23 +73,25 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span, eight bytes at a step for all spans at once."""
+    """A 64-bit hash of each span, eight bytes at a step for all spans at once.
+
+    It depends on the span's bytes alone, so equal spans of different slices have equal hashes.
+    """
     length = end - start
     out = mix(length.astype(np.uint64) + _M2)
-    if not len(start):
+    for i in np.flatnonzero(length > LONG_SPAN).tolist():
+        out[i] = _long_hash(data[start[i] : end[i]], int(out[i]))
+    live = np.flatnonzero(length <= LONG_SPAN)
+    if not len(live):
         return out
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
     eight = np.ndarray((len(data) + 1,), dtype="<u8", buffer=padded, strides=(1,))
-    live, at, left = np.arange(len(start)), start, length
+    at, left = start[live], length[live]
     while len(live):
         step = eight[at] & _KEEP[np.minimum(left, 8)]
         out[live] = mix(out[live] * _M1 + step)
         more = left > 8
         live, at, left = live[more], at[more] + 8, left[more] - 8
-        if 0 < len(live) <= 8 and left.max() > 4096:  # a few giant spans: finish them one by one
-            for i, a, n in zip(live.tolist(), at.tolist(), left.tolist(), strict=True):
-                out[i] = _long_hash(data[a : a + n], int(out[i]))
-            break
     return out
 
 
