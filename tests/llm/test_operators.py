@@ -89,6 +89,13 @@ def test_repeated_lines_equal_all_pairs(spark, monkeypatch):
     assert {r.doc_id: r.text for r in cleaned.collect()} == expected
 
 
+def test_different_short_lines_stay(spark):
+    # Made-up headings whose only shingles agree in a 32-bit hash.
+    text = "chapter 41614\nchapter 366282\nchapter 283919\nchapter 286062"
+    cleaned = line_dedup.without_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert [(r.n_removed, r.text) for r in cleaned.collect()] == [(0, text)]
+
+
 def test_contained_items_equal_all_pairs(spark):
     items = [(i, text) for i, text in enumerate(variants(12, 4))] + [(50, None), (51, ""), (52, "two words")]
     docs = [(i, " ".join(["start"] * 30 + [text] + ["end"] * i)) for i, text in enumerate(variants(40, 5))]

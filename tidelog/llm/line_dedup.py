@@ -63,8 +63,7 @@ def _line_sets(docs: DataFrame, words: int) -> DataFrame:
     lines = docs.select("doc_id", "_doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     # A filter on the shingles themselves would have Spark work them out twice.
     worded = lines.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    # Lines are short: 32-bit hashes tell the shingles of two lines apart and halve what is written.
-    sets = with_shingles(worded, "text", words, hash_of=F.hash)
+    sets = with_shingles(worded, "text", words)
     return sets.select("doc_id", "_doc", "line_no", F.xxhash64("shingles").alias("line"), "shingles")
 
 
@@ -100,16 +99,17 @@ def _with_bits(sets: DataFrame) -> DataFrame:
     def bits(word: int) -> Column:
         own = F.filter("shingles", lambda s: F.shiftright(s, 6).bitwiseAND(F.lit(_BIT_WORDS - 1)) == word)
         one = F.lit(1).cast("long")
-        return F.aggregate(own, F.lit(0).cast("long"), lambda all_, s: all_.bitwiseOR(F.call_function("shiftleft", one, s.bitwiseAND(F.lit(63)))))
+        return F.aggregate(own, F.lit(0).cast("long"), lambda all_, s: all_.bitwiseOR(F.call_function("shiftleft", one, s.bitwiseAND(F.lit(63)).cast("int"))))
 
     return sets.withColumns({f"bits{k}": bits(k) for k in range(_BIT_WORDS)})
 
 
 def _rank(common: list[int]):
-    """Shingles as numbers in which common ones are larger than all others."""
+    """Shingles as numbers in which common ones are larger than all others: their sign bit is off, that of others on."""
+    rare = F.lit(-(1 << 63))
     if not common:
-        return lambda s: s.cast("long")
-    return lambda s: s.cast("long") + F.when(s.isin(common), F.lit(1 << 33)).otherwise(F.lit(0))
+        return lambda s: s.bitwiseOR(rare)
+    return lambda s: F.when(s.isin(common), s.bitwiseAND(F.lit((1 << 63) - 1))).otherwise(s.bitwiseOR(rare))
 
 
 def _line_groups(index: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ WORDS = 5
 PERCENT = 80
 
 
-def with_shingles(df: DataFrame, text: str, words: int = WORDS, name: str = "shingles", hash_of=F.xxhash64) -> DataFrame:
+def with_shingles(df: DataFrame, text: str, words: int = WORDS, name: str = "shingles") -> DataFrame:
     """Add the distinct hashes of all runs of ``words`` words of column ``text``, in lower case.
 
     A text with fewer words has its whole word sequence as its only run; null and
@@ -17,7 +17,7 @@ def with_shingles(df: DataFrame, text: str, words: int = WORDS, name: str = "shi
     """
     hashed = with_word_hashes(df, text)
     full = F.slice("_words", 1, F.greatest(F.size("_words") - (words - 1), F.lit(1)))
-    runs = F.transform(full, lambda w, i: hash_of(w, *(F.get("_words", i + k) for k in range(1, words))))
+    runs = F.transform(full, lambda w, i: F.xxhash64(w, *(F.get("_words", i + k) for k in range(1, words))))
     return hashed.withColumn(name, F.array_distinct(runs)).drop("_words")
 
 
