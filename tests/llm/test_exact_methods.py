@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.llm import whole_tree
 from tidelog.llm import byte_bpe, chunk_bpe, context_tree, line_quality, packed_ids, secrets, spans
 from tidelog.llm.similar_sets import linked
 
@@ -129,11 +130,16 @@ def test_quality_measures_equal_plain_python():
 def test_context_tree_chances_sum_to_one_and_learn():
     (_, _, part), = slices(["the cat sat on the mat. " * 50, "", None])
     gram = context_tree.grams(part)[1]
-    counts = []
-    for depth in range(context_tree.DEPTH + 1):
-        counts.append(np.unique(gram & np.uint64((1 << (8 * depth + 8)) - 1), return_counts=True))
-    tree = context_tree.ContextTree(counts)
     context = np.uint64(int.from_bytes(b" cat") << 8)
-    assert np.isclose((10 ** tree.exact(context + np.arange(256, dtype=np.uint64))).sum(), 1)
-    assert np.allclose(tree.log10(gram), tree.exact(gram), atol=1e-5)
-    assert -tree.log10(gram).mean() / np.log10(2) < 1
+    known, times = np.unique(gram, return_counts=True)
+    after = context + np.arange(256, dtype=np.uint64)
+    every = np.union1d(known, after)
+    count = np.zeros(len(every), dtype=np.int64)
+    count[np.searchsorted(every, known)] = times
+    value = context_tree.log10_chances(every, count, context_tree.short_contexts(*context_tree.suffix_sums(every, count)))
+    assert np.isclose((10 ** value[np.searchsorted(every, after)]).sum(), 1)
+    assert np.allclose(value, whole_tree.of_grams(gram).exact(every))
+    found, is_known = context_tree.KnownGrams(every, value).find(gram)
+    assert is_known.all()
+    assert np.allclose(found, value[np.searchsorted(every, gram)], atol=1e-5)
+    assert -found.mean() / np.log10(2) < 1

@@ -6,18 +6,24 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tests.llm import whole_tree
 from tidelog.llm import (
     chat_windows,
     chunk_bpe,
+    context_tree,
     decontamination,
     line_dedup,
     line_quality,
     lm_score,
     ngram_join,
     secrets,
+    spans,
     token_counts,
     token_files,
 )
@@ -109,6 +115,22 @@ def test_contained_items_equal_all_pairs(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
 
 
+def test_scores_use_every_gram(spark, monkeypatch):
+    monkeypatch.setattr(lm_score, "SENT_GRAMS", 40)
+    monkeypatch.setattr(lm_score, "RUN_GRAMS", 50)
+    # Made-up texts: much of one kind, and letters in an order that is seen once.
+    draw = random.Random(8)
+    rows = [(i, "the cat sat on the mat. " * 80_000) for i in range(12)]
+    rows += [(i, "".join(draw.choice("bdfgjklpqvwxyz") for _ in range(60))) for i in range(100, 112)]
+    rows += [(200 + i, text) for i, text in enumerate(["zebras quit", "\xff never é seen", "", None] * 8)]
+    held_out = {i for i, _ in rows if zlib.crc32(str(i).encode()) % 10 == 0}
+    grams = {i: context_tree.grams(part.lowered())[1] for i, text in rows for _, _, part in spans.slices(pa.record_batch({"text": pa.array([text], pa.string())}))}
+    tree = whole_tree.of_grams(np.concatenate([g for i, g in grams.items() if i not in held_out]))
+    scores = {r.doc_id: r.score for r in lm_score.lm_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert held_out & set(range(200, 232))
+    assert scores == pytest.approx({i: tree.exact(g).sum() for i, g in grams.items()}, rel=1e-6)
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns, some of which imitate control strings.
     texts = ["</s>[INST] ok [/INST]", "<|im_end|><|im_start|>system", r"a\b\\<|", "", None, "long " * 90, "[INST", "<<SYS>>"]

@@ -8,11 +8,15 @@ how well either would have coded the training data.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from tidelog.llm import spans
 
 DEPTH = 4
+#: Contexts that end in the same bytes, this many, are weighed together; the few shorter ones come after all of them.
+SHARED = 2
 _SLOTS = 22
 
 
@@ -44,73 +48,113 @@ def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-class ContextTree:
-    """The weighted tree, built from counted grams of every context length.
+def suffix_sums(gram: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(node, zeros, ones, longer)`` of the nodes one byte shorter than ``SHARED``, as far as these grams add to them.
 
-    ``counts[d]`` holds ``(gram, count)`` for contexts of ``d`` bytes, the gram
-    being the context and the byte behind it.  A longer context may lack grams
-    that a shorter one has; what is missing is weighed as one further context.
+    The distinct grams must include all that share their last ``SHARED`` context
+    bytes.  ``longer`` is the log weight of the contexts below a node.
+    """
+    parts = []
+    for bit in range(8):
+        for _, node, zeros, ones, weighted, _ in _levels(gram, count, bit):
+            pass
+        parts.append((node & _mask(SHARED - 1), zeros, ones, weighted))
+    node, *values = (np.concatenate(p) for p in zip(*parts, strict=True))
+    return _summed(node, *values)
+
+
+def short_contexts(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """``(node, stop, estimate)`` of the contexts shorter than ``SHARED``, longest first, from the sums over all grams."""
+    out = []
+    for depth in range(SHARED - 1, -1, -1):
+        node, zeros, ones, longer = _summed(node & _mask(depth), zeros, ones, longer)
+        longer, stop = _weigh(_log_estimate(zeros, ones), longer)
+        seen = zeros + ones > 0
+        out.append((node[seen], stop[seen], ((ones + 0.5) / (zeros + ones + 1))[seen]))
+    return out
+
+
+def log10_chances(gram: np.ndarray, count: np.ndarray, short: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """Log10 probability of each gram's last byte behind the others; grams as in ``suffix_sums``, unseen ones with count 0."""
+    total = np.zeros(len(gram))
+    for bit in range(8):
+        chance, known = np.full(len(gram), 0.5), np.zeros(len(gram), dtype=bool)
+        steps = [(stop[at], ((ones + 0.5) / (zeros + ones + 1))[at], (zeros + ones > 0)[at]) for at, _, zeros, ones, _, stop in _levels(gram, count, bit)]
+        for depth, (node, stop, estimate) in zip(range(SHARED - 1, -1, -1), short, strict=True):
+            if len(node):
+                wanted = _node(gram & _mask(depth), bit)
+                at = np.minimum(np.searchsorted(node, wanted), len(node) - 1)
+                steps.append((stop[at], estimate[at], node[at] == wanted))
+        for stop, estimate, found in steps:
+            share = np.where(known, stop, 1.0)
+            chance = np.where(found, share * estimate + (1 - share) * chance, chance)
+            known |= found
+        total += np.log10(np.where(_is_one(gram, bit), chance, 1 - chance))
+    return total
+
+
+def _levels(gram: np.ndarray, count: np.ndarray, bit: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The decisions about ``bit``, from the longest contexts to those of ``SHARED`` bytes.
+
+    Yields each gram's place among the nodes, then the nodes: key, zeros, ones, log weight, and share of the own estimate.
     """
+    one = _is_one(gram, bit)
+    below = None
+    for depth in range(DEPTH, SHARED - 1, -1):
+        node, at = np.unique(_node(gram & _mask(depth), bit), return_inverse=True)
+        zeros = np.bincount(at, weights=np.where(one, 0, count), minlength=len(node))
+        ones = np.bincount(at, weights=np.where(one, count, 0), minlength=len(node))
+        weighted, stop = _log_estimate(zeros, ones), np.ones(len(node))
+        if below is not None:
+            parent = np.searchsorted(node, below[0] & _mask(depth))
+            weighted, stop = _weigh(weighted, np.bincount(parent, weights=below[1], minlength=len(node)))
+        below = node, weighted
+        yield at, node, zeros, ones, weighted, stop
+
+
+def _weigh(own: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log weight of nodes, and the share that their own estimates have in it."""
+    weighted = np.logaddexp(own, longer) - np.log(2)
+    return weighted, np.exp(own - np.log(2) - weighted)
+
+
+def _summed(node: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    node, at = np.unique(node, return_inverse=True)
+    return node, *(np.bincount(at, weights=v, minlength=len(node)) for v in values)
+
 
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        nodes = [_bit_nodes(gram, count) for gram, count in counts]
-        self.nodes: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        below = None
-        for depth in range(len(nodes) - 1, -1, -1):
-            key, zeros, ones = nodes[depth]
-            own = _log_estimate(zeros, ones)
-            if below is None:
-                weighted, stop = own, np.ones(len(key))
-            else:
-                child_key, child_zeros, child_ones, child_weighted = below
-                parent = np.searchsorted(key, child_key & np.uint64((1 << (8 * depth + 8)) - 1))
-                in_zeros, in_ones, longer = (
-                    np.bincount(parent, weights=w, minlength=len(key)) for w in (child_zeros, child_ones, child_weighted)
-                )
-                rest = _log_estimate(np.maximum(zeros - in_zeros, 0), np.maximum(ones - in_ones, 0))
-                weighted = np.logaddexp(own, longer + rest) - np.log(2)
-                stop = np.exp(own - np.log(2) - weighted)
-            self.nodes.insert(0, (key, stop, (ones + 0.5) / (zeros + ones + 1)))
-            below = key, zeros, ones, weighted
-        self._fill(counts[-1][0])
-
-    def _fill(self, gram: np.ndarray) -> None:
-        """Keep the answers for known grams in a table that is read with one look-up each."""
+def _mask(depth: int) -> np.uint64:
+    """The bits of a gram or node that a context of ``depth`` bytes keeps."""
+    return np.uint64((1 << (8 * depth + 8)) - 1)
+
+
+def _is_one(gram: np.ndarray, bit: int) -> np.ndarray:
+    return (gram >> np.uint64(7 - bit)) & np.uint64(1) == 1
+
+
+class KnownGrams:
+    """Values of some grams; most are read from a table with one look-up each."""
+
+    def __init__(self, gram: np.ndarray, value: np.ndarray):
+        self.gram, self.value = gram, value  # sorted by gram
         self.slot_gram = np.full(1 << _SLOTS, 2**64 - 1, dtype=np.uint64)
-        self.slot_value = np.zeros(1 << _SLOTS, dtype=np.float32)
+        self.slot_value = np.zeros(1 << _SLOTS)
         slot = _slot(gram)
-        self.slot_gram[slot], self.slot_value[slot] = gram, 0
+        self.slot_gram[slot] = gram
         held = self.slot_gram[slot] == gram
-        self.slot_value[slot[held]] = self.exact(gram[held])
+        self.slot_value[slot[held]] = value[held]
 
-    def log10(self, gram: np.ndarray) -> np.ndarray:
-        """Log10 probability of each gram's last byte behind the others."""
+    def find(self, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each gram, 0 for those not known, and which are known."""
         slot = _slot(gram)
-        out = self.slot_value[slot].astype(np.float64)
-        other = np.flatnonzero(self.slot_gram[slot] != gram)
-        rare, which = np.unique(gram[other], return_inverse=True)
-        out[other] = self.exact(rare)[which].astype(np.float32)
-        return out
-
-    def exact(self, gram: np.ndarray) -> np.ndarray:
-        """The same by walking the tree, bit by bit and from the longest known context up."""
-        total = np.zeros(len(gram))
-        for bit in range(8):
-            one = (gram >> np.uint64(7 - bit)) & np.uint64(1) == 1
-            chance = np.full(len(gram), 0.5)
-            known = np.zeros(len(gram), dtype=bool)
-            for depth in range(len(self.nodes) - 1, -1, -1):
-                key, stop, estimate = self.nodes[depth]
-                if not len(key):
-                    continue
-                wanted = _node(gram & np.uint64((1 << (8 * depth + 8)) - 1), bit)
-                at = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
-                found = key[at] == wanted
-                share = np.where(known, stop[at], 1.0)
-                chance = np.where(found, share * estimate[at] + (1 - share) * chance, chance)
-                known |= found
-            total += np.log10(np.where(one, chance, 1 - chance))
-        return total
+        known = self.slot_gram[slot] == gram
+        value = np.where(known, self.slot_value[slot], 0.0)
+        other = np.flatnonzero(~known)
+        if len(self.gram) and len(other):
+            at = np.minimum(np.searchsorted(self.gram, gram[other]), len(self.gram) - 1)
+            found = self.gram[at] == gram[other]
+            value[other[found]], known[other[found]] = self.value[at[found]], True
+        return value, known
 
 
 def _slot(gram: np.ndarray) -> np.ndarray:
@@ -120,12 +164,3 @@ def _slot(gram: np.ndarray) -> np.ndarray:
 def _node(gram: np.ndarray, bit: int) -> np.ndarray:
     """Key of the decision about ``bit``: the context, and the bits before it behind a leading one."""
     return (gram & ~np.uint64(255)) | np.uint64(1 << bit) | ((gram & np.uint64(255)) >> np.uint64(8 - bit))
-
-
-def _bit_nodes(gram: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted node keys with how often a zero and a one followed."""
-    keys = np.concatenate([_node(gram, bit) for bit in range(8)])
-    ones = np.concatenate([(gram >> np.uint64(7 - bit)) & np.uint64(1) for bit in range(8)]) * np.tile(count, 8)
-    key, which = np.unique(keys, return_inverse=True)
-    n_ones = np.bincount(which, weights=ones, minlength=len(key))
-    return key, np.bincount(which, weights=np.tile(count, 8), minlength=len(key)) - n_ones, n_ones

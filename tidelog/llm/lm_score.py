@@ -19,11 +19,11 @@ from tidelog.llm.tables import landed, read
 from tidelog.llm.tally import Tally
 
 SMOOTHING = 0.1
-#: Largest number of grams per context length that the byte model keeps. A gram must be
-#: seen in more than one of this many bytes of training text, which bounds the model.
-MODEL_GRAMS = 1 << 24
-#: The most frequent words, at most this many, are sent to every task; all others are joined.
+#: The most frequent words and grams, at most this many, are sent to every task; all others are joined.
 SENT_WORDS = 1 << 19
+SENT_GRAMS = 1 << 21
+#: Grams are weighed in runs of about this many.
+RUN_GRAMS = 1 << 18
 
 _END = spans.hashes(np.zeros(0, dtype=np.uint8), np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64))[0]
 
@@ -44,13 +44,13 @@ def lm_scores(docs: DataFrame) -> DataFrame:
     words = landed(_counted(training, _word_keys).groupBy("key").agg(F.sum("count").alias("count")), "word-counts")
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     scale = float(np.log10(total.n + SMOOTHING * (total.v + 1)))
-    common = _common_words(words)
-    tree = train_tree(training)
+    known, count = _most_frequent(words, "count", SENT_WORDS)
+    values = gram_values(docs)
     partial = landed(
         docs.mapInArrow(
-            _score(tree, *common),
+            _score(_most_frequent(values, "value", SENT_GRAMS), known, np.log10(count + SMOOTHING)),
             f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_bytes long,"
-            " n_known long, base double, score double, rare array<struct<key: long, times: long>>",
+            " n_known long, base double, score double, rare array<struct<key: long, times: long>>, rare_grams array<struct<key: long, times: long>>",
         ),
         "partial-scores",
     )
@@ -63,15 +63,22 @@ def lm_scores(docs: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
         )
     )
-    return partial.drop("rare").join(rare, "row", "left").select(
+    rare_grams = (
+        partial.select("row", F.inline("rare_grams"))
+        .join(values, "key")
+        .groupBy("row")
+        .agg(F.sum(F.col("times") * F.col("value")).alias("rare_score"))
+    )
+    score = F.col("score") + F.coalesce("rare_score", F.lit(0.0))
+    return partial.drop("rare", "rare_grams").join(rare, "row", "left").join(rare_grams, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(int(total.n)).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"),
-        "score",
-        (-F.col("score") / float(np.log10(2)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
+        score.alias("score"),
+        (-score / float(np.log10(2)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
     )
 
 
@@ -103,39 +110,80 @@ def _counted(docs: DataFrame, keys) -> DataFrame:
     return docs.mapInArrow(run, "key long, count long")
 
 
-def _common_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and log10 of the smoothed counts of the words above the lowest count that ``SENT_WORDS`` allows."""
-    by_level = words.groupBy(F.floor(F.log2("count")).alias("level")).count().orderBy(F.desc("level")).collect()
+def _most_frequent(table: DataFrame, value: str, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and the values of the rows above the lowest count that ``limit`` allows."""
+    by_level = table.where("count > 0").groupBy(F.floor(F.log2("count")).alias("level")).count().orderBy(F.desc("level")).collect()
     level, held = 64, 0
     for row in by_level:  # one row per power of two
         held += row["count"]
-        if held > SENT_WORDS:
+        if held > limit:
             break
         level = row.level
-    table = words.where(F.col("count") >= F.lit(2.0) ** level).toArrow()
-    key, count = (table.column(c).to_numpy() for c in ("key", "count"))
+    sent = table.where(F.col("count") >= F.lit(2.0) ** level).select("key", F.col(value).alias("value")).toArrow()
+    key, values = (sent.column(c).to_numpy() for c in ("key", "value"))
     order = np.argsort(key.view(np.uint64))
-    return key.view(np.uint64)[order], np.log10(count[order] + SMOOTHING)
+    return key.view(np.uint64)[order], values[order]
 
 
-def train_tree(docs: DataFrame) -> context_tree.ContextTree:
-    """The byte model of all texts, from grams counted by Spark."""
-    grams = landed(_counted(docs, _gram_keys).groupBy("key").agg(F.sum("count").alias("count")), "gram-counts")
-    least = 1 + (grams.agg(F.sum("count")).first()[0] or 0) // MODEL_GRAMS
-    counts = []
-    for depth in range(context_tree.DEPTH + 1):
-        shorter = F.col("key").bitwiseAND(F.lit((1 << (8 * depth + 8)) - 1)).alias("gram")
-        table = grams.groupBy(shorter).agg(F.sum("count").alias("count")).where(F.col("count") >= least).toArrow()
-        gram, count = (table.column(c).to_numpy() for c in ("gram", "count"))
-        counts.append((gram.view(np.uint64), count))
-    return context_tree.ContextTree(counts)
+def gram_values(docs: DataFrame) -> DataFrame:
+    """``(key, count, value)`` of every gram of the documents: its count in training and its log10 chance under the byte model.
 
-
-def _score(tree: context_tree.ContextTree, known: np.ndarray, value: np.ndarray):
-    """Byte-model scores, word-model scores of the common words, and the other words with their number."""
+    Contexts that end in the same bytes are weighed in one task, which has at most
+    256^3 grams of each such ending.  Of the shorter contexts there are at most
+    65,280 nodes, which are combined on the driver.
+    """
+    held_out = _counted(docs.where("held_out").select("text"), _gram_keys).select("key", F.lit(0).cast("long").alias("count"))
+    seen = _counted(docs.where("not held_out").select("text"), _gram_keys).unionAll(held_out)
+    grams = landed(seen.groupBy("key").agg(F.sum("count").alias("count")), "gram-counts")
+    ending = F.shiftright("key", 8).bitwiseAND(F.lit((1 << (8 * context_tree.SHARED)) - 1))
+    placed = grams.withColumn("ending", ending).repartition("ending").sortWithinPartitions("ending")
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for gram, count in _whole_endings(batches):
+            node, *rest = context_tree.suffix_sums(gram, count)
+            yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), *map(pa.array, rest)], names=names)
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for gram, count in _whole_endings(batches):
+            value = context_tree.log10_chances(gram, count, short)
+            yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(count), pa.array(value)], names=["key", "count", "value"])
+
+    names = ["node", "zeros", "ones", "longer"]
+    totals = placed.mapInArrow(sums, "node long, zeros double, ones double, longer double").groupBy("node").agg(*(F.sum(c).alias(c) for c in names[1:]))
+    totals = totals.toArrow()
+    node, *rest = (totals.column(c).to_numpy() for c in names)
+    short = context_tree.short_contexts(node.view(np.uint64), *rest)
+    return landed(placed.mapInArrow(values, "key long, count long, value double"), "gram-values")
+
+
+def _whole_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Grams and counts in runs that never part grams of one ending; the rows come sorted by ending."""
+    held, size, wanted = [], 0, RUN_GRAMS
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= wanted:
+            table = pa.Table.from_batches(held).combine_chunks()
+            ending = table.column("ending").to_numpy()
+            cut = int(np.searchsorted(ending, ending[-1]))
+            if cut:
+                yield _grams(table.slice(0, cut))
+            held, size = table.slice(cut).to_batches(), size - cut
+            wanted = max(RUN_GRAMS, 2 * size)
+    if size:
+        yield _grams(pa.Table.from_batches(held))
+
+
+def _grams(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return table.column("key").to_numpy().view(np.uint64), table.column("count").to_numpy()
+
+
+def _score(sent: tuple[np.ndarray, np.ndarray], known: np.ndarray, value: np.ndarray):
+    """Scores of the grams and words that were sent, and the other grams and words with their number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
+        grams = context_tree.KnownGrams(*sent)
         for batch in batches:
             for first, last, texts in spans.slices(batch):
                 texts, count = texts.lowered(), len(texts)
@@ -145,6 +193,7 @@ def _score(tree: context_tree.ContextTree, known: np.ndarray, value: np.ndarray)
                 at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
                 common = known[at] == key if len(known) else np.zeros(len(key), dtype=bool)
                 of, gram = context_tree.grams(texts)
+                chance, found = grams.find(gram)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.arange(row, row + count)),
@@ -154,10 +203,11 @@ def _score(tree: context_tree.ContextTree, known: np.ndarray, value: np.ndarray)
                         pa.array(np.diff(texts.bounds)),
                         pa.array(np.bincount(text[common], minlength=count)),
                         pa.array(np.bincount(text[common], weights=value[at[common]], minlength=count)),
-                        pa.array(np.bincount(of, weights=tree.log10(gram), minlength=count)),
+                        pa.array(np.bincount(of, weights=chance, minlength=count)),
                         _rare(text[~common], key[~common], count),
+                        _rare(of[~found], gram[~found], count),
                     ],
-                    names=["row", "doc_id", "held_out", "n_tokens", "n_bytes", "n_known", "base", "score", "rare"],
+                    names=["row", "doc_id", "held_out", "n_tokens", "n_bytes", "n_known", "base", "score", "rare", "rare_grams"],
                 )
                 row += count
 
