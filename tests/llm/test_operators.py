@@ -131,6 +131,15 @@ def test_scores_use_every_gram(spark, monkeypatch):
     assert scores == pytest.approx({i: tree.exact(g).sum() for i, g in grams.items()}, rel=1e-6)
 
 
+def test_only_leaking_rows_of_an_id_go(spark):
+    item = "one two three four five six"
+    docs = [(None, f"so {item} end"), (None, "clean"), (1, item), (1, "clean too"), (2, None)]
+    kept = decontamination.without_items(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")
+    )
+    assert {tuple(r) for r in kept.collect()} == {(None, "clean"), (1, "clean too"), (2, None)}
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns, some of which imitate control strings.
     texts = ["</s>[INST] ok [/INST]", "<|im_end|><|im_start|>system", r"a\b\\<|", "", None, "long " * 90, "[INST", "<<SYS>>"]

@@ -25,6 +25,11 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = WORDS, perce
     fewer than ``words`` words match only documents that consist of them.  Rows
     with a null id are compared like others, and repeated rows count once.
     """
+    return _contained(docs, items, words, percent).drop("key").distinct()
+
+
+def _contained(docs: DataFrame, items: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs of ``contained_items`` with ``key``, the hash of the document's id and text."""
     sized = with_shingles(items.select("item_id", "text").distinct(), "text", words).drop("text").where(F.size("shingles") > 0)
     # Items of one size class get signatures of one length, that of the largest size in the class.
     largest = F.pow(F.lit(2), F.floor(F.log2(F.size("shingles"))) + 1) - 1
@@ -43,6 +48,7 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = WORDS, perce
     return (
         pairs.join(small_side(whole), F.col("item_id").eqNullSafe(F.col("item")))
         .select(
+            "key",
             "doc_id",
             "item_id",
             F.size("shingles").cast("long").alias("n_shingles"),
@@ -50,14 +56,16 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = WORDS, perce
         )
         .where(F.col("n_shared") * 100 >= F.col("n_shingles") * percent)
         .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
-        .distinct()
     )
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; all columns stay."""
-    leaked = landed(contained_items(docs, items).select("doc_id").distinct(), "leaked").withColumnRenamed("doc_id", "leaked_id")
-    return docs.join(small_side(leaked), docs["doc_id"].eqNullSafe(F.col("leaked_id")), "left_anti")
+    """The documents that hold no benchmark item; all columns stay.
+
+    Documents that share an id, or have none, are judged each by its own text.
+    """
+    leaked = landed(_contained(docs, items, WORDS, PERCENT).select(F.col("key").alias("leaked_key")).distinct(), "leaked")
+    return docs.join(small_side(leaked), F.xxhash64(docs["doc_id"], docs["text"]) == F.col("leaked_key"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
