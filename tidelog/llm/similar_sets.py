@@ -9,8 +9,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """A label per set; sets share one if links of Jaccard ``percent`` or more connect them.
 
     The sets hold distinct values.  They are taken by size, so the partners a
-    set can have lie in one run of positions and the rest of every index list is
-    skipped.  The counts of values shared with all other sets are kept for one
+    set can have lie in one run of positions.  Index lists are read whole.  The counts of values shared with all other sets are kept for one
     *anchor*; for a set that differs little from it, they are derived by walking
     the index lists of the differing values only.
     """
