@@ -72,8 +72,10 @@ def test_top_products_equal_brute_force(case):
 
 def test_close_copies_are_found_by_coordinate(spark, monkeypatch):
     draw = random.Random(3)
-    centre = [[3.0 * (d == c) + 0.5 for d in range(8)] for c in range(6)]  # equally long
-    rows = [(i, [v + draw.gauss(0, 0.01) for v in centre[i % 6]], 0, "x") for i in range(300)]
+    rows = []
+    for i in range(300):  # six bundles of vectors, all of one length
+        vector = [5.0 * (d == i % 6) + draw.gauss(0, 0.4) for d in range(8)]
+        rows.append((i, [9 * v / math.hypot(*vector) for v in vector], 0, "x"))
     used = []
     plain = top_products._Search._by_coordinate
 
