@@ -193,6 +193,7 @@ def hard_negatives(
     left = F.expr(f"high - (high div 100) * {100 - percent} - ((high % 100) * {100 - percent}) div 100")
     window = close.where("score >= 0").select("anchor_id", F.col("vec_id").alias("name"), F.col("score").alias("high"))
     windows = window.groupBy("anchor_id").agg(F.collect_set(F.struct("name", left.alias("low"), "high")).alias("windows"))
+    windows = landed(windows, "windows")
     mined = windowed_products(anchors.join(windows, F.col("vec_id") == F.col("anchor_id")).drop("anchor_id"), table, negatives, same_label=False)
     return mined.select(
         "anchor_id",
