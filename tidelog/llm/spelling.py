@@ -21,7 +21,7 @@ from tidelog.llm.tables import landed
 
 #: Words that one task holds in its trees, on average.
 HELD_WORDS = 25_000
-#: Words drawn to fit the trees that divide words over tasks; every word is then placed by them.
+#: About this many words are drawn to fit the trees that divide words over tasks; every word is then placed by them.
 SAMPLE = 100_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -115,7 +115,9 @@ def near_words(words: DataFrame) -> DataFrame:
     sizes = {r.length: r.words for r in words.groupBy(F.char_length("word").alias("length")).agg(F.count(F.lit(1)).alias("words")).collect()}
     sample = []
     if max(sizes.values(), default=0) > HELD_WORDS:
-        sample = [r.word for r in words.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE).collect()]
+        share = min(1.0, SAMPLE / sum(sizes.values()))
+        drawn = F.pmod(F.xxhash64("word"), F.lit(2**40)) < int(share * 2**40)
+        sample = [r.word for r in words.select("word").where(drawn).collect()]
     routes = _Routes(sizes, sample)
     held, passing = _placed(words, routes, ((0, 0),)), _placed(words, routes, ((0, 2), (1, 1)))
     return streamed(held, passing, "task", [], _Near, "word string, near string, near_n long")
