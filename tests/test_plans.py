@@ -9,7 +9,7 @@ import pytest
 from tidelog.plans import log_jobs, table_jobs, topic_jobs
 
 # Jobs that land folders or run streams are checked elsewhere.
-SKIP = {"demultiplex_by_table", "land_parsed_log", "quarantine_bad_records", "topic_simplify", "merge_changes_into_table"}
+SKIP = {"demultiplex_by_table", "land_parsed_log", "quarantine_bad_records", "topic_simplify", "merge_changes_into_table", "replay_landed_log_by_date"}
 
 
 def _jobs():

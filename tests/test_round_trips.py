@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tidelog.plans import log_jobs, topic_jobs
 from tidelog.sources.tables import read_change_log
+from tidelog.sources.topic import read_topic
 
 
 def _as_topic(envelopes):
@@ -51,7 +52,6 @@ def test_decimal_text_round_trip(spark, small):
     from tidelog.plans import table_jobs
 
     out = table_jobs.decimal_as_string(spark, small)
-    assert out.where(~F.col("total_amount_back").eqNullSafe(F.col("total_amount_back"))).count() == 0
     orders = spark.read.parquet(f"{small}/shop_orders.parquet")
     assert out.select("id", "dumped_at", "total_amount_back").exceptAll(
         orders.select("id", "dumped_at", F.col("total_amount").alias("total_amount_back"))
@@ -60,6 +60,11 @@ def test_decimal_text_round_trip(spark, small):
 
 
 def test_topic_reconciles_with_decoded_log(spark, medium):
-    issues = {r.issue: r["count"] for r in topic_jobs.topic_log_reconcile(spark, medium).groupBy("issue").count().collect()}
-    # The topic carries the log's changes; whatever disagrees is reported, not dropped.
-    assert set(issues) <= {"missing_in_topic", "missing_in_log", "different"}
+    topic, log = read_topic(spark, medium), read_change_log(spark, medium)
+    assert topic_jobs.topic_log_reconcile_frame(topic, log).collect() == []
+    # Made-up faults: one change altered, one lost, one that only the log has.
+    altered, lost, added = log.where("op = 'u'").orderBy("lsn").limit(3).collect()
+    rows = log.where(F.col("lsn") != lost.lsn).withColumn("status", F.when(F.col("lsn") == altered.lsn, "X").otherwise(F.col("status")))
+    rows = rows.union(log.where(F.col("lsn") == added.lsn).withColumn("lsn", F.lit(5).cast("long")))
+    issues = {(r.lsn, r.issue) for r in topic_jobs.topic_log_reconcile_frame(topic, rows).collect()}
+    assert issues == {(altered.lsn, "different"), (lost.lsn, "missing_in_log"), (5, "missing_in_topic")}

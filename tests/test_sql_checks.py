@@ -24,6 +24,8 @@ CASES = {
     "guest_checkout_share": (log_jobs.guest_checkout_share, log_jobs.GUEST_CHECKOUT_SHARE_SQL),
     "enrich_order_changes": (log_jobs.enrich_order_changes, log_jobs.ENRICHED_ORDER_CHANGES_SQL),
     "snapshot_then_changes": (log_jobs.snapshot_then_changes, log_jobs.SNAPSHOT_THEN_CHANGES_SQL),
+    "order_status_by_day": (log_jobs.order_status_by_day, log_jobs.ORDER_STATUS_BY_DAY_SQL),
+    "orders_with_customer_at_purchase": (log_jobs.orders_with_customer_at_purchase, log_jobs.ORDERS_WITH_CUSTOMER_AT_PURCHASE_SQL),
     "snapshot_scan": (table_jobs.snapshot_scan, table_jobs.SNAPSHOT_SCAN_SQL),
     "capture_changes": (table_jobs.capture_changes, table_jobs.CAPTURED_ORDER_CHANGES_SQL),
     "decimal_as_string": (table_jobs.decimal_as_string, table_jobs.DECIMAL_TEXT_ROUND_TRIP_SQL),

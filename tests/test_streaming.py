@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import topic_model as model
+from tests.compare import diff, norm, rows_of
+from tests.conftest import data_dir
 from tidelog.sources.topic import TOPIC_SCHEMA, read_topic
+from tidelog.streaming import warehouse
+from tidelog.streaming.partials import read_partials
 from tidelog.streaming.relay import AVAILABLE_NOW, run_until_drained, start_relay
 
 
@@ -72,25 +78,51 @@ def test_streaming_upsert_equals_batch_rebuild(spark, small):
     assert {k: v[1:] for k, v in streamed.items()} == typed
 
 
-def test_upsert_ignores_older_events_and_keeps_delete_markers(spark):
-    from tidelog.streaming import upsert
+def test_late_changes_reach_earlier_orders(spark, tmp_path):
+    # Made-up changes of two orders, their items and a customer, in an order no log would have.
+    def event(table, lsn, op, row):
+        after = "null" if op == "d" else json.dumps(row)
+        before = json.dumps({"id": row["id"]}) if op == "d" else "null"
+        return f'{{"before":{before},"after":{after},"source":{{"db":"postgres","schema":"public","table":"{table}","lsn":{lsn}}},"op":"{op}"}}'
 
-    root = tempfile.mkdtemp(prefix="upsert-")
-    schema = "id bigint, lsn bigint, op string, status string"
-    # Made-up changes: id 1 deleted at 30, then an older update arrives late; id 2 updated twice.
+    order = {"customer_id": 7, "order_date": 0, "total_amount": "9.50", "status": "PENDING"}
     batches = [
-        [(1, 10, "c", "PENDING"), (2, 11, "c", "PENDING")],
-        [(1, 30, "d", None), (2, 40, "u", "COMPLETED")],
-        [(1, 20, "u", "PROCESSING"), (2, 12, "u", "PROCESSING")],
+        [event("orders", 1, "c", {"id": 1, **order}), event("orders", 2, "c", {"id": 2, **order}), "broken {", ""],
+        [event("order_items", 5, "c", {"id": 3, "order_id": 1, "quantity": 2, "price": "1.25"})],
+        [event("customers", 4, "u", {"id": 7, "name": "New", "email": "n@x"}), event("order_items", 9, "u", {"id": 3, "order_id": 2, "quantity": 3, "price": "1.25"})],
+        [event("customers", 3, "c", {"id": 7, "name": "Old", "email": "o@x"}), event("order_items", 6, "u", {"id": 3, "order_id": 1, "quantity": 9, "price": "1.25"})],
+        [event("customers", 8, "u", {"id": 7, "name": "New", "email": "n@x"}), event("orders", 10, "d", {"id": 1})],
     ]
-    for epoch, rows in enumerate(batches):
-        upsert.merge_batch(spark.createDataFrame(rows, schema), epoch, root, ["id"])
-    upsert.merge_batch(spark.createDataFrame(batches[2], schema), 2, root, ["id"])
-    current = upsert.read_current(spark, root, ["id"])
-    assert sorted((r.id, r.lsn, r.status) for r in current.collect()) == [(2, 40, "COMPLETED")]
-    upsert.compact(spark, root, ["id"])
-    again = upsert.read_current(spark, root, ["id"])
-    assert sorted((r.id, r.lsn, r.status) for r in again.collect()) == [(2, 40, "COMPLETED")]
+    schema = "kafka_partition int, kafka_offset long, value string"
+    seen = []
+    for number, values in enumerate(batches):
+        records = spark.createDataFrame([(0, 10 * number + i, v) for i, v in enumerate(values)], schema)
+        for _ in range(2 if number == 2 else 1):  # the third batch runs twice, as after a stop
+            warehouse.update_orders(spark, records, number, str(tmp_path))
+        rows = warehouse.read_orders(spark, str(tmp_path)).collect()
+        seen.append(sorted((r.order_id, r.customer_name, r.item_count, r.units, str(r.items_total)) for r in rows))
+    none = (0, 0, "0.00")
+    assert seen == [
+        [(1, None, *none), (2, None, *none)],
+        [(1, None, 1, 2, "2.50"), (2, None, *none)],
+        [(1, "New", *none), (2, "New", 1, 3, "3.75")],
+        [(1, "New", *none), (2, "New", 1, 3, "3.75")],
+        [(2, "New", 1, 3, "3.75")],
+    ]
+    # The fourth batch came late and the last only touched the customer: neither writes order 2 again.
+    written = {r.order_id for r in read_partials(spark, f"{tmp_path}/orders", first=4).collect()}
+    assert written == {1}
+    assert sorted(r.value for r in read_partials(spark, f"{tmp_path}/quarantine").collect()) == ["", "broken {"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_order_warehouse_matches_model(spark, scale):
+    from tidelog.plans import stream_jobs
+
+    base = data_dir(scale)
+    got = rows_of(stream_jobs.order_warehouse(spark, base))
+    want = Counter(tuple(norm(v) for v in row) for row in model.order_warehouse(model.load(base)))
+    assert got == want, diff(got, want)
 
 
 def test_cdc_relay_takes_the_snapshot_once(spark, small):
@@ -116,8 +148,13 @@ def test_stream_topic_reads_the_whole_table(spark, small):
 
     streamed = stream_jobs.change_stream_source(spark, small)
     assert _records(streamed) == _records(read_topic(spark, small))
-    timed = stream_jobs.monotonic_watermark(spark, small)
-    assert timed.count() == read_topic(spark, small).count()
+    timed = stream_jobs.monotonic_watermark(spark, small).select("kafka_partition", "kafka_offset", F.unix_millis("event_time").alias("ms"))
+    expected = Counter()
+    for r in model.load(small):
+        at = model.get(model.parse(r["value"]), "source", "ts_ms")
+        expected[r["kafka_partition"], r["kafka_offset"], at if isinstance(at, int) else None] += 1
+    assert Counter(tuple(r) for r in timed.collect()) == expected
+    assert any(at is None for _, _, at in expected)
 
 
 def test_sinks_write_every_non_null_record_once(spark, small):
@@ -131,8 +168,6 @@ def test_sinks_write_every_non_null_record_once(spark, small):
 
 
 def test_cdc_relay_records_match_the_encoders(spark, small):
-    import json
-
     from tidelog.plans import log_jobs, stream_jobs, table_jobs
     from tidelog.sources.tables import read_change_log
 
@@ -169,7 +204,7 @@ def test_stopped_jobs_go_on_with_new_files(spark, folder_tables, small):
     from tidelog.plans import stream_jobs as jobs
 
     folder, topic = folder_tables
-    names = ["resumable_relay", "topic_sink", "stream_quality_counts", "change_counts_per_window", "streaming_upsert_current"]
+    names = ["resumable_relay", "topic_sink", "stream_quality_counts", "change_counts_per_window", "streaming_upsert_current", "order_warehouse"]
     work = tempfile.mkdtemp(prefix="jobs-")
     for name in names:
         getattr(jobs, name)(spark, folder, folder=f"{work}/{name}").count()

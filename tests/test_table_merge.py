@@ -6,17 +6,34 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.codec import text_to_decimal
 from tidelog.operators.monitoring import conflicts
-from tidelog.operators.tables import merge_changes
+from tidelog.operators.tables import live_rows, merge_changes
+from tidelog.plans import table_jobs
 
 
 def test_repeated_and_older_batches_change_nothing(spark):
-    target = spark.createDataFrame([(1, "a", None), (2, "b", 20), (3, "c", None)], "id long, status string, last_lsn long")
+    rows = [(1, "a", None, False), (2, "b", 20, False), (3, "c", None, False)]
+    target = spark.createDataFrame(rows, "id long, status string, last_lsn long, deleted boolean")
     batch = spark.createDataFrame([(1, 30, "u", "x"), (4, 31, "c", "y"), (3, 32, "d", None)], "id long, lsn long, op string, status string")
     older = spark.createDataFrame([(2, 10, "u", "old"), (1, 5, "d", None)], batch.schema)
     expected = [(1, "x", 30), (2, "b", 20), (4, "y", 31)]
     merged = merge_changes(target, batch, "id", ["status"])
     for again in (merged, merge_changes(merged, batch, "id", ["status"]), merge_changes(merged, older, "id", ["status"])):
-        assert sorted(map(tuple, again.collect())) == expected
+        assert sorted(map(tuple, live_rows(again).collect())) == expected
+
+
+def test_a_deleted_row_stays_deleted_when_its_first_batch_runs_again(spark):
+    target = spark.createDataFrame([], "id long, status string, last_lsn long, deleted boolean")
+    created = spark.createDataFrame([(1, 10, "c", "x"), (2, 11, "c", "y")], "id long, lsn long, op string, status string")
+    deleted = spark.createDataFrame([(1, 20, "d", None)], created.schema)
+    merged = target
+    for batch in (created, deleted, created, deleted, created):
+        merged = merge_changes(merged, batch, "id", ["status"])
+    assert [tuple(r) for r in live_rows(merged).collect()] == [(2, "y", 11)]
+
+
+def test_merging_again_into_the_same_folder_changes_nothing(spark, small, tmp_path):
+    first, again = ({tuple(r) for r in table_jobs.merge_changes_into_table(spark, small, folder=f"{tmp_path}/orders").collect()} for _ in range(2))
+    assert first == again
 
 
 def test_decimals_that_do_not_fit_are_null(spark):
@@ -31,7 +48,10 @@ def test_conflicts_compare_json_values(spark):
         source = f'{{"db":"postgres","schema":"public","table":"orders","lsn":{lsn},"ts_ms":1,"txId":1}}'
         return f'{{"before":null,"after":{{"id":1,"amount":{amount}}},"source":{source},"op":"u","ts_ms":{emitted}}}'
 
-    values = [record(1, '"7"', 1), record(1, "7", 1), record(2, "1e2", 1), record(2, "100", 2), record(3, "5", 1), record(3, "6", 1)]
+    # Made-up texts: punctuation inside strings is not a number, and a repeated key counts once, with its last value.
+    twice = record(5, "7", 1).replace('"op":"u"', '"op":"c","op":"u"')
+    extra = [record(4, '"1,2.0,3"', 1), record(4, '"1,2,3"', 1), record(5, "7", 1), twice]
+    values = extra + [record(1, '"7"', 1), record(1, "7", 1), record(2, "1e2", 1), record(2, "100", 2), record(3, "5", 1), record(3, "6", 1)]
     topic = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)], "topic string, kafka_partition int, kafka_offset long, value string")
     topic = topic.withColumn("append_ts", F.timestamp_seconds(F.lit(0)))
-    assert sorted((r.lsn, r.variants) for r in conflicts(topic).collect()) == [(1, 2), (3, 2)]
+    assert sorted((r.lsn, r.variants) for r in conflicts(topic).collect()) == [(1, 2), (3, 2), (4, 2)]

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests import topic_model as model
 from tests.compare import diff, norm, rows_of
 from tests.conftest import data_dir
+from tidelog.operators.typed import learned_images
 from tidelog.plans import topic_jobs
 
 CLOCK = 1704067260000
@@ -31,6 +37,9 @@ CASES = {
     "event_operation": (topic_jobs.event_operation, model.event_operation, ()),
     "event_table": (topic_jobs.event_table, model.event_table, ()),
     "after_images": (topic_jobs.after_images, model.after_images, ("after",)),
+    "before_images": (topic_jobs.before_images, model.before_images, ("before",)),
+    "schema_change_passthrough": (topic_jobs.schema_change_passthrough, model.order_shapes, ()),
+    "topic_replay": (topic_jobs.topic_replay, model.replay, ()),
     "parse_events": (topic_jobs.parse_events, model.parse_events, ("parsed",)),
     "quarantine_bad_records": (topic_jobs.quarantine_bad_records, model.quarantine, ()),
     "table_filter": (topic_jobs.table_filter, model.table_filter, ()),
@@ -62,6 +71,38 @@ def test_topic_job_matches_model(spark, name, scale):
     assert got == want, diff(got, want)
 
 
+def test_new_columns_come_through_typed(spark):
+    # Made-up images: the second has a column that the first lacks.
+    texts = ['{"id":1,"status":"A"}', '{"id":2,"status":null,"weight":2.5,"tags":["x"]}']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "lsn long, text string").select("lsn", F.parse_json("text").alias("after"))
+    got = learned_images(rows, "after")
+    assert [tuple(r) for r in got.select("lsn", "id", "status", "weight", "tags").orderBy("lsn").collect()] == [
+        (0, 1, "A", None, None),
+        (1, 2, None, decimal.Decimal("2.5"), ["x"]),
+    ]
+
+
+def test_learned_order_images_hold_the_listed_columns(spark, small):
+    fixed = topic_jobs.schema_change_passthrough(spark, small).select("lsn", "op", "id", "status", "coupon_code")
+    learned = topic_jobs.schema_change_passthrough(spark, small, learned=True).select(fixed.columns)
+    assert rows_of(fixed) == rows_of(learned)
+
+
+def test_replay_of_the_landed_log_reads_only_its_folders(spark, small, tmp_path):
+    def replay(first, last):
+        days = [dt.date(2026, 3, day) for day in (first, last)]
+        return topic_jobs.replay_landed_log_by_date(spark, small, "orders", *days, folder=f"{tmp_path}/log")
+
+    week = replay(16, 22)
+    plan = week._jdf.queryExecution().executedPlan().toString()
+    filters = re.search(r"PartitionFilters: (.*?), PushedFilters", plan)[1]
+    assert "table_name" in filters and "commit_date" in filters
+    assert rows_of(replay(16, 18)) + rows_of(replay(19, 22)) == rows_of(week)
+    log = topic_jobs.land_parsed_log(spark, small).where("table_name = 'orders'").select(week.columns)
+    assert rows_of(replay(1, 31)) == rows_of(log)
+    assert rows_of(week) == rows_of(log.where("commit_date between '2026-03-16' and '2026-03-22'"))
+
+
 def _round_share(counter):
     from collections import Counter
 

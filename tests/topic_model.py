@@ -491,3 +491,54 @@ def reconcile(rows, dump_rows):
         elif rebuilt[i] != dump[i]:
             out.append((i, "different"))
     return Counter(out)
+
+
+def before_images(rows):
+    out = []
+    for r in rows:
+        node = get(parse(r["value"]), "before")
+        has = node is not MISSING
+        out.append((r["kafka_partition"], r["kafka_offset"], has, compact(node) if has else None))
+    return Counter(out)
+
+
+def _micros(us):
+    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=us) if _int(us) is not None else None
+
+
+def _str(value):
+    return value if isinstance(value, str) else None
+
+
+def order_shapes(rows):
+    """Order events with an after object in one shape."""
+    out = []
+    for e in distinct(captured(rows)):
+        a = e["after"]
+        if e["table_name"] == "orders" and isinstance(a, dict):
+            out.append((e["lsn"], e["op"], _int(a.get("id")), _int(a.get("customer_id")), _micros(a.get("order_date")),
+                        _dec(_str(a.get("total_amount"))), _str(a.get("status")), _str(a.get("coupon_code")), "coupon_code" in a))
+    return Counter(out)
+
+
+def replay(rows, count=1000):
+    """The first records by position, each position once."""
+    first = {(r["kafka_partition"], r["kafka_offset"]): (r["append_ts"], r["value"]) for r in rows}
+    return Counter((*at, *first[at]) for at in sorted(first)[:count])
+
+
+def order_warehouse(rows):
+    """Current orders with their customer's name and email and the totals of their items."""
+    current = latest_per_key(distinct(captured(rows)))
+    image = {k: e["after"] if isinstance(e["after"], dict) else {} for k, e in current.items()}
+    items = defaultdict(list)
+    for (table, _), a in image.items():
+        if table == "order_items":
+            items[_int(a.get("order_id"))].append((_int(a.get("quantity")), _dec(_str(a.get("price")))))
+    for (table, key), a in image.items():
+        if table == "orders":
+            own = items[key] if key is not None else []
+            customer = image.get(("customers", _int(a.get("customer_id"))), {})
+            yield (key, _int(a.get("customer_id")), _micros(a.get("order_date")), _dec(_str(a.get("total_amount"))), _str(a.get("status")),
+                   _str(a.get("coupon_code")), _str(customer.get("name")), _str(customer.get("email")), len(own),
+                   sum(q for q, _ in own if q is not None), sum((q * p for q, p in own if q is not None and p is not None), _dec("0")))

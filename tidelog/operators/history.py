@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.operators.sequence import with_next, with_prev, with_prior_last
+from tidelog import session
+from tidelog.operators.sequence import with_next, with_prev, with_prior_last, with_prior_max
 
 VERSION_OPS = ["r", "c", "u"]
 
@@ -81,3 +82,52 @@ def status_transitions(changes: DataFrame, key: str = "id") -> DataFrame:
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct(key).alias("orders"),
     )
+
+
+def status_by_day(changes: DataFrame, amount: str, key: str = "id") -> DataFrame:
+    """How many keys, worth how much, stood in each status at the end of every day.
+
+    A key adds one to its status on the day it changes and takes one from the
+    status it had; sums over the days before then give each day's stock.  So a
+    key costs one row per day it changes, not one per day it exists.
+    Returns ``day, status, keys, amount`` for every day from the first change to
+    the last and each status in which a key stands.
+    """
+    day = F.to_date("commit_ts").alias("day")
+    state = F.struct("lsn", "op", "status", F.col(amount).alias("amount"))
+    days = changes.where("commit_ts is not null").groupBy(key, day).agg(F.max(state).alias("state"))
+    # The state is the change furthest down the log, even where a later day brings an earlier one.
+    days = with_prior_max(days, [key], ["day"], "state").withColumn("now", F.greatest("state", "prior_max_state"))
+    marks = days.select("day", F.inline(F.array(*(F.struct(F.col(c).alias("state"), F.lit(n).alias("step")) for c, n in (("now", 1), ("prior_max_state", -1))))))
+    marks = marks.where("state is not null and state.op <> 'd'").select("day", "state.status", "step", (F.col("step") * F.coalesce("state.amount", F.lit(0))).alias("worth"))
+    steps = session.materialize(marks.groupBy("day", "status").agg(F.sum("step").alias("keys"), F.sum("worth").alias("amount")))
+    # Every status gets a row on every day; both are few.
+    bounds = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    if bounds.first is None:
+        return steps
+    calendar = F.explode(F.sequence(F.lit(bounds.first), F.lit(bounds.last))).alias("day")
+    every = steps.select("status").distinct().select("status", calendar, F.lit(0).cast("long").alias("keys"), F.lit(0).alias("amount"))
+    so_far = Window.partitionBy("status").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    daily = steps.unionByName(every).groupBy("day", "status").agg(F.sum("keys").alias("keys"), F.sum("amount").alias("amount"))
+    stock = daily.select("day", "status", F.sum("keys").over(so_far).alias("keys"), F.sum("amount").over(so_far).alias("amount"))
+    return stock.where("keys > 0")
+
+
+def with_version_at(rows: DataFrame, ref: str, versions: DataFrame, columns: Sequence[str], prefix: str) -> DataFrame:
+    """Add the version of the row that ``ref`` names as it stood at each row's position ``lsn``.
+
+    ``versions`` is the other table's change log.  The added ``<prefix>lsn`` and
+    ``<prefix><column>`` are null where there is no version yet, the version is a
+    delete, or ``ref`` is null.  ``rows`` need a unique ``(id, lsn)``.
+    """
+    row = F.struct(*rows.columns)
+    nothing = F.lit(None).cast(rows.select(row.alias("row")).schema["row"].dataType)
+    marked = rows.where(F.col(ref).isNotNull()).select(F.col(ref).alias("_ref"), "lsn", F.lit(1).alias("_kind"), F.col("id").alias("_id"), row.alias("_row"))
+    facts = versions.select(F.col("id").alias("_ref"), "lsn", F.lit(0).alias("_kind"), F.lit(0).cast("long").alias("_id"), nothing.alias("_row"), "op", *columns)
+    both = marked.unionByName(facts, allowMissingColumns=True)
+    # At an equal position a version comes first, so that it counts.
+    found = with_prior_last(both, ["_ref"], ["lsn", "_kind", "_id"], F.col("_kind") == 0, ["lsn", "op", *columns], prefix="_at_")
+    stands = F.col("_at_op") != "d"
+    added = [F.when(stands, F.col(f"_at_{c}")).alias(f"{prefix}{c}") for c in ("lsn", *columns)]
+    without = rows.where(F.col(ref).isNull())
+    return found.where("_kind = 1").select("_row.*", *added).unionByName(without, allowMissingColumns=True)

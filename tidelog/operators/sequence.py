@@ -1,395 +1,122 @@
-"""Ordered scans within a key: previous and next rows, running maxima, last matches.
+"""What came before a row, or comes after it, within its key.
 
-These are the per-key sequential steps of change histories: the previous email
-of a customer, the next version of an order, the largest position seen so far.
+These are the per-key steps of change histories: the previous email of a
+customer, the next version of an order, the largest position seen so far.
 
 A window partitioned by key would put every row of a key in one task, and one
-key (a guest account) can hold a large share of all changes.  Instead, rows
-are range-partitioned on (key, order), so a hot key spreads over many tasks as
-contiguous runs, sorted, and checkpointed so every later read sees the same
-partitions.  A first pass summarises the edges of each partition (one small
-row per partition); the carries between partitions are combined from those
-summaries, whose size is bounded by the number of partitions, not by the
-data; a second pass scans each partition with its carry.  Both passes stream
-Arrow batches through one Python generator per partition, so memory per task
-is one batch.
-
-The ordering columns must make rows unique within a key.
+key (a guest account) can hold a large share of all changes.  So each key is
+cut into blocks at quantiles of the ordering column, which are the same for all
+keys.  Windows run over (key, block), and one row per block carries what the
+blocks before it add up to.  The ordering columns must make rows unique within
+a key, and the first of them must be a number or a time.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from math import isqrt
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
 
 from tidelog import session
 
+#: Blocks per shuffle partition, so that the blocks of a hot key fill the cluster evenly.
+BLOCKS_PER_PARTITION = 2
+
+
+def _block(rows: DataFrame, by: str) -> Column:
+    """The number of the quantile that ``by`` falls into, counted over all rows."""
+    blocks = BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    value = F.unix_micros(by) if rows.schema[by].dataType.typeName() == "timestamp" else F.col(by)
+    shares = [n / blocks for n in range(1, blocks)]
+    bounds = sorted(set(rows.agg(F.percentile_approx(value, shares, 20 * blocks).alias("bounds")).first().bounds or []))
+    if not bounds:
+        return F.lit(0)
+    # The bounds are searched in two steps: which run of them, then where in the run.
+    step = isqrt(len(bounds)) + 1
+    runs = F.array(*(F.array(*map(F.lit, bounds[at : at + step])) for at in range(0, len(bounds), step)))
+    run = F.greatest(F.size(F.filter(runs, lambda r: r[0] < value)), F.lit(1))
+    return F.coalesce((run - 1) * step + F.size(F.filter(F.element_at(runs, run), lambda b: b < value)), F.lit(-1))
+
+
+def _over_earlier(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    total: Callable[[str], Column],
+    both: Callable[[Column, Column], Column],
+    name: str,
+    backwards: bool = False,
+) -> DataFrame:
+    """Add ``name``: the ``total`` of ``value`` over the rows before each one in its key, null if there are none.
 
-@dataclass
-class ScanSpec:
-    keys: list[str]
-    order: list[str]
-    lag: list[str] = field(default_factory=list)
-    lead: list[str] = field(default_factory=list)
-    cummax: str | None = None
-    mask: str | None = None
-    last: list[str] = field(default_factory=list)
-    last_prefix: str = "last_"
-    number: str | None = None
-
-
-@dataclass
-class Carry:
-    """Scan state of the key that continues into the next rows."""
-
-    key: tuple
-    prev: tuple
-    count: int
-    top: object
-    last: tuple | None
-
-
-def _merge(before: Carry | None, after: Carry, spans_whole: bool) -> Carry:
-    """State after ``after``'s rows, given that ``before`` preceded them for the same key."""
-    if before is None or not spans_whole or before.key != after.key:
-        return after
-    tops = [t for t in (before.top, after.top) if t is not None]
-    return Carry(
-        key=after.key,
-        prev=after.prev,
-        count=before.count + after.count,
-        top=max(tops) if tops else None,
-        last=after.last if after.last is not None else before.last,
-    )
-
-
-def _same_as_previous(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
-    """Per row: does it carry the same key as the row before it (nulls equal nulls)?"""
-    n = batch.num_rows
-    same = np.ones(n, dtype=bool)
-    if n == 0:
-        return same
-    same[0] = False
-    names = batch.schema.names
-    for k in keys:
-        col = batch.column(names.index(k))
-        cur, prev = col.slice(1), col.slice(0, n - 1)
-        eq = pc.fill_null(pc.equal(cur, prev), False)
-        both_null = pc.and_(pc.is_null(cur), pc.is_null(prev))
-        same[1:] &= np.asarray(pc.or_(eq, both_null), dtype=bool)
-    return same
-
-
-def _segmented_cummax(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    return pd.Series(values).groupby(groups).cummax().to_numpy()
-
-
-@dataclass
-class BatchScan:
-    """Index arrays of one scanned batch; values are gathered when the batch is emitted."""
-
-    batch: pa.RecordBatch
-    same: np.ndarray
-    numbers: np.ndarray
-    prior_top: list
-    last_idx: np.ndarray
-    carry_in: Carry | None
-    key_last: tuple
-
-
-def _row_key(batch: pa.RecordBatch, keys: list[str], i: int) -> tuple:
-    names = batch.schema.names
-    return tuple(batch.column(names.index(k))[i].as_py() for k in keys)
-
-
-def _scan_batch(batch: pa.RecordBatch, spec: ScanSpec, state: Carry | None):
-    """Scan one sorted batch starting from ``state``; returns the scan and the end state."""
-    names = batch.schema.names
-    n = batch.num_rows
-    idx = np.arange(n)
-    same = _same_as_previous(batch, spec.keys)
-    first_key = _row_key(batch, spec.keys, 0)
-    continues = state is not None and state.key == first_key
-    same[0] = continues
-    groups = np.cumsum(~same)
-    in_carry = groups == 0
-    starts = np.maximum.accumulate(np.where(~same, idx, 0))
-    numbers = idx - starts + 1 + np.where(in_carry, state.count if continues else 0, 0)
-
-    prior_top = [None] * n
-    top_end = None
-    if spec.cummax:
-        col = batch.column(names.index(spec.cummax))
-        valid = np.asarray(pc.is_valid(col), dtype=bool)
-        floor = np.iinfo(np.int64).min
-        raw = np.asarray(pc.fill_null(col, 0).to_numpy(zero_copy_only=False)).astype(np.int64)
-        vals = np.where(valid, raw, floor)
-        incl = _segmented_cummax(vals, groups)
-        if continues and state.top is not None:
-            incl = np.where(in_carry, np.maximum(incl, state.top), incl)
-        prior = np.empty(n, dtype=np.int64)
-        prior[1:] = np.where(same[1:], incl[:-1], floor)
-        prior[0] = state.top if (continues and state.top is not None) else floor
-        prior_top = [None if v == floor else int(v) for v in prior]
-        top_end = None if incl[-1] == floor else int(incl[-1])
-
-    last_idx = np.full(n, -1, dtype=np.int64)
-    if spec.mask:
-        mask = np.asarray(pc.fill_null(batch.column(names.index(spec.mask)), False), dtype=bool)
-        incl_idx = _segmented_cummax(np.where(mask, idx, -1), groups)
-        last_idx[1:] = np.where(same[1:], incl_idx[:-1], -1)
-        last_end_idx = int(incl_idx[-1])
-    else:
-        last_end_idx = -1
-
-    key_last = _row_key(batch, spec.keys, n - 1)
-    end_in_carry = bool(in_carry[-1])
-    if last_end_idx >= 0:
-        last_end = tuple(batch.column(names.index(c))[last_end_idx].as_py() for c in spec.last)
-    elif end_in_carry and continues:
-        last_end = state.last
-    else:
-        last_end = None
-    end = Carry(
-        key=key_last,
-        prev=tuple(batch.column(names.index(c))[n - 1].as_py() for c in spec.lag),
-        count=int(numbers[-1]),
-        top=top_end,
-        last=last_end,
-    )
-    head = (first_key, tuple(batch.column(names.index(c))[0].as_py() for c in spec.lead))
-    scan = BatchScan(batch, same, numbers, prior_top, last_idx, state if continues else None, key_last)
-    return scan, end, head
-
-
-def _gather(col: pa.Array, indices: np.ndarray, before=None, after=None, has_before=False, has_after=False):
-    """Values of ``col`` at ``indices`` (-1: null); -2 picks ``before``, ``len(col)`` picks ``after``."""
-    n = len(col)
-    parts = []
-    offset = 0
-    if has_before:
-        parts.append(pa.array([before], type=col.type))
-        offset = 1
-    parts.append(col)
-    if has_after:
-        parts.append(pa.array([after], type=col.type))
-    source = pa.concat_arrays(parts) if len(parts) > 1 else col
-    pick = np.where(indices >= 0, indices + offset, -1)
-    if has_before:
-        pick = np.where(indices == -2, 0, pick)
-    if not has_after:
-        pick = np.where(indices == n, -1, pick)
-    mask = pick < 0
-    take = pa.array(np.where(mask, 0, pick), mask=mask) if mask.any() else pa.array(pick)
-    return source.take(take)
-
-
-def _emit(scan: BatchScan, spec: ScanSpec, out_schema: pa.Schema, next_head) -> pa.RecordBatch:
-    b = scan.batch
-    names = b.schema.names
-    n = b.num_rows
-    idx = np.arange(n)
-    carry = scan.carry_in
-    same = scan.same
-    same_next = np.zeros(n, dtype=bool)
-    same_next[:-1] = same[1:]
-    tail_continues = next_head is not None and next_head[0] == scan.key_last
-    if tail_continues:
-        same_next[-1] = True
-    columns = {}
-    if spec.lag:
-        prev_idx = np.where(same, idx - 1, -1)
-        if carry is not None:
-            prev_idx[0] = -2
-        columns["has_prev"] = pa.array(same)
-        for j, c in enumerate(spec.lag):
-            col = b.column(names.index(c))
-            columns[f"prev_{c}"] = _gather(
-                col, prev_idx, before=carry.prev[j] if carry is not None else None, has_before=carry is not None
-            )
-    if spec.lead:
-        next_idx = np.where(same_next, idx + 1, -1)
-        columns["has_next"] = pa.array(same_next)
-        for j, c in enumerate(spec.lead):
-            col = b.column(names.index(c))
-            columns[f"next_{c}"] = _gather(
-                col, next_idx, after=next_head[1][j] if tail_continues else None, has_after=tail_continues
-            )
-    if spec.cummax:
-        columns[f"prior_max_{spec.cummax}"] = pa.array(scan.prior_top)
-    if spec.last:
-        last_idx = scan.last_idx.copy()
-        use_carry = carry is not None and carry.last is not None
-        if use_carry:
-            in_carry = np.cumsum(~same) == 0
-            last_idx = np.where((last_idx < 0) & in_carry, -2, last_idx)
-        for j, c in enumerate(spec.last):
-            col = b.column(names.index(c))
-            columns[f"{spec.last_prefix}{c}"] = _gather(
-                col, last_idx, before=carry.last[j] if use_carry else None, has_before=use_carry
-            )
-    if spec.number:
-        columns[spec.number] = pa.array(scan.numbers.astype(np.int64))
-    arrays = list(b.columns)
-    for name in out_schema.names[len(arrays):]:
-        arrays.append(columns[name].cast(out_schema.field(name).type))
-    return pa.RecordBatch.from_arrays(arrays, schema=out_schema)
-
-
-_PART = "_scan_part"
-
-
-def _part_of(batch: pa.RecordBatch) -> int:
-    """The range partition a batch came from (recorded before the layout was checkpointed).
-
-    The task's own partition number is not used: a union or coalesce downstream
-    renumbers tasks, while the recorded value travels with the rows.
+    ``both`` joins the totals of two stretches of rows.  ``backwards`` takes the rows after each one.
     """
-    return batch.column(batch.schema.names.index(_PART))[0].as_py()
+    rows = session.materialize(rows)
+    turned = (lambda c: F.desc(c)) if backwards else (lambda c: F.asc(c))
+    # A struct of keys is never null, so rows without a key stay together.
+    placed = rows.withColumns({"_key": F.struct(*keys), "_block": _block(rows, order[0]), "_value": value})
+    before = (Window.unboundedPreceding, -1)
+    across = Window.partitionBy("_key").orderBy(turned("_block")).rowsBetween(*before)
+    carried = placed.groupBy("_key", "_block").agg(total("_value").alias("_total"))
+    carried = carried.select("_key", "_block", total("_total").over(across).alias("_carried"))
+    inside = Window.partitionBy("_key", "_block").orderBy(*map(turned, order)).rowsBetween(*before)
+    found = placed.join(carried, ["_key", "_block"]).withColumn("_inside", total("_value").over(inside))
+    return found.select(*rows.columns, both(F.col("_carried"), F.col("_inside")).alias(name))
 
 
-def _summaries(spec: ScanSpec):
-    def summarize(batches):
-        part = None
-        state, head, first_key, rows = None, None, None, 0
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            if part is None:
-                part = _part_of(b)
-            _, state, h = _scan_batch(b, spec, state)
-            if head is None:
-                head, first_key = h, h[0]
-            rows += b.num_rows
-        if rows:
-            payload = pickle.dumps((first_key, head, state))
-            yield pa.RecordBatch.from_pydict({"part": [part], "payload": [payload]})
+def _unpacked(found: DataFrame, columns: Sequence[str], prefix: str, flag: str | None = None) -> DataFrame:
+    added = {f"{prefix}{c}": F.col(f"_found.row.{c}") for c in columns}
+    if flag:
+        added[flag] = F.col("_found").isNotNull()
+    return found.withColumns(added).drop("_found")
 
-    return summarize
 
-
-def _carries(summaries: list[tuple[int, bytes]]):
-    """Per partition: the carry into its first key and the head of the next rows of its last key."""
-    parts = sorted((p, pickle.loads(b)) for p, b in summaries)
-    incoming: dict[int, Carry | None] = {}
-    outgoing: dict[int, tuple | None] = {}
-    running: Carry | None = None
-    for p, (first_key, head, tail) in parts:
-        carry = running if running is not None and running.key == first_key else None
-        incoming[p] = carry
-        running = _merge(carry, tail, spans_whole=first_key == tail.key)
-    for (p, (_, _, tail)), (_, (first_key, head, _)) in zip(parts, parts[1:]):
-        outgoing[p] = head if head[0] == tail.key else None
-    return incoming, outgoing
-
-
-def _final(spec: ScanSpec, out_schema: pa.Schema, incoming, outgoing):
-    def scan(batches):
-        part = None
-        state = None
-        pending = None
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            if part is None:
-                part = _part_of(b)
-                state = incoming.get(part)
-            current, end, head = _scan_batch(b, spec, state)
-            if pending is not None:
-                yield _emit(pending, spec, out_schema, head)
-            pending = current
-            state = end
-        if pending is not None:
-            yield _emit(pending, spec, out_schema, outgoing.get(part))
-
-    return scan
-
-
-def ordered_scan(df: DataFrame, spec: ScanSpec) -> DataFrame:
-    """Run the scan described by ``spec`` over ``df``; returns the rows with the added columns."""
-    spark = df.sparkSession
-    session.prepare(spark)
-    session.checkpoint_root(spark)
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # The range bounds come from a sampling pass over the input; keep the input so that pass
-    # and the shuffle read one computed copy instead of evaluating the upstream plan twice.
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ordered = held.repartitionByRange(parts, *spec.keys, *spec.order).sortWithinPartitions(*spec.keys, *spec.order)
-        ordered = ordered.withColumn(_PART, F.spark_partition_id())
-        # Range bounds are sampled: fix the layout once so both passes read the same partitions.
-        ordered = session.materialize(ordered)
-    finally:
-        held.unpersist()
-
-    summary_schema = StructType([StructField("part", LongType()), StructField("payload", BinaryType())])
-    rows = ordered.mapInArrow(_summaries(spec), summary_schema).collect()
-    incoming, outgoing = _carries([(r.part, bytes(r.payload)) for r in rows])
-
-    fields = list(ordered.schema.fields)
-    types = {f.name: f.dataType for f in fields}
-    added: list[StructField] = []
-    if spec.lag:
-        added.append(StructField("has_prev", BooleanType(), False))
-        added += [StructField(f"prev_{c}", types[c]) for c in spec.lag]
-    if spec.lead:
-        added.append(StructField("has_next", BooleanType(), False))
-        added += [StructField(f"next_{c}", types[c]) for c in spec.lead]
-    if spec.cummax:
-        added.append(StructField(f"prior_max_{spec.cummax}", types[spec.cummax]))
-    added += [StructField(f"{spec.last_prefix}{c}", types[c]) for c in spec.last]
-    if spec.number:
-        added.append(StructField(spec.number, LongType(), False))
-    out_type = StructType(fields + added)
-    arrow_schema = pa.schema([pa.field(f.name, to_arrow_type(f.dataType)) for f in out_type.fields])
-    return ordered.mapInArrow(_final(spec, arrow_schema, incoming, outgoing), out_type).drop(_PART)
+def _row(order: Sequence[str], columns: Sequence[str]) -> Column:
+    """Order columns first, so that the largest of several such structs is the last row."""
+    return F.struct(F.struct(*order).alias("at"), F.struct(*columns).alias("row"))
 
 
 def with_prev(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Add ``prev_<c>`` (value on the previous row of the key) and ``has_prev``."""
-    return ordered_scan(df, ScanSpec(list(keys), list(order), lag=list(cols)))
+    found = _over_earlier(df, keys, order, _row(order, cols), F.max, F.greatest, "_found")
+    return _unpacked(found, cols, "prev_", "has_prev")
 
 
 def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Add ``next_<c>`` (value on the next row of the key) and ``has_next``."""
-    return ordered_scan(df, ScanSpec(list(keys), list(order), lead=list(cols)))
+    found = _over_earlier(df, keys, order, _row(order, cols), F.min, F.least, "_found", backwards=True)
+    return _unpacked(found, cols, "next_", "has_next")
 
 
 def with_prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str) -> DataFrame:
     """Add ``prior_max_<col>``: the largest value on earlier rows of the key (null if none)."""
-    return ordered_scan(df, ScanSpec(list(keys), list(order), cummax=col))
+    return _over_earlier(df, keys, order, F.col(col), F.max, F.greatest, f"prior_max_{col}")
 
 
 def with_prior_last(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], mask: Column, cols: Sequence[str], prefix: str = "last_"
 ) -> DataFrame:
     """Add ``<prefix><c>``: values of the last earlier row of the key where ``mask`` holds."""
-    marked = df.withColumn("_scan_mask", F.coalesce(mask, F.lit(False)))
-    out = ordered_scan(marked, ScanSpec(list(keys), list(order), mask="_scan_mask", last=list(cols), last_prefix=prefix))
-    return out.drop("_scan_mask")
+    found = _over_earlier(df, keys, order, F.when(mask, _row(order, cols)), F.max, F.greatest, "_found")
+    return _unpacked(found, cols, prefix)
 
 
 def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "row_number") -> DataFrame:
     """Add ``name``: 1, 2, ... within each key in ``order``."""
-    return ordered_scan(df, ScanSpec(list(keys), list(order), number=name))
+
+    def added(a: Column, b: Column) -> Column:
+        return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)) + 1
+
+    return _over_earlier(df, keys, order, F.lit(1).cast("long"), F.sum, added, name)
 
 
 def changed_values(df: DataFrame, keys: Sequence[str], order: str, value_col: str) -> DataFrame:
     """Rows whose ``value_col`` differs (null-safe) from the previous row of the key.
 
-    The first row of each key is always kept; kept rows get ``version``
-    1, 2, ... in ``order``.  Both steps are skew-safe scans.
+    The first row of each key is always kept; kept rows get ``version`` 1, 2, ... in ``order``.
     """
     prev = with_prev(df, keys, [order], [value_col])
     kept = prev.where(~F.col("has_prev") | ~F.col(f"prev_{value_col}").eqNullSafe(F.col(value_col)))

@@ -14,18 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.operators.sequence import with_row_number
+from tidelog.operators.state import latest_per_key
 
 
 def dense_positions(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
     """Number rows 1, 2, ... in ``order`` without gathering them in one task.
 
-    The whole batch is one key of the skew-safe ordered scan: rows are
-    range-partitioned on ``order``, numbered within each partition, and each
-    partition starts after the row count of all earlier ones.  ``order`` must
-    be unique.
+    The whole batch is one key: blocks of rows are numbered apart, and each
+    starts after the rows of all earlier ones.  ``order`` must be unique, its
+    first column a number or a time.
     """
-    from tidelog.operators.sequence import with_row_number
-
     numbered = with_row_number(rows.withColumn("_batch", F.lit(0)), ["_batch"], list(order), name)
     return numbered.drop("_batch")
 
@@ -83,19 +82,23 @@ def merge_changes(target: DataFrame, changes: DataFrame, key: str, columns: Sequ
     """Upsert a batch of changes: latest change per key applies; 'd' removes, 'c'/'u' replace.
 
     ``target`` has ``last_lsn``, the position of the change that made each row
-    (null for rows no change has touched).  Only changes behind that position
-    apply, so a repeated or an older batch changes no row that is there.
+    (null for rows no change has touched), and ``deleted``.  Deleted rows stay as
+    markers with the position of their delete, so that a repeated or an older
+    batch changes nothing and revives no row; :func:`live_rows` leaves them out.
     """
-    from tidelog.operators.state import latest_per_key
-
     latest = latest_per_key(changes, [key], ("lsn", "op"), ["lsn", "op", *columns])
-    old = target.select(key, F.struct(*columns, "last_lsn").alias("_old"))
-    new = latest.select(key, F.col("op").alias("_op"), F.struct(*columns, F.col("lsn").alias("last_lsn")).alias("_new"))
-    both = old.join(new, key, "full_outer")
-    newer = F.col("_new.last_lsn") > F.coalesce("_old.last_lsn", F.lit(-1))
-    applies = F.col("_new").isNotNull() & (F.col("_old").isNull() | newer)
-    rows = both.where(~(applies & (F.col("_op") == "d"))).select(key, F.when(applies, F.col("_new")).otherwise(F.col("_old")).alias("_row"))
-    return rows.select(key, *(F.col(f"_row.{c}").alias(c) for c in (*columns, "last_lsn")))
+    gone = F.col("op") == "d"
+    image = [F.when(~gone, F.col(c)).alias(c) for c in columns]
+    old = target.select(key, F.struct(*columns, "last_lsn", "deleted").alias("_old"))
+    new = latest.select(key, F.struct(*image, F.col("lsn").alias("last_lsn"), gone.alias("deleted")).alias("_new"))
+    newer = F.coalesce(F.col("_new.last_lsn") > F.coalesce("_old.last_lsn", F.lit(-1)), F.lit(False))
+    rows = old.join(new, key, "full_outer").select(key, F.when(newer, F.col("_new")).otherwise(F.col("_old")).alias("_row"))
+    return rows.select(key, *(F.col(f"_row.{c}").alias(c) for c in (*columns, "last_lsn", "deleted")))
+
+
+def live_rows(table: DataFrame) -> DataFrame:
+    """The rows of a merged table without its delete markers."""
+    return table.where(~F.col("deleted")).drop("deleted")
 
 
 def orphans(child: DataFrame, ref: str, parents: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -129,7 +132,7 @@ def violations(
     value), 'length_<c>' (more than n code points), and for each
     ``(column, parent, parent_key, rule)`` the rows whose non-null column
     matches no parent key in the same version.  Repeat checks count per value
-    in a hash aggregate and join back only the repeated values.
+    in one hash aggregate for all columns and join back only the repeated values.
     """
     out = []
 
@@ -137,14 +140,12 @@ def violations(
         r = rule if isinstance(rule, Column) else F.lit(rule)
         out.append(df.select(F.lit(table_name).alias("table_name"), version_col, r.alias("rule"), F.col(key).alias("id")))
 
-    def repeated(col: str) -> DataFrame:
-        counts = rows.where(F.col(col).isNotNull()).groupBy(version_col, col).agg(F.count(F.lit(1)).alias("_n"))
-        dup = counts.where(F.col("_n") > 1).select(version_col, col)
-        return rows.join(dup, [version_col, col], "left_semi")
-
-    emit(repeated(key), "primary_key")
-    for c in unique:
-        emit(repeated(c), f"unique_{c}")
+    # All uniqueness rules in one aggregate: each row lists the values that must be its own.
+    own = [F.struct(F.lit("primary_key").alias("rule"), F.col(key).cast("string").alias("value"))]
+    own += [F.struct(F.lit(f"unique_{c}").alias("rule"), F.col(c).cast("string").alias("value")) for c in unique]
+    values = rows.select(version_col, key, F.inline(F.array(*own))).where("value is not null")
+    shared = values.groupBy(version_col, "rule", "value").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    emit(values.join(shared, [version_col, "rule", "value"], "left_semi"), F.col("rule"))
     # Row-level rules in one pass: each row lists the rules it breaks.
     row_rules = [F.when(F.col(c).isNull(), F.lit(f"not_null_{c}")) for c in not_null]
     row_rules += [F.when(F.char_length(c) > n, F.lit(f"length_{c}")) for c, n in (max_length or {}).items()]

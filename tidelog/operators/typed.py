@@ -9,7 +9,7 @@ shape.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.codec import micros_to_ntz, text_to_decimal
@@ -77,3 +77,18 @@ def has_field(img: Column, key: str) -> Column:
 
 def is_object(img: Column) -> Column:
     return F.coalesce(F.schema_of_variant(img).startswith("OBJECT"), F.lit(False))
+
+
+def learned_images(rows: DataFrame, image: str) -> DataFrame:
+    """Replace the Variant column ``image`` by one typed column per field that any of its objects has.
+
+    The types are read from the data: what all values of a field fit into.  A
+    field that is always JSON null is text.  Objects without a field have null
+    there, so rows from before and after a change of columns share one shape.
+    """
+    shape = rows.agg(F.schema_of_variant_agg(image).alias("shape")).first().shape
+    others = [c for c in rows.columns if c != image]
+    if not (shape or "").startswith("OBJECT<"):
+        return rows.select(*others)
+    typed = F.try_variant_get(image, "$", shape.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING"))
+    return rows.select(*others, typed.alias(image)).select(*others, f"{image}.*")

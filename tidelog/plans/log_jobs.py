@@ -92,6 +92,20 @@ def order_status_transitions(spark: SparkSession, base: str) -> DataFrame:
     return history.status_transitions(_log(spark, base, "op", "status"))
 
 
+def order_status_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """The order backlog: how many orders, worth how much, stood in each status at the end of every day."""
+    found = history.status_by_day(_rows(spark, base, "op", "commit_ts", "status", "total_amount"), "total_amount")
+    return found.select("day", "status", F.col("keys").cast("bigint").alias("orders"), F.col("amount").cast("decimal(38,2)").alias("amount"))
+
+
+def orders_with_customer_at_purchase(spark: SparkSession, base: str) -> DataFrame:
+    """Each new order with its customer's name and email as they stood when it was placed."""
+    placed = _log(spark, base, "op", "customer_id", "total_amount").where("op = 'c'").drop("op")
+    customers = read_change_log(spark, base, "customer_changes", ["op", "name", "email"])
+    found = history.with_version_at(placed, "customer_id", customers, ["name", "email"], "customer_")
+    return found.select("id", "lsn", "customer_id", "total_amount", "customer_lsn", "customer_name", "customer_email")
+
+
 def net_changes_between_positions(
     spark: SparkSession, base: str, start: int = SNAPSHOT_LSN, end: int | None = None
 ) -> DataFrame:
@@ -334,3 +348,19 @@ UNION ALL
 SELECT lsn, op, commit_ts, id, customer_id, order_date, total_amount, status, coupon_code
 FROM {_LOG} WHERE lsn > {SNAPSHOT_LSN}
 """
+
+ORDER_STATUS_BY_DAY_SQL = """
+WITH log AS (SELECT DISTINCT * FROM order_changes),
+days AS (SELECT CAST(unnest(generate_series(min(commit_ts)::DATE, max(commit_ts)::DATE, INTERVAL 1 DAY)) AS DATE) AS day FROM log),
+states AS (SELECT day, id, arg_max(op, lsn) AS op, max_by(struct_pack(s := status, a := total_amount), lsn) AS r
+           FROM days JOIN log ON commit_ts::DATE <= day GROUP BY day, id)
+SELECT day, r.s AS status, count(*) AS orders, CAST(coalesce(sum(r.a), 0) AS DECIMAL(38, 2)) AS amount
+FROM states WHERE op <> 'd' GROUP BY day, r.s
+"""
+
+ORDERS_WITH_CUSTOMER_AT_PURCHASE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM order_changes WHERE op = 'c'), c AS (SELECT DISTINCT * FROM customer_changes),
+v AS (SELECT o.id, o.lsn, max(c.lsn) AS at FROM o JOIN c ON c.id = o.customer_id AND c.lsn <= o.lsn GROUP BY o.id, o.lsn)
+SELECT o.id, o.lsn, o.customer_id, o.total_amount, c.lsn AS customer_lsn, c.name AS customer_name, c.email AS customer_email
+FROM o LEFT JOIN v USING (id, lsn) LEFT JOIN c ON c.id = o.customer_id AND c.lsn = v.at AND c.op <> 'd'
+"""

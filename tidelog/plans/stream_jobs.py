@@ -20,18 +20,21 @@ from tidelog.functions.json import long_at, parse_once
 from tidelog.operators.captured import IDENTITY, captured_events
 from tidelog.operators.envelope import envelope, image_json
 from tidelog.operators.monitoring import quality_counts
+from tidelog.operators.state import current_state, latest_per_key
 from tidelog.operators.typed import order_image
-from tidelog.sources.tables import FIRST_DUMP, read_dump, read_table, stream_path
+from tidelog.sources.tables import FIRST_DUMP, ORDER_COLUMNS, read_dump, read_table, stream_path
 from tidelog.sources.topic import stream_topic
-from tidelog.streaming import upsert
+from tidelog.streaming import warehouse
 from tidelog.streaming.folders import committed_children, exists, read_text, write_text
 from tidelog.streaming.partials import read_partials, write_partial
 from tidelog.streaming.relay import AVAILABLE_NOW, run_until_drained, start_batches, start_relay
 
 POSITION = ["kafka_partition", "kafka_offset"]
 SNAPSHOT_LSN = 94489280512
-#: The upserted table is compacted after this many micro-batches.
-COMPACTED_BATCHES = 20
+ORDER_TABLE_SCHEMA = (
+    "order_id bigint, customer_id bigint, order_date timestamp_ntz, total_amount decimal(10,2), status string, coupon_code string, "
+    "customer_name string, customer_email string, item_count bigint, units bigint, items_total decimal(38,2)"
+)
 
 
 def _stream(spark: SparkSession, base: str) -> DataFrame:
@@ -135,25 +138,43 @@ def stream_quality_counts(spark: SparkSession, base: str, folder: str | None = N
 
 
 def streaming_upsert_current(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Current orders kept up to date from the topic, merged one micro-batch at a time."""
+    """Current orders kept up to date from the topic.
+
+    The latest change of each order lives in the stream's state, so an older
+    change arriving late never wins and a deleted order stays deleted.  Each
+    micro-batch writes only the orders it changed.
+    """
     root = folder or session.work_folder(spark, "orders-current")
-    table = f"{root}/table"
+    image = [c for c in ORDER_COLUMNS if c != "id"]
+    changes = captured_events(_stream(spark, base), tables=["orders"]).select("id", "lsn", "op", *order_image(F.col("after"))[1:])
+    latest = latest_per_key(changes, ["id"], ("lsn", "op"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        events = captured_events(batch, tables=["orders"]).select(
-            "id", "lsn", "op", *order_image(F.col("after"))[1:]
-        )
-        upsert.merge_batch(events, batch_id, table, ["id"], ("lsn", "op"))
-        if batch_id % COMPACTED_BATCHES == COMPACTED_BATCHES - 1:
-            upsert.compact(spark, table, ["id"], ("lsn", "op"))
-
-    run_until_drained(start_batches(_stream(spark, base), merge, f"{root}/checkpoint", AVAILABLE_NOW))
-    current = upsert.read_current(spark, table, ["id"], ("lsn", "op"))
-    cols = ["id", "lsn", "customer_id", "order_date", "total_amount", "status", "coupon_code"]
-    if current is None:
-        return spark.createDataFrame([], "id bigint, lsn bigint, customer_id bigint, order_date timestamp_ntz, "
-                                         "total_amount decimal(10,2), status string, coupon_code string")
-    return current.select(*cols)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_partial(batch, batch_id, f"{root}/orders")
+
+    run_until_drained(start_batches(latest, publish, f"{root}/checkpoint", AVAILABLE_NOW, "update"))
+    versions = read_partials(spark, f"{root}/orders")
+    if versions is None:
+        versions = read_table(spark, base, "order_changes").limit(0)
+    return current_state(versions, ["id"], columns=["lsn", *image]).select("id", "lsn", *image)
+
+
+def order_warehouse(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The order table with customer and item totals, kept up to date from the topic.
+
+    Records that do not parse go to the quarantine table beside it.
+    """
+    root = folder or session.work_folder(spark, "order-warehouse")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        warehouse.update_orders(spark, batch, batch_id, root)
+
+    run_until_drained(start_batches(_stream(spark, base), update, f"{root}/checkpoint", AVAILABLE_NOW))
+    columns = ["order_id", *warehouse.ORDER_FIELDS, "customer_name", "customer_email", "item_count", "units", "items_total"]
+    orders = warehouse.read_orders(spark, root)
+    if orders is None:
+        return spark.createDataFrame([], ORDER_TABLE_SCHEMA)
+    return orders.select(*columns)
 
 
 # --- the relay job: snapshot once, then the change log, as envelopes ---------------------------

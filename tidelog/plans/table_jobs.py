@@ -24,7 +24,7 @@ from tidelog.sources.tables import (
     read_dump,
     read_table,
 )
-from tidelog.streaming.versions import read_latest, write_version
+from tidelog.streaming.versions import latest_version, read_latest, write_version
 
 SNAPSHOT_LSN = 94489280512
 
@@ -99,10 +99,16 @@ def delete_where(spark: SparkSession, base: str, guest_id: int = 1, status: str
 
 def constraint_check(spark: SparkSession, base: str) -> DataFrame:
     """Dumped rows that break the source schema's rules, each dump checked on its own."""
-    # Each dump is read and deduplicated once; the rules read the materialized rows.
-    customers = session.materialize(read_table(spark, base, "shop_customers").distinct())
-    orders = session.materialize(read_table(spark, base, "shop_orders").distinct())
-    items = session.materialize(read_table(spark, base, "shop_order_items").distinct())
+
+    def checked(table: str, *columns: str) -> DataFrame:
+        """The distinct rows of a table, once for all rules; the other columns only tell rows apart, by their hash."""
+        rows = read_table(spark, base, table)
+        others = [c for c in rows.columns if c not in ("id", "dumped_at", *columns)]
+        return session.materialize(rows.select("id", "dumped_at", *columns, F.xxhash64(F.lit(0), *others).alias("rest")).distinct().drop("rest"))
+
+    customers = checked("shop_customers", "name", "email")
+    orders = checked("shop_orders", "customer_id", "total_amount", "status")
+    items = checked("shop_order_items", "order_id", "product_name", "quantity", "price")
     c = ops.violations(
         customers, "customers", not_null=["name", "email"], unique=["email"], max_length={"name": 100, "email": 100}
     )
@@ -220,18 +226,20 @@ def merge_changes_into_table_frame(spark: SparkSession, base: str, lsn: int = SN
     return target, batch
 
 
-def merge_changes_into_table(spark: SparkSession, base: str, lsn: int = SNAPSHOT_LSN) -> DataFrame:
-    """Upsert the order changes after ``lsn`` into a copy of the first orders dump.
+def merge_changes_into_table(spark: SparkSession, base: str, lsn: int = SNAPSHOT_LSN, folder: str | None = None) -> DataFrame:
+    """Upsert the order changes after ``lsn`` into the orders table in ``folder``.
 
-    The merged table is written as the target's next version; merging the
-    same batch into it again yields the same rows.
+    A new folder starts as a copy of the first orders dump.  The merged table is
+    written as the target's next version; merging the same batch or an earlier
+    one again yields the same rows.
     """
     target, batch = merge_changes_into_table_frame(spark, base, lsn)
-    root = session.work_folder(spark, "orders-target")
-    write_version(target.withColumn("last_lsn", F.lit(None).cast("bigint")), root, 1)
+    root = folder or session.work_folder(spark, "orders-target")
+    if latest_version(spark, root) is None:
+        write_version(target.withColumns({"last_lsn": F.lit(None).cast("bigint"), "deleted": F.lit(False)}), root, 1)
     merged = ops.merge_changes(read_latest(spark, root), batch, "id", ORDER_IMAGE_COLUMNS)
-    write_version(merged, root, 2)
-    return read_latest(spark, root).select("id", *ORDER_IMAGE_COLUMNS, "last_lsn")
+    write_version(merged, root, latest_version(spark, root) + 1)
+    return ops.live_rows(read_latest(spark, root)).select("id", *ORDER_IMAGE_COLUMNS, "last_lsn")
 
 
 # --- expected-result SQL (DuckDB) for checking the jobs above --------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from tidelog.operators.captured import FIRST_APPENDED, topic_events
 from tidelog.operators.sequence import changed_values, with_prior_last
 from tidelog.operators.state import current_state
 from tidelog.operators.tables import orphans
-from tidelog.operators.typed import customer_image, has_field, is_object, order_image
+from tidelog.operators.typed import customer_image, has_field, is_object, learned_images, order_image
 from tidelog.sources.tables import LATER_DUMP, ORDER_IMAGE_COLUMNS, read_change_log, read_dump
 from tidelog.sources.topic import read_topic
+from tidelog.streaming.folders import exists
 from tidelog.streaming.sinks import write_partitioned
 
 # Processing clock used by the simplify jobs when none is given: 2026-03-30 00:00:00 UTC.
@@ -90,10 +93,16 @@ def typed_customer_images(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def schema_change_passthrough(spark: SparkSession, base: str) -> DataFrame:
-    """Order events read into one typed shape, whether or not their image has coupon_code."""
+def schema_change_passthrough(spark: SparkSession, base: str, learned: bool = False) -> DataFrame:
+    """Order events read into one typed shape, whether or not their image has coupon_code.
+
+    With ``learned`` the shape comes from the images themselves, so columns that
+    nobody has listed yet come through typed.
+    """
     events = topic_events(_topic(spark, base), tables=["orders"], columns=["after"])
     with_after = events.where(is_object(F.col("after")))
+    if learned:
+        return learned_images(session.materialize(with_after.select("lsn", "op", "after")), "after")
     return with_after.select(
         "lsn",
         "op",
@@ -325,6 +334,30 @@ def land_parsed_log(spark: SparkSession, base: str) -> DataFrame:
     return back.select("table_name", "commit_date", "lsn", "tx_id", "op", "id", "commit_ms", "before", "after")
 
 
+def replay_landed(spark: SparkSession, path: str, table: str, first: dt.date, last: dt.date) -> DataFrame:
+    """One table's changes from ``first`` to ``last``, read from those folders of the landed log alone."""
+    log = spark.read.parquet(path).where((F.col("table_name") == table) & F.col("commit_date").between(first, last))
+    return log.select("commit_date", "lsn", "tx_id", "op", "id", "before", "after")
+
+
+def replay_landed_log_by_date(
+    spark: SparkSession,
+    base: str,
+    table: str = "orders",
+    first: dt.date = dt.date(2026, 3, 16),
+    last: dt.date = dt.date(2026, 3, 22),
+    folder: str | None = None,
+) -> DataFrame:
+    """Replay a table's changes of some commit dates from the log landed in ``folder``.
+
+    A folder without a log gets it first; later replays read what is there.
+    """
+    path = folder or session.work_folder(spark, "parsed-log")
+    if not exists(spark, f"{path}/_SUCCESS"):
+        write_partitioned(land_parsed_log_frame(_topic(spark, base)), path, ["table_name", "commit_date"], ["id", "lsn"])
+    return replay_landed(spark, path, table, first, last)
+
+
 def quarantine_bad_records(spark: SparkSession, base: str) -> DataFrame:
     """Route records that are not change envelopes to a quarantine table with a reason.
 

@@ -13,8 +13,7 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark import StorageLevel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the parse and time rules of this library depend on.
 REQUIRED_CONF = {
@@ -102,19 +101,15 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tidelog/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Compute ``df`` once into the checkpoint folder and return a DataFrame over the result.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once below the checkpoint root and return the written table.
 
     Used where a job reads one intermediate several times (an anti join against
     the same rebuilt table, a total next to a top list): each branch otherwise
     pushes its own filters into the shared plan, so Spark cannot reuse its
-    shuffles and would recompute it per branch.  The checkpoint also cuts the
-    lineage, so a lost executor does not recompute the upstream scan.
+    shuffles and would recompute it per branch.  A lost executor then costs the
+    tasks it ran, not the upstream scan, and each branch reads only its columns.
     """
-    checkpoint_root(df.sparkSession)
-    # Without a persisted copy, writing the checkpoint would compute ``df`` a second time.
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return held.checkpoint(eager=True)
-    finally:
-        held.unpersist()
+    path = work_folder(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

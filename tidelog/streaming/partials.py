@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelog.streaming.folders import committed_children, one_per_epoch
+from tidelog.streaming.folders import committed_children, epoch_of, one_per_epoch
 
 _PREFIX = "batch="
 
@@ -24,8 +24,10 @@ def write_partial(partial: DataFrame, batch_id: int, root: str) -> None:
     partial.write.parquet(f"{root}/{_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
 
-def read_partials(spark: SparkSession, root: str) -> DataFrame | None:
+def read_partials(spark: SparkSession, root: str, first: int = 0, last: int | None = None) -> DataFrame | None:
+    """The partials of all batches, or of those numbered ``first`` to ``last``; nothing when there are none."""
     chosen = one_per_epoch(committed_children(spark, root, _PREFIX), _PREFIX)
+    chosen = [name for name in chosen if first <= epoch_of(name, _PREFIX) and (last is None or epoch_of(name, _PREFIX) <= last)]
     if not chosen:
         return None
     return spark.read.parquet(*[f"{root}/{name}" for name in chosen])
