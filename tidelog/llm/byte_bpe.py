@@ -13,11 +13,14 @@ from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidelog.llm import spans
 
 #: Remembered words; at the limit a worker forgets them all and asks the library again.
 MEMORY_ENTRIES = 1_000_000
+#: Unseen words given to the library at a time.
+WORDS_AT_ONCE = 1000
 
 # White space of more than one byte, as the library's patterns know it.
 _WIDE_SPACES = "\x85\xa0                　"
@@ -45,11 +48,18 @@ def word_encoder(path: str) -> WordEncoder:
 
 
 class WordEncoder:
-    """Encodes slices of texts with a byte-level BPE tokenizer, one library call per unseen word."""
+    """Encodes slices of texts with a byte-level BPE tokenizer; the library sees each word once."""
+
+    #: Remembered words of this encoder.
+    entries = MEMORY_ENTRIES
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.specials = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        # Byte-level tokens have one letter for each byte, so ids tell where in a text they end.
+        self.width = None
+        if tokenizer.normalizer is None and isinstance(tokenizer.pre_tokenizer, ByteLevel):
+            self.width = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
         self.known: dict[int, bytes] = {}
 
     def ids(self, texts: spans.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -72,13 +82,38 @@ class WordEncoder:
         keys = spans.hashes(data, start, end).tolist()
         known = self.known
         new = [i for i, key in enumerate(keys) if key not in known]
-        if len(known) + len(new) > MEMORY_ENTRIES:
+        if len(known) + len(new) > self.entries:
             known = self.known = {k: known[k] for k in keys if k in known}
-        words = [data[start[i] : end[i]].tobytes().decode() for i in new]
-        for i, encoding in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            known[keys[i]] = np.array(encoding.ids, dtype="<u4").tobytes()
+        # After a space comes a new word wherever it stands, so such words can be encoded in one text.
+        new = np.array(new, dtype=np.int64)
+        begin = start[new]
+        joined = (data[begin] == 0x20) & (end[new] - begin > 1) & ~space_bytes(data)[np.minimum(begin + 1, len(data) - 1)]
+        if self.width is None:
+            joined[:] = False
+        raw = data.tobytes()
+        for rows, ask in ((new[joined], self._ask_together), (new[~joined], self._ask)):
+            for at in range(0, len(rows), WORDS_AT_ONCE):
+                some = rows[at : at + WORDS_AT_ONCE].tolist()
+                words = [raw[a:b] for a, b in zip(start[some].tolist(), end[some].tolist(), strict=True)]
+                known.update(zip([keys[i] for i in some], ask(words), strict=True))
         return [known[key] for key in keys]
 
+    def _ask(self, words: list[bytes]) -> list[bytes]:
+        """The library's ids of each word."""
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+
+    def _ask_together(self, words: list[bytes]) -> list[bytes]:
+        """The same for words that keep apart when they are put together."""
+        (encoded,) = self.tokenizer.encode_batch_fast([b"".join(words).decode()], add_special_tokens=False)
+        ids = np.array(encoded.ids, dtype="<u4")
+        reached, ends = np.cumsum(self.width[ids]), np.cumsum([len(w) for w in words])
+        last = np.searchsorted(reached, ends)
+        if last[-1] != len(ids) - 1 or (reached[last] != ends).any():
+            return self._ask(words)
+        raw, cuts = ids.tobytes(), [0, *((last + 1) * 4).tolist()]
+        return [raw[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
     def pieces(self, texts: spans.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(start, end, text index)`` of spans that cover every text and are encoded independently.
 

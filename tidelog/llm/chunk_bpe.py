@@ -27,8 +27,10 @@ from tidelog.llm.token_counts import shipped
 
 #: A cut falls behind one in ``2**CUT_BITS`` positions.
 CUT_BITS = 11
-#: Bytes of chunk ids a worker remembers; at the limit it forgets all and encodes chunks again.
+#: Bytes a worker spends on remembered chunks; at the limit it forgets all and encodes chunks again.
 CHUNK_MEMORY = 64 << 20
+#: Bytes that remembering a chunk takes beside its ids.
+CHUNK_COST = 200
 #: Documents decoded at a time.
 DECODED_ROWS = 200
 
@@ -36,6 +38,9 @@ DECODED_ROWS = 200
 class _Words(byte_bpe.WordEncoder):
     """Words between white space, each encoded alone."""
 
+    #: Fewer than elsewhere, as whole chunks are remembered too.
+    entries = 300_000
+
     def pieces(self, texts: spans.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return spans.words(texts)
 
@@ -69,14 +74,14 @@ class ChunkEncoder:
         fresh = [i for i in np.unique(keys, return_index=True)[1].tolist() if int(keys[i]) not in self.known]
         if self.held > CHUNK_MEMORY:
             kept = {key: self.known[key] for key in keys.tolist() if key in self.known}
-            self.known, self.held = kept, sum(map(len, kept.values()))
+            self.known, self.held = kept, sum(len(ids) + CHUNK_COST for ids in kept.values())
         if fresh:
             bounds = np.concatenate([[0], np.cumsum(end[fresh] - start[fresh])])
             ids, counts = self.words.ids(spans.Texts(np.concatenate([data[start[i] : end[i]] for i in fresh]), bounds))
             ends = np.cumsum(counts)
             for i, a, b in zip(fresh, ends - counts, ends, strict=True):
                 self.known[int(keys[i])] = ids[a:b].tobytes()
-            self.held += 4 * len(ids)
+            self.held += 4 * len(ids) + CHUNK_COST * len(fresh)
         return [self.known[key] for key in keys.tolist()]
 
     def _joints(self, texts: spans.Texts, start: np.ndarray, end: np.ndarray, text: np.ndarray) -> list[bytes]:
@@ -120,6 +125,23 @@ def content_cuts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero((eight[:-1] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CUT_BITS) == 0) + 8
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: ChunkEncoder) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, last, texts in spans.slices(batch):
+            ids, counts = encoder.ids(texts)
+            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, ids.view(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, last - first), lists], names=["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], tokenizer) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, DECODED_ROWS):
+            part = batch.slice(at, DECODED_ROWS)
+            texts = tokenizer.decode_batch(part.column("ids").to_pylist(), skip_special_tokens=False)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, type=pa.string())], names=["doc_id", "ids", "text"])
+
+
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``(doc_id, ids)`` of each document's whole text, as the ``tokenizers`` library gives them.
 
@@ -127,38 +149,40 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     texts have no ids.  One row per input row; other columns are ignored.
     """
     file = shipped(docs.sparkSession, tokenizer_path)
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chunk_encoder(SparkFiles.get(file))
-        for batch in batches:
-            for first, last, texts in spans.slices(batch):
-                ids, counts = encoder.ids(texts)
-                ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, ids.view(np.int32))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, last - first), lists], names=["doc_id", "ids"])
+        return _encoded(batches, chunk_encoder(SparkFiles.get(file)))
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``text``, the decoded ids with special tokens kept, to ``(doc_id, ids)``."""
     file = shipped(encoded.sparkSession, tokenizer_path)
+    kind = encoded.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = byte_bpe.load(SparkFiles.get(file))
-        for batch in batches:
-            for at in range(0, batch.num_rows, DECODED_ROWS):
-                part = batch.slice(at, DECODED_ROWS)
-                texts = tokenizer.decode_batch(part.column("ids").to_pylist(), skip_special_tokens=False)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, type=pa.string())], names=["doc_id", "ids", "text"])
+        return _decoded(batches, chunk_encoder(SparkFiles.get(file)).tokenizer)
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``(doc_id, ids, text)`` as :func:`encode` and :func:`decode` give them, in one step with one tokenizer."""
+    file = shipped(docs.sparkSession, tokenizer_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = chunk_encoder(SparkFiles.get(file))
+        return _decoded(_encoded(batches, encoder), encoder.tokenizer)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")
+
+
 def encoding_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Encode and decode whole texts; per document the number of ids and digests of ids and decoded text."""
-    return decode(encode(docs, tokenizer_path), tokenizer_path).select(
+    return encode_and_decode(docs, tokenizer_path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
