@@ -31,8 +31,7 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 def encoding(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Encode each document: its ids, their number, and the text they decode to."""
-    path = chunk_bpe.word_tokenizer()
-    return chunk_bpe.decode(chunk_bpe.encode(docs, path), path).withColumn("n_tokens", F.size("ids").cast("long"))
+    return chunk_bpe.encode_and_decode(docs, chunk_bpe.word_tokenizer()).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
