@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm import spans
@@ -30,6 +30,8 @@ SKETCH_BITS = 20
 _BLOCK = 1 << 16
 #: A neighbourhood of more bytes than this is split into blocks that are joined two at a time.
 BLOCK_BYTES = 32 << 20
+#: So is one of more sets than this.
+BLOCK_SETS = 100_000
 
 
 def ngram_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -46,10 +48,12 @@ def ngram_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     docs = docs.select("doc_id", "text")
     levels = frequency_levels(docs, words)
     index = landed(
-        docs.mapInArrow(_first_shingles(levels, words, percent), "doc_id long, n_shingles long, node long, first array<long>"),
+        docs.withColumn("row", _row()).mapInArrow(
+            _first_shingles(levels, words, percent), "doc_id long, row long, n_shingles long, node long, first array<long>"
+        ),
         "first-shingles",
     )
-    links = set_links(docs, neighbourhoods(index, percent), words, percent)
+    links = set_links(docs, index, neighbourhoods(index, percent), words, percent)
     nodes = index.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     joined = nodes.join(connected_components(links), "node")
     smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -116,11 +120,12 @@ def _first_shingles(levels: np.ndarray, words: int, percent: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(first, last - first).cast(pa.int64()),
+                        batch.column("row").slice(first, last - first),
                         pa.array(size),
                         pa.array(node.view(np.int64)),
                         pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(kept)]).astype(np.int32), value[pick].view(np.int64)),
                     ],
-                    names=["doc_id", "n_shingles", "node", "first"],
+                    names=["doc_id", "row", "n_shingles", "node", "first"],
                 )
 
     return run
@@ -165,19 +170,22 @@ def neighbourhoods(index: DataFrame, percent: int) -> DataFrame:
     return connected_components(lists.mapInArrow(meet, "a long, b long"))
 
 
-def set_links(docs: DataFrame, near: DataFrame, words: int, percent: int) -> DataFrame:
+def set_links(docs: DataFrame, index: DataFrame, near: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges ``(a, b)`` that connect the sets of each neighbourhood exactly as all its links do."""
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, texts in spans.slices(batch):
+            for first, last, texts in spans.slices(batch):
                 text, value = spans.shingles(texts.lowered(), words)
                 node = fingerprints(text, value, len(texts)).view(np.int64)
                 ends = np.cumsum(np.bincount(text, minlength=len(texts))) * 8
                 data = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(texts), [None, pa.py_buffer(np.concatenate([[0], ends])), pa.py_buffer(value)]
                 )
-                yield pa.RecordBatch.from_arrays([pa.array(node), data.cast(pa.binary())], names=["node", "grams"])
+                place = [batch.column(c).slice(first, last - first) for c in ("component", "blocks", "own")]
+                yield pa.RecordBatch.from_arrays(
+                    [*place, pa.array(node), data.cast(pa.binary())], names=["component", "blocks", "own", "node", "grams"]
+                )
 
     def link(table: pa.Table) -> pa.Table:
         node = table.column("node").to_numpy()
@@ -185,24 +193,29 @@ def set_links(docs: DataFrame, near: DataFrame, words: int, percent: int) -> Dat
         _, first, which = np.unique(label, return_index=True, return_inverse=True)
         return pa.table({"a": node[first[which]], "b": node})
 
-    sets = (
-        docs.select("text")
-        .mapInArrow(whole_sets, "node long, grams binary")
-        .join(small_side(near), "node")
-        .dropDuplicates(["node"])
+    # One document stands for all with the same set, so that each set is worked out and sent once.
+    chosen = index.groupBy("node").agg(F.min("row").alias("row"), F.first("n_shingles").alias("size")).join(near, "node")
+    chosen = landed(chosen, "near-sets")
+    blocks = chosen.groupBy("component").agg(
+        F.greatest(F.ceil(F.sum("size") * 8 / BLOCK_BYTES), F.ceil(F.count("*") / BLOCK_SETS)).cast("int").alias("blocks")
     )
-    sets = landed(sets, "near-sets")
-    blocks = sets.groupBy("component").agg(F.ceil(F.sum(F.length("grams")) / BLOCK_BYTES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    places = landed(chosen.join(blocks, "component").select("row", "component", "blocks", own.alias("own")), "near-rows")
     placed = (
-        sets.join(blocks, "component")
-        .withColumn("own", own)
+        docs.select(_row().alias("row"), "text")
+        .join(small_side(places), "row")
+        .mapInArrow(whole_sets, "component long, blocks int, own int, node long, grams binary")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "grams")
     )
     return placed.groupBy("component", "i", "j").applyInArrow(link, "a long, b long").where("a <> b")
 
 
+def _row() -> Column:
+    """Tells documents apart by id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is the smallest of their near-duplicate group; all columns stay.
 
