@@ -138,7 +138,9 @@ def _decoded(batches: Iterator[pa.RecordBatch], tokenizer) -> Iterator[pa.Record
     for batch in batches:
         for at in range(0, batch.num_rows, DECODED_ROWS):
             part = batch.slice(at, DECODED_ROWS)
-            texts = tokenizer.decode_batch(part.column("ids").to_pylist(), skip_special_tokens=False)
+            ids = part.column("ids").flatten().to_numpy().tolist()
+            ends = np.cumsum([0, *part.column("ids").value_lengths().fill_null(0).to_pylist()]).tolist()
+            texts = tokenizer.decode_batch([ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], skip_special_tokens=False)
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, type=pa.string())], names=["doc_id", "ids", "text"])
 
 
