@@ -10,6 +10,7 @@ block.  No step emits the pairs of a group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -182,10 +183,8 @@ def set_links(docs: DataFrame, index: DataFrame, near: DataFrame, words: int, pe
                 data = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(texts), [None, pa.py_buffer(np.concatenate([[0], ends])), pa.py_buffer(value)]
                 )
-                place = [batch.column(c).slice(first, last - first) for c in ("component", "blocks", "own")]
-                yield pa.RecordBatch.from_arrays(
-                    [*place, pa.array(node), data.cast(pa.binary())], names=["component", "blocks", "own", "node", "grams"]
-                )
+                places = batch.column("places").slice(first, last - first)
+                yield pa.RecordBatch.from_arrays([places, pa.array(node), data.cast(pa.binary())], names=["places", "node", "grams"])
 
     def link(table: pa.Table) -> pa.Table:
         node = table.column("node").to_numpy()
@@ -196,19 +195,29 @@ def set_links(docs: DataFrame, index: DataFrame, near: DataFrame, words: int, pe
     # One document stands for all with the same set, so that each set is worked out and sent once.
     chosen = index.groupBy("node").agg(F.min("row").alias("row"), F.first("n_shingles").alias("size")).join(near, "node")
     chosen = landed(chosen, "near-sets")
-    blocks = chosen.groupBy("component").agg(
-        F.greatest(F.ceil(F.sum("size") * 8 / BLOCK_BYTES), F.ceil(F.count("*") / BLOCK_SETS)).cast("int").alias("blocks")
-    )
+    total = chosen.groupBy("component").agg(_blocks().alias("whole"))
+    # Sizes of similar sets are at most one level apart, so a large neighbourhood falls into pairs of levels.
+    level = F.floor(F.log("size") / (math.log(100 / percent) * (1 + 1e-6)))
+    levels = F.when(F.col("whole") > 1, F.array(level, level + 1)).otherwise(F.array(F.lit(-1).cast("long")))
+    chosen = chosen.join(total, "component").withColumn("level", F.explode(levels))
+    blocks = chosen.groupBy("component", "level").agg(_blocks().alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    places = landed(chosen.join(blocks, "component").select("row", "component", "blocks", own.alias("own")), "near-rows")
+    places = chosen.join(blocks, ["component", "level"]).groupBy("row").agg(F.collect_list(F.struct("component", "level", "blocks", own.alias("own"))).alias("places"))
+    kind = "places array<struct<component:long,level:long,blocks:int,own:int>>, node long, grams binary"
     placed = (
         docs.select(_row().alias("row"), "text")
-        .join(small_side(places), "row")
-        .mapInArrow(whole_sets, "component long, blocks int, own int, node long, grams binary")
+        .join(small_side(landed(places, "near-rows")), "row")
+        .mapInArrow(whole_sets, kind)
+        .select("node", "grams", F.inline("places"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "grams")
+        .select("component", "level", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "grams")
     )
-    return placed.groupBy("component", "i", "j").applyInArrow(link, "a long, b long").where("a <> b")
+    return placed.groupBy("component", "level", "i", "j").applyInArrow(link, "a long, b long").where("a <> b")
+
+
+def _blocks() -> Column:
+    """Blocks that the sets of a group make."""
+    return F.greatest(F.ceil(F.sum("size") * 8 / BLOCK_BYTES), F.ceil(F.count("*") / BLOCK_SETS)).cast("int")
 
 
 def _row() -> Column:
