@@ -143,28 +143,31 @@ def neighbourhoods(index: DataFrame, percent: int) -> DataFrame:
     """``(node, component)`` of all sets that share an indexed n-gram with a set of similar size."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come by n-gram, then size.  A list breaks where the next set is too large for all before it.
-        last = (None, 0, 0)
+        # Rows come by n-gram, then size.  A set joins the leading ones before it, unless they are all too small.
+        gram = size = leader = np.zeros(0, dtype=np.int64)  # of the last leading row so far
         for batch in batches:
-            gram, size, node = (batch.column(c).to_numpy() for c in ("gram", "n_shingles", "node"))
-            if not len(gram):
-                continue
-            joins = np.zeros(len(gram), dtype=bool)
-            joins[1:] = (gram[1:] == gram[:-1]) & (100 * size[:-1] >= percent * size[1:])
-            joins[0] = last[0] == gram[0] and 100 * last[1] >= percent * size[0]
-            head = np.maximum.accumulate(np.where(joins, 0, np.arange(len(gram))))
-            leader = node[head]
-            if joins[0]:
-                run = int(np.argmin(joins)) if not joins.all() else len(joins)
-                leader[:run] = last[2]
-            last = (gram[-1], size[-1], leader[-1])
-            edge = np.unique(np.stack([leader[joins], node[joins]]), axis=1)
+            grams, sizes, nodes = (np.concatenate([old, batch.column(c).to_numpy()]) for old, c in ((gram, "gram"), (size, "n_shingles"), (leader, "node")))
+            leads = np.concatenate([np.ones(len(gram), dtype=bool), batch.column("leads").to_numpy(zero_copy_only=False)])
+            before = np.concatenate([[-1], np.maximum.accumulate(np.where(leads, np.arange(len(leads)), -1))[:-1]])
+            joins = (before >= 0) & (grams[before] == grams) & (100 * sizes[before] >= percent * sizes)
+            # Leading rows that join each other have the first of them as their head.
+            places = np.flatnonzero(leads)
+            heads = np.maximum.accumulate(np.where(joins[places], 0, np.arange(len(places))))
+            head = np.zeros(len(leads), dtype=np.int64)
+            head[places] = nodes[places[heads]]
+            edge = np.unique(np.stack([head[before[joins]], nodes[joins]]), axis=1)
+            if len(places):
+                last = places[-1:]
+                gram, size, leader = grams[last], sizes[last], head[last]
             yield pa.RecordBatch.from_arrays([pa.array(edge[0]), pa.array(edge[1])], names=["a", "b"])
 
+    # The smaller of two similar sets has their first common n-gram further ahead than the larger one needs to.
+    ahead = F.col("n_shingles") - F.ceil(F.col("n_shingles") * 2 * percent / (100 + percent))
     lists = (
         index.select("node", "n_shingles", "first")
         .dropDuplicates(["node"])
-        .select("node", "n_shingles", F.explode("first").alias("gram"))
+        .select("node", "n_shingles", F.posexplode("first").alias("place", "gram"))
+        .select("node", "n_shingles", "gram", (F.col("place") <= ahead).alias("leads"))
         .repartition("gram")
         .sortWithinPartitions("gram", "n_shingles")
     )
