@@ -199,28 +199,44 @@ def set_links(docs: DataFrame, index: DataFrame, near: DataFrame, words: int, pe
     chosen = index.groupBy("node").agg(F.min("row").alias("row"), F.first("n_shingles").alias("size")).join(near, "node")
     chosen = landed(chosen, "near-sets")
     total = chosen.groupBy("component").agg(_blocks().alias("whole"))
-    # Sizes of similar sets are at most one level apart, so a large neighbourhood falls into pairs of levels.
+    # Sizes of similar sets are at most one level apart, so the sets of a level in a large
+    # neighbourhood are joined with each other and with those of the level below.
     level = F.floor(F.log("size") / (math.log(100 / percent) * (1 + 1e-6)))
-    levels = F.when(F.col("whole") > 1, F.array(level, level + 1)).otherwise(F.array(F.lit(-1).cast("long")))
-    chosen = chosen.join(total, "component").withColumn("level", F.explode(levels))
-    blocks = chosen.groupBy("component", "level").agg(_blocks().alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    places = chosen.join(blocks, ["component", "level"]).groupBy("row").agg(F.collect_list(F.struct("component", "level", "blocks", own.alias("own"))).alias("places"))
-    kind = "places array<struct<component:long,level:long,blocks:int,own:int>>, node long, grams binary"
+    levels = F.when(F.col("whole") > 1, F.array(_level(level, True), _level(level + 1, False))).otherwise(F.array(_level(F.lit(-1), True)))
+    chosen = chosen.join(total, "component").select("component", "row", "node", "size", F.inline(levels))
+    blocks = chosen.groupBy("component", "level").agg(_blocks(F.col("here")).alias("blocks"), _blocks(~F.col("here")).alias("below"))
+    own = F.pmod(F.xxhash64("node"), F.when(F.col("here"), F.col("blocks")).otherwise(F.col("below"))).cast("int")
+    places = chosen.join(blocks, ["component", "level"]).withColumn("own", own).withColumn("pair", F.explode(F.expr(_BLOCK_PAIRS)))
+    places = places.groupBy("row").agg(F.collect_list(F.struct("component", "level", "pair.i", "pair.j")).alias("places"))
+    kind = "places array<struct<component:long,level:long,i:int,j:int>>, node long, grams binary"
     placed = (
         docs.select(_row().alias("row"), "text")
         .join(small_side(landed(places, "near-rows")), "row")
         .mapInArrow(whole_sets, kind)
         .select("node", "grams", F.inline("places"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", "level", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "grams")
     )
     return placed.groupBy("component", "level", "i", "j").applyInArrow(link, "a long, b long").where("a <> b")
 
 
-def _blocks() -> Column:
-    """Blocks that the sets of a group make."""
-    return F.greatest(F.ceil(F.sum("size") * 8 / BLOCK_BYTES), F.ceil(F.count("*") / BLOCK_SETS)).cast("int")
+#: The pairs of blocks that a set goes to.  Any two blocks of the level meet, and each meets all blocks of
+#: the level below, which come behind them; a pair compares all its sets, so a block alone needs none of its own.
+_BLOCK_PAIRS = """
+CASE WHEN here AND blocks = 1 AND below = 0 THEN array(struct(0 AS i, 0 AS j))
+     WHEN here THEN concat(
+         transform(filter(sequence(0, blocks - 1), k -> k <> own), k -> struct(least(k, own) AS i, greatest(k, own) AS j)),
+         transform(filter(sequence(0, below), k -> k < below), k -> struct(own AS i, blocks + k AS j)))
+     ELSE transform(filter(sequence(0, blocks), k -> k < blocks), k -> struct(k AS i, blocks + own AS j)) END
+"""
+
+
+def _level(level: Column, here: bool) -> Column:
+    return F.struct(level.cast("long").alias("level"), F.lit(here).alias("here"))
+
+
+def _blocks(among: Column | None = None) -> Column:
+    """Blocks that the sets of a group make, or those ``among`` them; none without sets."""
+    size = F.col("size") if among is None else F.when(among, F.col("size"))
+    return F.coalesce(F.greatest(F.ceil(F.sum(size) * 8 / BLOCK_BYTES), F.ceil(F.count(size) / BLOCK_SETS)), F.lit(0)).cast("int")
 
 
 def _row() -> Column:
