@@ -133,11 +133,13 @@ def test_scores_use_every_gram(spark, monkeypatch):
 
 def test_only_leaking_rows_of_an_id_go(spark):
     item = "one two three four five six"
-    docs = [(None, f"so {item} end"), (None, "clean"), (1, item), (1, "clean too"), (2, None)]
-    kept = decontamination.without_items(
-        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")
-    )
-    assert {tuple(r) for r in kept.collect()} == {(None, "clean"), (1, "clean too"), (2, None)}
+    rows = [(None, f"so {item} end", 0), (None, "clean", 0), (1, item, 0), (1, "clean too", 0), (2, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key long")
+    items = spark.createDataFrame([(7, item, 0)], "item_id long, text string, key long")
+    kept = decontamination.without_items(docs, items)
+    assert {tuple(r) for r in kept.collect()} == {(None, "clean", 0), (1, "clean too", 0), (2, None, 0)}
+    assert decontamination.without_items(docs, items.limit(0)).count() == len(rows)
+    assert decontamination.without_items(docs.limit(0), items).count() == 0
 
 
 def test_chat_windows_read_back(spark):

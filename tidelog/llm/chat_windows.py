@@ -9,6 +9,8 @@ texts, each in one window only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,14 +41,19 @@ def turn_tokens(text: Column) -> Column:
 
 
 def format_windows(
-    conversations: DataFrame, window_tokens: int = WINDOW_TOKENS, history_tokens: int = HISTORY_TOKENS, tokens=turn_tokens
+    conversations: DataFrame,
+    window_tokens: int = WINDOW_TOKENS,
+    history_tokens: int = HISTORY_TOKENS,
+    tokens: Callable[[Column], Column] | str = turn_tokens,
 ) -> DataFrame:
     """Format ``(conv_id, turn, role, text)`` rows as windows; other columns are ignored.
 
     Turns are ordered by ``turn``, then role and text; repeated rows stay repeated
     turns, and null roles and texts are empty.  A null ``conv_id`` is a conversation
-    like any other.  A window exceeds ``window_tokens`` only if one turn, or the
-    system turn, is too long to fit; nothing is cut.  Returns ``conv_id``,
+    like any other.  ``tokens`` gives a turn's size from its text, or names the
+    column that holds it (null: estimated from the text).  A window exceeds
+    ``window_tokens`` only if one turn does not fit beside the system turn; nothing
+    is cut.  History takes up to ``history_tokens`` of the room that is left.  Returns ``conv_id``,
     ``first_turn`` (number of the window's first own turn), ``text``, ``turns``
     (number, start, end and whether repeated) and ``loss`` (number, start, end),
     with positions in code points of ``text`` and ends exclusive.
@@ -54,21 +61,23 @@ def format_windows(
     turns = landed(_placed(conversations, tokens), "turns")
     system = turns.where("is_system").select("conv", F.col("n_tokens").alias("system_tokens"), "role", "text", "number")
     own = turns.where("not is_system").join(system.select("conv", "system_tokens"), "conv", "left")
-    room = F.greatest(
-        F.lit(window_tokens - history_tokens) - F.coalesce("system_tokens", F.lit(0)), F.lit(max(window_tokens // 4, 1))
-    )
+    beside = F.lit(window_tokens) - F.coalesce("system_tokens", F.lit(0))
+    least = F.lit(max(window_tokens // 4, 1))
+    # Beside a system turn that is too long for any window, turns still share windows, so that it is repeated less.
+    room = F.greatest(beside - history_tokens, F.when(beside > 0, F.least(beside, least)).otherwise(least))
     own = own.withColumn("low", F.floor(F.col("before") / room)).withColumn(
         "high", F.floor((F.col("before") + F.col("n_tokens") - 1) / room)
     )
     key = ["conv", "low", "high"]
-    own = landed(own.select(*key, "number", "role", "text", "before"), "own-turns")
-    windows = own.groupBy(*key).agg(F.min("before").alias("begins"), F.min("number").alias("first_turn"))
+    own = landed(own.select(*key, "number", "role", "text", "before", "n_tokens", beside.alias("beside")), "own-turns")
+    left = F.first("beside") - F.sum("n_tokens")
+    windows = own.groupBy(*key).agg(F.min("before").alias("begins"), F.least(F.lit(history_tokens), left).alias("left"))
     reach = max(history_tokens, 1)
     earlier = own.select(
         "conv", "number", "role", "text", "before", F.explode(F.array(*(F.floor(F.col("before") / reach) + k for k in (0, 1)))).alias("near")
     )
     gap = F.col("begins") - F.col("before")
-    history = windows.withColumn("near", F.floor(F.col("begins") / reach)).join(earlier, ["conv", "near"]).where((gap > 0) & (gap <= history_tokens))
+    history = windows.withColumn("near", F.floor(F.col("begins") / reach)).join(earlier, ["conv", "near"]).where((gap > 0) & (gap <= F.col("left")))
     columns = [*key, "number", "role", "text"]
     members = (
         own.select(*columns, F.lit(False).alias("repeated"))
@@ -78,15 +87,19 @@ def format_windows(
     return _written(members, key)
 
 
-def _placed(conversations: DataFrame, tokens) -> DataFrame:
+def _placed(conversations: DataFrame, tokens: Callable[[Column], Column] | str) -> DataFrame:
     """Turns with their number in the conversation and the tokens before them, the system turn's left out."""
+    estimate = turn_tokens if isinstance(tokens, str) else tokens
+    text = F.coalesce("text", F.lit(""))
+    size = F.coalesce(F.col(tokens), estimate(text)) if isinstance(tokens, str) else estimate(text)
     turns = conversations.select(
         F.struct("conv_id").alias("conv"),
         F.coalesce(F.floor(F.col("turn") / _BLOCK), F.lit(-(2**40))).alias("block"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("n_tokens", tokens(F.col("text")))
+        text.alias("text"),
+        size.cast("long").alias("n_tokens"),
+    )
     inside = Window.partitionBy("conv", "block").orderBy("turn", "role", "text")
     turns = turns.withColumn("place", F.row_number().over(inside)).withColumn(
         "running", F.sum("n_tokens").over(inside.rowsBetween(Window.unboundedPreceding, -1))

@@ -46,7 +46,7 @@ def _contained(docs: DataFrame, items: DataFrame, words: int, percent: int) -> D
     pairs = with_shingles(texts, "text", words, "doc_shingles").join(candidates, "key")
     whole = items.select(F.col("item_id").alias("item"), "shingles")
     return (
-        pairs.join(small_side(whole), F.col("item_id").eqNullSafe(F.col("item")))
+        pairs.join(small_side(whole, F.size("shingles")), F.col("item_id").eqNullSafe(F.col("item")))
         .select(
             "key",
             "doc_id",
@@ -64,8 +64,8 @@ def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Documents that share an id, or have none, are judged each by its own text.
     """
-    leaked = landed(_contained(docs, items, WORDS, PERCENT).select(F.col("key").alias("leaked_key")).distinct(), "leaked")
-    return docs.join(small_side(leaked), F.xxhash64(docs["doc_id"], docs["text"]) == F.col("leaked_key"), "left_anti")
+    leaked = small_side(landed(_contained(docs, items, WORDS, PERCENT).select("key").distinct(), "leaked"))
+    return docs.join(leaked, F.xxhash64(docs["doc_id"], docs["text"]) == leaked["key"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

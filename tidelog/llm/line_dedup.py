@@ -141,8 +141,14 @@ def _matches(a: Column, b: Column, percent: int) -> Column:
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """The documents without their repeated lines; those left without any word go. All columns stay."""
-    cleaned = without_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]") | (F.col("n_removed") == 0))
+    """The documents without their repeated lines; those left without any word go.
+
+    All columns stay as they are, but ``n_chars`` follows the text.  Null texts,
+    and texts that had no words, stay; rows repeated as a whole come out alike.
+    """
+    own = {name: f"own {name}" for name in ("n_lines", "n_removed")}
+    cleaned = without_repeated_lines(docs.withColumnsRenamed(own)).where(F.col("text").rlike(r"[^\x20\x09-\x0D]") | (F.col("n_removed") == 0))
+    cleaned = cleaned.drop(*own).withColumnsRenamed({new: name for name, new in own.items()})
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)

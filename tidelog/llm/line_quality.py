@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +21,23 @@ from tidelog.llm.tables import read
 
 #: A line with at least one separator or symbol per this many words is navigation or ornament.
 WORDS_PER_SEPARATOR = 3
-#: Lines of this many words or more must have a word that ends a sentence.
+#: Lines of this many words or more must end a sentence, except in scripts that do not mark where one ends.
 SENTENCE_WORDS = 12
 #: Phrases that mark a line of up to BOILERPLATE_WORDS words as boilerplate, in lower case.
-BOILERPLATE = ("all rights reserved", "cookie policy", "enable javascript", "privacy policy", "terms of use", "uses cookies")
+BOILERPLATE = (
+    "all rights reserved",
+    "cookie policy",
+    "enable javascript",
+    "privacy policy",
+    "terms of use",
+    "uses cookies",
+    "alle rechte vorbehalten",
+    "todos los derechos reservados",
+    "todos os direitos reservados",
+    "tous droits réservés",
+    "tutti i diritti riservati",
+    "права защищены",
+)
 BOILERPLATE_WORDS = 30
 #: A document must keep at least this percentage of the characters of its words.
 LEAST_KEPT = 50
@@ -36,9 +50,23 @@ _SYMBOLS[list(b"#*$%&|<>")] = True
 _SEPARATOR_TEXTS = ("»", "•", "·", "›")
 _SENTENCE_END = np.zeros(256, dtype=bool)
 _SENTENCE_END[list(b".!?")] = True
-_CLOSING = np.zeros(256, dtype=bool)
-_CLOSING[list(b"\"')]")] = True
-_WIDE_SENTENCE_ENDS = tuple(int.from_bytes(c.encode()) for c in "…。！？")
+_BEHIND_END = np.zeros(256, dtype=bool)
+_BEHIND_END[[*spans.SPACES, *b"\"')]"]] = True
+
+
+def _code_points(pattern: str) -> np.ndarray:
+    """Which code points beyond ASCII ``pattern`` matches; those above the second plane, rare ideographs, never do."""
+    found = regex.findall(pattern, "".join(map(chr, (*range(128, 0xD800), *range(0xE000, 0x20000)))))
+    out = np.zeros(0x110000, dtype=bool)
+    out[[ord(c) for c in found]] = True
+    return out
+
+
+#: Characters beyond ASCII that end a sentence, that may close one behind its full stop, and that belong to scripts
+#: which leave sentence ends unmarked or mark phrases instead.
+_WIDE_ENDS = _code_points(r"[\p{Sentence_Break=STerm}\p{Sentence_Break=ATerm}…]")
+_WIDE_CLOSING = _code_points(r"[\p{Pe}\p{Pf}\p{Pi}\p{Zs}]")
+_UNMARKED = _code_points(r"[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]")
 
 
 class Assessment(NamedTuple):
@@ -63,7 +91,7 @@ def assess(texts: spans.Texts) -> Assessment:
     first = np.searchsorted(start, line_start)
     words = np.searchsorted(start, line_end) - first
     inked = words > 0
-    failed = inked & _line_fails(data, line_start, line_end, first, words, end)
+    failed = inked & _line_fails(data, line_start, line_end, words)
     chars_before = np.concatenate([[0], np.cumsum(word_chars)])
     lost = per_text(line_text[failed], (chars_before[first + words] - chars_before[first])[failed])
     n_words, all_chars = per_text(text), per_text(text, word_chars)
@@ -98,9 +126,7 @@ def lines(texts: spans.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start[order], end[order_end], start_text[order]
 
 
-def _line_fails(
-    data: np.ndarray, start: np.ndarray, end: np.ndarray, first: np.ndarray, words: np.ndarray, word_end: np.ndarray
-) -> np.ndarray:
+def _line_fails(data: np.ndarray, start: np.ndarray, end: np.ndarray, words: np.ndarray) -> np.ndarray:
     def within(at: np.ndarray) -> np.ndarray:
         """How many of the positions lie in each line."""
         return np.searchsorted(at, end) - np.searchsorted(at, start)
@@ -114,17 +140,26 @@ def _line_fails(
     boilerplate = np.zeros(len(start), dtype=bool)
     for phrase in BOILERPLATE:
         boilerplate |= within(_places(lowered, phrase.encode())) > 0
-    stops = np.concatenate([[0], np.cumsum(_ends_sentence(data, word_end))])
-    unended = (words >= SENTENCE_WORDS) & (stops[first + words] == stops[first])
+    wide = np.flatnonzero(data >= 0xC0)
+    character = _decoded(data, wide)
+    stops = np.flatnonzero(_SENTENCE_END[data])
+    behind = np.append(data, np.uint8(10))[stops + 1]
+    closed = _BEHIND_END[behind] | np.isin(stops + 1, end) | np.isin(stops + 1, wide[_WIDE_CLOSING[character]])
+    ended = (within(stops[closed]) > 0) | (within(wide[_WIDE_ENDS[character]]) > 0)
+    unmarked = within(wide[_UNMARKED[character]]) >= words
+    unended = (words >= SENTENCE_WORDS) & ~ended & ~unmarked
     return navigation | (boilerplate & (words <= BOILERPLATE_WORDS)) | unended
 
 
-def _ends_sentence(data: np.ndarray, word_end: np.ndarray) -> np.ndarray:
-    """Which words end in a sentence mark, perhaps with a quote or bracket behind it."""
-    padded = np.concatenate([np.zeros(3, dtype=np.uint8), data])  # byte i of the data is at i + 3
-    last, before, third = (padded[word_end + k] for k in (2, 1, 0))
-    wide = (third.astype(np.int64) << 16) | (before.astype(np.int64) << 8) | last
-    return _SENTENCE_END[last] | (_CLOSING[last] & _SENTENCE_END[before]) | np.isin(wide, _WIDE_SENTENCE_ENDS)
+def _decoded(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Code points of the characters beyond ASCII that start at ``at``."""
+    padded = np.concatenate([data, np.zeros(3, dtype=np.uint8)])
+    lead, *rest = (padded[at + k].astype(np.int64) for k in range(4))
+    second, third, fourth = (byte & 0x3F for byte in rest)
+    two = (lead & 0x1F) << 6 | second
+    three = (lead & 0x0F) << 12 | second << 6 | third
+    four = (lead & 0x07) << 18 | second << 12 | third << 6 | fourth
+    return np.where(lead < 0xE0, two, np.where(lead < 0xF0, three, np.minimum(four, 0x10FFFF)))
 
 
 def _places(content: bytes, part: bytes) -> np.ndarray:
@@ -182,7 +217,11 @@ def line_quality(docs: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their failed lines removed; all columns stay, ``n_chars`` follows the text."""
+    """The documents that pass, with their failed lines removed; all columns stay, ``n_chars`` follows the text.
+
+    Each row is judged alone, so repeated rows stay or go alike.  Null, empty and
+    blank texts go, and an empty table stays empty.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

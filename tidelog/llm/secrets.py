@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from operator import getitem
@@ -21,7 +22,10 @@ class Rule(NamedTuple):
     """A secret of kind ``kind`` is ``head`` followed by ``value``; ``value`` has at least ``least`` bytes.
 
     A match with a shorter value is dropped but still takes up its text.  Prefer
-    ``least`` to counted repeats: those multiply the states of the automaton.
+    ``least`` to counted repeats: those multiply the states of the automaton.  A
+    secret of several lines matches by its first one and reaches to the next match
+    of the regular expression ``close``, unless another secret of its kind begins
+    before that.
     """
 
     kind: str
@@ -29,6 +33,7 @@ class Rule(NamedTuple):
     value: str
     least: int = 0
     ignore_case: bool = False
+    close: bytes = b""
 
 
 RULES = (
@@ -38,7 +43,7 @@ RULES = (
     Rule("code_host", "gh[opsur]_", "[A-Za-z0-9]+", 36),
     Rule("chat", "xox[abprs]-", "[A-Za-z0-9-]+", 10),
     Rule("web_token", "", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
-    Rule("private_key", "", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "", "-----BEGIN [A-Z ]*PRIVATE KEY-----", close=b"-----END [A-Z ]*PRIVATE KEY-----"),
     Rule("url_login", r"://[^\x00-\x20/:@]+:", r"[^\x00-\x20/:@]+@", 4),
 )
 BASE_KINDS = ("assign", "access", "hex")
@@ -51,7 +56,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     ``(kind, start, end)`` in code points with ``end`` exclusive, ordered by start,
     then by the rules' order.  Matches of one rule are leftmost and do not
     overlap; those of different rules may.  Null and empty texts have none.
-    No rule may match a line feed.
+    No rule's ``head`` or ``value`` may match a line feed.
     """
     scan, exact = _compiled(rules)
 
@@ -90,6 +95,7 @@ def _in_text(data: bytes, begin: list, found: set[int], rules: tuple[Rule, ...],
     if id(reduce(getitem, data, begin)) not in found:
         return []
     out, offset, counted, characters = [], 0, 0, 0
+    opened: dict[int, list[tuple[int, int, int]]] = {k: [] for k, rule in enumerate(rules) if rule.close}
     for line in data.split(b"\n"):
         if id(reduce(getitem, line, begin)) in found:
             matches = sorted(
@@ -98,10 +104,19 @@ def _in_text(data: bytes, begin: list, found: set[int], rules: tuple[Rule, ...],
             characters += _code_points(data[counted:offset])
             counted = offset
             count = spans.characters(np.frombuffer(line, dtype=np.uint8))
+            for i, (s, k, e) in enumerate(matches, len(out)):
+                if k in opened:
+                    opened[k].append((i, offset + s, offset + e))
             out += [
                 {"kind": rules[k].kind, "start": characters + int(count[s]), "end": characters + int(count[e])} for s, k, e in matches
             ]
         offset += len(line) + 1
+    for kind, begun in opened.items():
+        nexts = [start for _, start, _ in begun[1:]] + [len(data)]
+        for (i, _, end), following in zip(begun, nexts, strict=True):
+            closing = re.compile(rules[kind].close).search(data, end, following)
+            if closing:
+                out[i]["end"] += _code_points(data[end : closing.end()])
     return out
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog import session
@@ -29,6 +29,10 @@ def landed(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """A landed table marked for broadcast when counting shows that it is small."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def small_side(df: DataFrame, values: Column | None = None) -> DataFrame:
+    """A landed table marked for broadcast when it is measured to be small.
+
+    It is measured in rows, or by the sum of ``values``, which says how many values a row holds.
+    """
+    size = df.count() if values is None else df.agg(F.sum(values)).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_ROWS else df
