@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 from operator import getitem
 from typing import NamedTuple
 
@@ -112,8 +113,7 @@ def _in_text(data: bytes, begin: list, found: set[int], rules: tuple[Rule, ...],
             ]
         offset += len(line) + 1
     for kind, begun in opened.items():
-        nexts = [start for _, start, _ in begun[1:]] + [len(data)]
-        for (i, _, end), following in zip(begun, nexts, strict=True):
+        for (i, _, end), (_, following, _) in pairwise([*begun, (-1, len(data), 0)]):
             closing = re.compile(rules[kind].close).search(data, end, following)
             if closing:
                 out[i]["end"] += _code_points(data[end : closing.end()])
