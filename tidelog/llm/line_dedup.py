@@ -1,9 +1,10 @@
 """Repeated and nearly repeated lines removed from all documents but the first that has them.
 
-Lines are sets of word shingles.  Their shingles are put in one order from rare
-to common, and similar lines must share one of the first few, so lists of the
-lines behind each of those hold every match.  Lines of a list are compared in
-blocks, and only the lines that have an earlier match leave a comparison.
+Lines are sets of word shingles.  Similar lines share several of their first
+shingles in any common order, so a line with few shingles there that others have
+too is left out.  Of the others, the rarest such shingles list the lines to
+compare.  Lines of a list are compared in blocks, and only the lines that have an
+earlier match leave a comparison.
 """
 
 from __future__ import annotations
@@ -11,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelog.llm.shingle_columns import PERCENT, WORDS, signature_size, with_shingles
+from tidelog.llm.shingle_columns import PERCENT, WORDS, shared_size, signature_size, with_shingles
 from tidelog.llm.tables import landed, read, small_side
 
-#: Shingles ranked as common; all others rank as rare. The ranking affects speed alone.
-COMMON = 1_000
 #: Lines of one list that are compared with each other at a time.
 BLOCK = 256
 #: 64-bit words of the bit map that stands for a line before its shingles are compared; a power of two.
@@ -33,10 +32,10 @@ def without_repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = P
     document and come out alike.
     """
     marked = docs.drop("n_lines", "n_removed").withColumn("_doc", F.xxhash64("doc_id", "text"))
-    lines = landed(_line_sets(marked, words), "lines")
+    lines = landed(_first_shingles(marked, words, percent), "lines")
     place = F.struct("doc_id", "_doc", "line_no")
     groups = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("times"))
-    near = landed(later_matches(lines, percent), "later-matches")
+    near = landed(later_matches(marked, lines, words, percent), "later-matches")
     repeated = groups.join(near.withColumn("near", F.lit(True)), "line", "left").where("times > 1 or near")
     repeated = landed(repeated.select("line", "near", "first"), "repeated-lines")
     gone = (
@@ -58,41 +57,67 @@ def without_repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = P
     )
 
 
-def _line_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Every line with words: its place, the distinct hashes of its shingles, and a key equal for equal lines."""
-    lines = docs.select("doc_id", "_doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line with its place."""
+    return docs.select("doc_id", "_doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+
+
+def _first_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Every line with words: its place, a key equal for equal lines, and the first of its shingles' hashes.
+
+    Of these, ``needed`` are sure to be among those of any similar line.
+    """
     # A filter on the shingles themselves would have Spark work them out twice.
-    worded = lines.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    sets = with_shingles(worded, "text", words)
-    return sets.select("doc_id", "_doc", "line_no", F.xxhash64("shingles").alias("line"), "shingles")
+    sets = with_shingles(_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), "text", words)
+    size = F.size("shingles")
+    # So does using them several times, unless they pass through a one-row generator.
+    return sets.select("doc_id", "_doc", "line_no", F.inline(F.array(F.struct("shingles")))).select(
+        "doc_id",
+        "_doc",
+        "line_no",
+        F.xxhash64("shingles").alias("line"),
+        shared_size(F.ceil(size * percent / 100), percent).alias("needed"),
+        F.slice(F.sort_array("shingles"), 1, signature_size(size, percent) + shared_size(size, percent) - 1).alias("first"),
+    )
 
 
-def later_matches(lines: DataFrame, percent: int) -> DataFrame:
+def later_matches(docs: DataFrame, lines: DataFrame, words: int, percent: int) -> DataFrame:
     """Keys of the distinct lines that have an earlier similar line."""
-    common = lines.select(F.explode("shingles").alias("s")).agg(F.expr(f"approx_top_k(s, {COMMON}, {10 * COMMON})").alias("top")).first()
-    ranked = F.sort_array(F.transform("shingles", _rank([row.item for row in common.top if row["count"] > 1])))
-    first = F.slice(ranked, 1, signature_size(F.size("shingles"), percent))
-    listed = Window.partitionBy("rank")
-    index = (
-        lines.select("line", F.explode(first).alias("rank"))
-        .withColumn("others", F.min("line").over(listed) != F.max("line").over(listed))
-        .where("others")
-        .select("line", "rank")
-        .distinct()
-    )
-    groups = landed(_line_groups(landed(index, "line-lists")), "line-groups")
+    groups = landed(_line_groups(landed(shared_shingles(lines), "line-lists")), "line-groups")
     wanted = landed(groups.select("line").distinct(), "listed-lines")
-    sets = (
-        lines.join(small_side(wanted), "line")
-        .groupBy("line")
-        .agg(F.min(F.struct("doc_id", "_doc", "line_no")).alias("first"), F.first("shingles").alias("shingles"))
-    )
+    firsts = lines.join(small_side(wanted), "line").groupBy("line").agg(F.min(F.struct("doc_id", "_doc", "line_no")).alias("first"))
+    firsts = landed(firsts.select("line", "first", "first._doc", "first.line_no"), "first-places")
+    texts = _lines(docs).drop("doc_id").join(small_side(firsts), ["_doc", "line_no"])
+    sets = with_shingles(texts, "text", words).groupBy("line").agg(F.first("first").alias("first"), F.first("shingles").alias("shingles"))
     member = F.struct("first", "line", F.size("shingles").alias("n"), "shingles", *(f"bits{k}" for k in range(_BIT_WORDS)))
     compared = groups.join(_with_bits(sets), "line").groupBy("group").agg(F.collect_list(member).alias("members"))
     later = F.filter("members", lambda b: F.exists("members", lambda a: _matches(a, b, percent)))
     return compared.select(F.explode(F.transform(later, lambda m: m["line"])).alias("line")).distinct()
 
 
+def shared_shingles(lines: DataFrame) -> DataFrame:
+    """``(line, rank)``: few shingles per distinct line, of which any two similar lines have one in common.
+
+    Only shingles that other lines have too count.  A line that has fewer of them
+    than a similar one would share is out; the others keep their rarest.
+    """
+    listed, own = Window.partitionBy("rank"), Window.partitionBy("line")
+    shared = (
+        lines.select("line", "needed", F.explode("first").alias("rank"))
+        .withColumn("others", F.min("line").over(listed) != F.max("line").over(listed))
+        .withColumn("times", F.count("*").over(listed))
+        .where("others")
+        .select("line", "needed", "rank", "times")
+        .distinct()
+    )
+    return (
+        shared.withColumn("place", F.row_number().over(own.orderBy("times", "rank")))
+        .withColumn("spare", F.count("*").over(own) - F.col("needed"))
+        .where("place <= spare + 1")
+        .select("line", "rank")
+    )
+
+
 def _with_bits(sets: DataFrame) -> DataFrame:
     """Add a bit map of each set's shingles: two sets differ in at least as many shingles as bits."""
 
@@ -104,14 +129,6 @@ def _with_bits(sets: DataFrame) -> DataFrame:
     return sets.withColumns({f"bits{k}": bits(k) for k in range(_BIT_WORDS)})
 
 
-def _rank(common: list[int]):
-    """Shingles as numbers in which common ones are larger than all others: their sign bit is off, that of others on."""
-    rare = F.lit(-(1 << 63))
-    if not common:
-        return lambda s: s.bitwiseOR(rare)
-    return lambda s: F.when(s.isin(common), s.bitwiseAND(F.lit((1 << 63) - 1))).otherwise(s.bitwiseOR(rare))
-
-
 def _line_groups(index: DataFrame) -> DataFrame:
     """``(group, line)``: the lines to compare with each other, from lists of lines that share a shingle.
 
@@ -124,6 +141,7 @@ def _line_groups(index: DataFrame) -> DataFrame:
         placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy("rank", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
         .agg(F.sort_array(F.collect_set("line")).alias("lines"))
+        .where(F.size("lines") > 1)
         .groupBy(F.xxhash64("lines").alias("group"))
         .agg(F.first("lines").alias("lines"))
         .select("group", F.explode("lines").alias("line"))

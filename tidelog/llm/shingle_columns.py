@@ -44,3 +44,12 @@ def with_word_hashes(df: DataFrame, text: str) -> DataFrame:
 def signature_size(size: Column, percent: int = PERCENT) -> Column:
     """How many of a set's elements are sure to include one shared with any set that has ``percent`` of it."""
     return (size - F.ceil(size * percent / 100) + 1).cast("int")
+
+
+def shared_size(size: Column, percent: int = PERCENT) -> Column:
+    """By how many elements a set's list of first ones is longer, plus one, so that similar sets share as many of them.
+
+    Two similar sets share at least what this gives for the smaller one.
+    """
+    least = F.ceil(size * percent / 100)
+    return F.least(F.floor(signature_size(size, percent) * 2 / 5) + 1, least).cast("int")
