@@ -1,11 +1,12 @@
 """Documents joined by the Jaccard similarity of their word n-grams.
 
 The join is exact.  Equal sets are one node from the start.  Each set's n-grams
-are ordered from rare to common, and two sets similar enough must share one of
-the first few, so index lists of those first n-grams hold every link.  Sets that
-meet in a list, directly or through others, form a *neighbourhood*; all links lie
-inside neighbourhoods, which are then joined in full, large ones block against
-block.  No step emits the pairs of a group.
+are ordered from rare to common, and two sets similar enough share several of the
+first ones, so a set with few of those in common with others is left alone.  The
+other sets are put in one order by hash, where similar ones must have the same few
+n-grams in a row.  Sets that do, directly or through others, form a
+*neighbourhood*; all links lie inside neighbourhoods, which are then joined in
+full, large ones block against block.  No step emits the pairs of a group.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.llm import spans
@@ -29,6 +30,9 @@ PERCENT = 80
 #: Counters of the frequency sketch; its size does not depend on the corpus.
 SKETCH_BITS = 20
 _BLOCK = 1 << 16
+#: So many n-grams in a row are the same in similar sets, if these have at least ``SHORT`` n-grams.
+IN_A_ROW = 3
+SHORT = 20
 #: A neighbourhood of more bytes than this is split into blocks that are joined two at a time.
 BLOCK_BYTES = 32 << 20
 #: So is one of more sets than this.
@@ -50,11 +54,12 @@ def ngram_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     levels = frequency_levels(docs, words)
     index = landed(
         docs.withColumn("row", _row()).mapInArrow(
-            _first_shingles(levels, words, percent), "doc_id long, row long, n_shingles long, node long, first array<long>"
+            _first_shingles(levels, words, percent), "doc_id long, row long, n_shingles long, node long, needed long, first array<long>"
         ),
         "first-shingles",
     )
-    links = set_links(docs, index, neighbourhoods(index, percent), words, percent)
+    near = neighbourhoods(runs_in_order(docs, index, words, percent), percent)
+    links = set_links(docs, index, near, words, percent)
     nodes = index.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     joined = nodes.join(connected_components(links), "node")
     smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -105,7 +110,10 @@ def _bucket(value: np.ndarray) -> np.ndarray:
 
 
 def _first_shingles(levels: np.ndarray, words: int, percent: int):
-    """Per document: set size, a fingerprint of the set, and the n-grams to index, rare ones first."""
+    """Per document: set size, a fingerprint of the set, and the n-grams to index, rare ones first.
+
+    Of these, ``needed`` are sure to be among those of any similar set.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,8 +123,7 @@ def _first_shingles(levels: np.ndarray, words: int, percent: int):
                 node = fingerprints(text, value, len(texts))
                 order = np.lexsort((value, levels[_bucket(value)], text))
                 begin = np.cumsum(size) - size
-                kept = size + (percent * size) // -100 + 1
-                kept[size == 0] = 0
+                kept = size + (percent * size) // -100 + _shared(size, percent)
                 pick = order[np.arange(len(value)) - begin[text] < kept[text]]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -124,14 +131,21 @@ def _first_shingles(levels: np.ndarray, words: int, percent: int):
                         batch.column("row").slice(first, last - first),
                         pa.array(size),
                         pa.array(node.view(np.int64)),
+                        pa.array(_shared(-((percent * size) // -100), percent)),
                         pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(kept)]).astype(np.int32), value[pick].view(np.int64)),
                     ],
-                    names=["doc_id", "row", "n_shingles", "node", "first"],
+                    names=["doc_id", "row", "n_shingles", "node", "needed", "first"],
                 )
 
     return run
 
 
+def _shared(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many of their indexed n-grams similar sets share at least, by the size of the smaller one."""
+    least = -((percent * size) // -100)
+    return np.minimum(2 * (size - least + 1) // 5 + 1, least)
+
+
 def fingerprints(text: np.ndarray, value: np.ndarray, count: int) -> np.ndarray:
     """A 64-bit fingerprint of each text's set of values; equal sets have equal ones."""
     total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(spans.mix(value), dtype=np.uint64)])
@@ -139,38 +153,69 @@ def fingerprints(text: np.ndarray, value: np.ndarray, count: int) -> np.ndarray:
     return spans.mix(total[ends] - total[np.concatenate([[0], ends[:-1]])])
 
 
-def neighbourhoods(index: DataFrame, percent: int) -> DataFrame:
-    """``(node, component)`` of all sets that share an indexed n-gram with a set of similar size."""
+def sharing(index: DataFrame) -> DataFrame:
+    """The nodes that share as many indexed n-grams with others as a similar set would."""
+    listed = Window.partitionBy("gram")
+    grams = index.select("node", "needed", F.explode("first").alias("gram"))
+    shared = grams.withColumn("others", F.min("node").over(listed) != F.max("node").over(listed)).where("others").drop("others")
+    return shared.distinct().groupBy("node").agg(F.count("*").alias("found"), F.first("needed").alias("needed")).where("found >= needed").select("node")
+
+
+def runs_in_order(docs: DataFrame, index: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(node, n_shingles, gram)``: keys of n-grams in a row, one of which any two similar sets have in common.
+
+    Sets are in the order of their n-grams' hashes.  What two similar sets do not
+    share cuts the rest into runs, and ``IN_A_ROW`` is less than their mean length.
+    As the cuts are few, such a run starts near the front.  Sets hardly longer
+    than ``SHORT``, and all sets if ``percent`` is under 80, have single n-grams too.
+    """
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, texts in spans.slices(batch):
+                text, value = spans.shingles(texts.lowered(), words)
+                size = np.bincount(text, minlength=len(texts))
+                node = fingerprints(text, value, len(texts))
+                place = np.arange(len(value)) - (np.cumsum(size) - size)[text]
+                size, node = size[text], node.view(np.int64)[text]
+                single = place <= (100 - percent) * size // 100
+                parts = [(single & (size <= SHORT * 100 // percent)) if percent >= 80 else single]
+                found = [value[parts[0]]]
+                if percent >= 80:
+                    front = np.maximum(IN_A_ROW * (100 - percent) * size // 100, (IN_A_ROW - 1) * (100 - percent) * size // percent)
+                    parts.append((size >= SHORT) & (place <= front) & (place + IN_A_ROW <= size))
+                    at = np.flatnonzero(parts[1])
+                    run = np.zeros(len(at), dtype=np.uint64)
+                    for k in range(IN_A_ROW):
+                        run = spans.mix(run + value[at + k])
+                    found.append(run)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([c[p] for p in parts])) for c in (node, size)] + [pa.array(np.concatenate(found).view(np.int64))],
+                    names=["node", "n_shingles", "gram"],
+                )
+
+    alike = landed(sharing(index), "sharing-sets")
+    rows = landed(index.join(small_side(alike), "node").groupBy("node").agg(F.min("row").alias("row")).select("row"), "sharing-rows")
+    chosen = docs.select(_row().alias("row"), "text").join(small_side(rows), "row").select("text")
+    return chosen.mapInArrow(keys, "node long, n_shingles long, gram long")
+
+
+def neighbourhoods(keys: DataFrame, percent: int) -> DataFrame:
+    """``(node, component)`` of all sets that share a key with a set of similar size."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come by n-gram, then size.  A set joins the leading ones before it, unless they are all too small.
-        gram = size = leader = np.zeros(0, dtype=np.int64)  # of the last leading row so far
+        # Rows come by key, then size.  A set joins the one before it, unless that is too small.
+        gram = size = head = np.zeros(0, dtype=np.int64)  # of the last row so far
         for batch in batches:
-            grams, sizes, nodes = (np.concatenate([old, batch.column(c).to_numpy()]) for old, c in ((gram, "gram"), (size, "n_shingles"), (leader, "node")))
-            leads = np.concatenate([np.ones(len(gram), dtype=bool), batch.column("leads").to_numpy(zero_copy_only=False)])
-            before = np.concatenate([[-1], np.maximum.accumulate(np.where(leads, np.arange(len(leads)), -1))[:-1]])
-            joins = (before >= 0) & (grams[before] == grams) & (100 * sizes[before] >= percent * sizes)
-            # Leading rows that join each other have the first of them as their head.
-            places = np.flatnonzero(leads)
-            heads = np.maximum.accumulate(np.where(joins[places], 0, np.arange(len(places))))
-            head = np.zeros(len(leads), dtype=np.int64)
-            head[places] = nodes[places[heads]]
-            edge = np.unique(np.stack([head[before[joins]], nodes[joins]]), axis=1)
-            if len(places):
-                last = places[-1:]
-                gram, size, leader = grams[last], sizes[last], head[last]
+            gram, size, node = (np.concatenate([old, batch.column(c).to_numpy()]) for old, c in ((gram, "gram"), (size, "n_shingles"), (head, "node")))
+            joins = np.zeros(len(gram), dtype=bool)
+            joins[1:] = (gram[1:] == gram[:-1]) & (100 * size[:-1] >= percent * size[1:])
+            head = node[np.maximum.accumulate(np.where(joins, 0, np.arange(len(gram))))]
+            edge = np.unique(np.stack([head[joins], node[joins]]), axis=1)
+            gram, size, head = gram[-1:], size[-1:], head[-1:]
             yield pa.RecordBatch.from_arrays([pa.array(edge[0]), pa.array(edge[1])], names=["a", "b"])
 
-    # The smaller of two similar sets has their first common n-gram further ahead than the larger one needs to.
-    ahead = F.col("n_shingles") - F.ceil(F.col("n_shingles") * 2 * percent / (100 + percent))
-    lists = (
-        index.select("node", "n_shingles", "first")
-        .dropDuplicates(["node"])
-        .select("node", "n_shingles", F.posexplode("first").alias("place", "gram"))
-        .select("node", "n_shingles", "gram", (F.col("place") <= ahead).alias("leads"))
-        .repartition("gram")
-        .sortWithinPartitions("gram", "n_shingles")
-    )
+    lists = keys.repartition("gram").sortWithinPartitions("gram", "n_shingles")
     return connected_components(lists.mapInArrow(meet, "a long, b long"))
 
 

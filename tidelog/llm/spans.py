@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in slices of about this many bytes, which bounds the arrays a task holds.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Spans of more bytes than this are hashed one by one.
 LONG_SPAN = 4096
 
