@@ -84,12 +84,8 @@ class WordEncoder:
         new = [i for i, key in enumerate(keys) if key not in known]
         if len(known) + len(new) > self.entries:
             known = self.known = {k: known[k] for k in keys if k in known}
-        # After a space comes a new word wherever it stands, so such words can be encoded in one text.
         new = np.array(new, dtype=np.int64)
-        begin = start[new]
-        joined = (data[begin] == 0x20) & (end[new] - begin > 1) & ~space_bytes(data)[np.minimum(begin + 1, len(data) - 1)]
-        if self.width is None:
-            joined[:] = False
+        joined = self._keep_apart(data, start[new], end[new]) if self.width is not None else np.zeros(len(new), dtype=bool)
         raw = data.tobytes()
         for rows, ask in ((new[joined], self._ask_together), (new[~joined], self._ask)):
             for at in range(0, len(rows), WORDS_AT_ONCE):
@@ -98,6 +94,10 @@ class WordEncoder:
                 known.update(zip([keys[i] for i in some], ask(words), strict=True))
         return [known[key] for key in keys]
 
+    def _keep_apart(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Which pieces can be encoded in one text: after a space comes a new word wherever it stands."""
+        return (data[start] == 0x20) & (end - start > 1) & ~space_bytes(data)[np.minimum(start + 1, len(data) - 1)]
+
     def _ask(self, words: list[bytes]) -> list[bytes]:
         """The library's ids of each word."""
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
@@ -105,15 +105,22 @@ class WordEncoder:
 
     def _ask_together(self, words: list[bytes]) -> list[bytes]:
         """The same for words that keep apart when they are put together."""
-        (encoded,) = self.tokenizer.encode_batch_fast([b"".join(words).decode()], add_special_tokens=False)
+        text, lengths = self._joined(words)
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         ids = np.array(encoded.ids, dtype="<u4")
-        reached, ends = np.cumsum(self.width[ids]), np.cumsum([len(w) for w in words])
+        reached, ends = np.cumsum(self.width[ids]), np.cumsum(lengths)
+        if len(ends) != len(words) or not len(ids) or reached[-1] != ends[-1]:
+            return self._ask(words)
         last = np.searchsorted(reached, ends)
-        if last[-1] != len(ids) - 1 or (reached[last] != ends).any():
+        if (reached[last] != ends).any():
             return self._ask(words)
         raw, cuts = ids.tobytes(), [0, *((last + 1) * 4).tolist()]
         return [raw[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
+    def _joined(self, words: list[bytes]) -> tuple[str, list[int]]:
+        """One text of the words, and how many bytes of tokens belong to each."""
+        return b"".join(words).decode(), [len(w) for w in words]
+
     def pieces(self, texts: spans.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(start, end, text index)`` of spans that cover every text and are encoded independently.
 

@@ -28,7 +28,7 @@ from tidelog.llm.token_counts import shipped
 #: A cut falls behind one in ``2**CUT_BITS`` positions.
 CUT_BITS = 11
 #: Bytes a worker spends on remembered chunks; at the limit it forgets all and encodes chunks again.
-CHUNK_MEMORY = 64 << 20
+CHUNK_MEMORY = 16 << 20
 #: Bytes that remembering a chunk takes beside its ids.
 CHUNK_COST = 200
 #: Documents decoded at a time.
@@ -39,11 +39,30 @@ class _Words(byte_bpe.WordEncoder):
     """Words between white space, each encoded alone."""
 
     #: Fewer than elsewhere, as whole chunks are remembered too.
-    entries = 300_000
+    entries = 200_000
+
+    def __init__(self, tokenizer):
+        super().__init__(tokenizer)
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if suffix and "ByteLevel(" in str(tokenizer.pre_tokenizer):
+            # Here too tokens have one letter for each byte, if the mark of a word's end is left out.
+            tokens = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
+            self.width = np.array([len(t.removesuffix(suffix)) for t in tokens])
 
     def pieces(self, texts: spans.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return spans.words(texts)
 
+    def _keep_apart(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Words that hold no white space of several bytes."""
+        blank = np.concatenate([[0], np.cumsum(byte_bpe.space_bytes(data))])
+        return blank[end] == blank[start]
+
+    def _joined(self, words: list[bytes]) -> tuple[str, list[int]]:
+        """The words with spaces between them, and their lengths in bytes as the tokenizer normalizes them."""
+        text = b" ".join(words).decode()
+        normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return text, [len(w) for w in normal.encode().split(b" ")]
+
 
 class ChunkEncoder:
     """Encodes slices of texts chunk by chunk."""

@@ -88,10 +88,10 @@ def later_matches(docs: DataFrame, lines: DataFrame, words: int, percent: int) -
     firsts = lines.join(small_side(wanted), "line").groupBy("line").agg(F.min(F.struct("doc_id", "_doc", "line_no")).alias("first"))
     firsts = landed(firsts.select("line", "first", "first._doc", "first.line_no"), "first-places")
     texts = _lines(docs).drop("doc_id").join(small_side(firsts), ["_doc", "line_no"])
-    sets = with_shingles(texts, "text", words).groupBy("line").agg(F.first("first").alias("first"), F.first("shingles").alias("shingles"))
+    sets = landed(with_shingles(texts, "text", words).drop("_doc", "line_no", "text").dropDuplicates(["line"]), "listed-shingles")
     member = F.struct("first", "line", F.size("shingles").alias("n"), "shingles", *(f"bits{k}" for k in range(_BIT_WORDS)))
-    compared = groups.join(_with_bits(sets), "line").groupBy("group").agg(F.collect_list(member).alias("members"))
-    later = F.filter("members", lambda b: F.exists("members", lambda a: _matches(a, b, percent)))
+    compared = groups.join(_with_bits(sets), "line").groupBy("group").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    later = F.filter("members", lambda b, i: F.exists(F.slice("members", 1, i), lambda a: _matches(a, b, percent)))
     return compared.select(F.explode(F.transform(later, lambda m: m["line"])).alias("line")).distinct()
 
 
@@ -149,13 +149,14 @@ def _line_groups(index: DataFrame) -> DataFrame:
 
 
 def _matches(a: Column, b: Column, percent: int) -> Column:
-    """Whether ``a`` is earlier than ``b`` and similar enough; bounds from lengths and bit maps spare most comparisons."""
+    """Whether two lines are similar enough; bounds from lengths and bit maps spare most comparisons."""
     total = a["n"] + b["n"]
     fits = F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent
-    differing = sum((F.bit_count(a[f"bits{k}"].bitwiseXOR(b[f"bits{k}"])) for k in range(_BIT_WORDS)), F.lit(0))
-    close = differing * (100 + percent) <= total * (100 - percent)
+    differing = [F.bit_count(a[f"bits{k}"].bitwiseXOR(b[f"bits{k}"])) for k in range(_BIT_WORDS)]
+    # One word of the bit maps tells most unrelated lines apart.
+    close = [d * (100 + percent) <= total * (100 - percent) for d in (differing[0], sum(differing[1:], differing[0]))]
     shared = F.size(F.array_intersect(a["shingles"], b["shingles"]))
-    return F.when(fits & close & (a["first"] < b["first"]), shared * (100 + percent) >= total * percent).otherwise(F.lit(False))
+    return F.when(close[0] & fits & close[1], shared * (100 + percent) >= total * percent).otherwise(F.lit(False))
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:

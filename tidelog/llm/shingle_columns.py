@@ -36,7 +36,10 @@ def with_word_hashes(df: DataFrame, text: str) -> DataFrame:
     They pass through a one-row generator, which keeps the optimizer from working
     them out again wherever they are used.
     """
-    words = F.array_remove(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), "")
+    spaced = F.lower(text)
+    for space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    words = F.array_remove(F.split(spaced, " "), "")  # a single character is split at without a regular expression
     hashes = F.coalesce(F.transform(words, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
     return df.select("*", F.inline(F.array(F.struct(hashes.alias("_words")))))
 
