@@ -5,7 +5,9 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidelog.operators import monitoring
 from tidelog.plans import log_jobs, table_jobs, topic_jobs
 
 # Jobs that land folders or run streams are checked elsewhere.
@@ -45,3 +47,13 @@ def test_dump_filters_reach_the_scan(spark, small):
 def test_log_scans_read_only_needed_columns(spark, small):
     plan = _plan(log_jobs.guest_checkout_share(spark, small))
     assert "ReadSchema: struct<lsn:bigint,commit_ts:timestamp_ntz,op:string,id:bigint,customer_id:bigint>" in plan
+
+
+def test_texts_landed_once_are_not_aggregated(spark):
+    # Made-up records at three positions.
+    rows = [("t", 0, i, f'{{"op":"c","source":{{"db":"d","schema":"s","table":"t","lsn":{i}}},"after":{{"id":1}}}}') for i in range(3)]
+    topic = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, value string").withColumn("append_ts", F.timestamp_seconds(F.lit(0)))
+    kept = monitoring.exactly_once(topic)
+    once = kept._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "Aggregate" not in once and "min_by" not in once
+    assert kept.count() == 3
