@@ -41,3 +41,9 @@ def test_texts_with_one_common_passage_are_not_compared(spark):
     assert ngram_join.sharing(index).count() == 0
     lines = line_dedup._first_shingles(docs.withColumn("_doc", F.col("doc_id")), 5, 80)
     assert line_dedup.shared_shingles(lines).count() == 0
+
+
+def test_lines_of_several_groups_are_compared_in_the_first(spark):
+    groups = spark.createDataFrame([(g, line) for g in range(40) for line in (7, 8)], "group long, line long")
+    known = {(r.group, r.line): set(r.known) for r in line_dedup._with_known_groups(groups).collect()}
+    assert [g for g in range(40) if not known[g, 7] & known[g, 8]] == [0]

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelog.llm.shingle_columns import PERCENT, WORDS, shared_size, signature_size, with_shingles
+from tidelog.llm.shingle_columns import PERCENT, WORDS, plain_lines, shared_size, signature_size, with_shingles
 from tidelog.llm.tables import landed, read, small_side
 
 #: Lines of one list that are compared with each other at a time.
 BLOCK = 256
+#: Of the other groups that hold a line, so many are remembered, to compare no two lines in each group they share.
+_KNOWN_GROUPS = 32
 #: 64-bit words of the bit map that stands for a line before its shingles are compared; a power of two.
 _BIT_WORDS = 4
 
@@ -68,7 +70,7 @@ def _first_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     Of these, ``needed`` are sure to be among those of any similar line.
     """
     # A filter on the shingles themselves would have Spark work them out twice.
-    sets = with_shingles(_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), "text", words)
+    sets = with_shingles(_lines(docs.withColumn("text", plain_lines("text"))).where(F.trim("text") != ""), "text", words, plain=True)
     size = F.size("shingles")
     # So does using them several times, unless they pass through a one-row generator.
     return sets.select("doc_id", "_doc", "line_no", F.inline(F.array(F.struct("shingles")))).select(
@@ -89,8 +91,8 @@ def later_matches(docs: DataFrame, lines: DataFrame, words: int, percent: int) -
     firsts = landed(firsts.select("line", "first", "first._doc", "first.line_no"), "first-places")
     texts = _lines(docs).drop("doc_id").join(small_side(firsts), ["_doc", "line_no"])
     sets = landed(with_shingles(texts, "text", words).drop("_doc", "line_no", "text").dropDuplicates(["line"]), "listed-shingles")
-    member = F.struct("first", "line", F.size("shingles").alias("n"), "shingles", *(f"bits{k}" for k in range(_BIT_WORDS)))
-    compared = groups.join(_with_bits(sets), "line").groupBy("group").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    member = F.struct("first", "line", F.size("shingles").alias("n"), "shingles", "known", *(f"bits{k}" for k in range(_BIT_WORDS)))
+    compared = _with_known_groups(groups).join(_with_bits(sets), "line").groupBy("group").agg(F.sort_array(F.collect_list(member)).alias("members"))
     later = F.filter("members", lambda b, i: F.exists(F.slice("members", 1, i), lambda a: _matches(a, b, percent)))
     return compared.select(F.explode(F.transform(later, lambda m: m["line"])).alias("line")).distinct()
 
@@ -118,6 +120,15 @@ def shared_shingles(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_known_groups(groups: DataFrame) -> DataFrame:
+    """Add to each line of a group ``known``, the last smaller groups that hold it too.
+
+    Lines that share one of these are compared there, so every pair is still compared in the first group it shares.
+    """
+    smaller = Window.partitionBy("line").orderBy("group").rowsBetween(-_KNOWN_GROUPS, -1)
+    return groups.withColumn("known", F.collect_list("group").over(smaller))
+
+
 def _with_bits(sets: DataFrame) -> DataFrame:
     """Add a bit map of each set's shingles: two sets differ in at least as many shingles as bits."""
 
@@ -149,14 +160,18 @@ def _line_groups(index: DataFrame) -> DataFrame:
 
 
 def _matches(a: Column, b: Column, percent: int) -> Column:
-    """Whether two lines are similar enough; bounds from lengths and bit maps spare most comparisons."""
+    """Whether two lines of a group are similar enough, and in no smaller group that both know.
+
+    Bounds from lengths and bit maps spare most comparisons.
+    """
     total = a["n"] + b["n"]
     fits = F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent
     differing = [F.bit_count(a[f"bits{k}"].bitwiseXOR(b[f"bits{k}"])) for k in range(_BIT_WORDS)]
     # One word of the bit maps tells most unrelated lines apart.
     close = [d * (100 + percent) <= total * (100 - percent) for d in (differing[0], sum(differing[1:], differing[0]))]
     shared = F.size(F.array_intersect(a["shingles"], b["shingles"]))
-    return F.when(close[0] & fits & close[1], shared * (100 + percent) >= total * percent).otherwise(F.lit(False))
+    new = ~F.arrays_overlap(a["known"], b["known"])
+    return F.when(close[0] & fits & close[1] & new, shared * (100 + percent) >= total * percent).otherwise(F.lit(False))
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:

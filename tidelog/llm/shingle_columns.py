@@ -9,13 +9,13 @@ WORDS = 5
 PERCENT = 80
 
 
-def with_shingles(df: DataFrame, text: str, words: int = WORDS, name: str = "shingles") -> DataFrame:
+def with_shingles(df: DataFrame, text: str, words: int = WORDS, name: str = "shingles", plain: bool = False) -> DataFrame:
     """Add the distinct hashes of all runs of ``words`` words of column ``text``, in lower case.
 
     A text with fewer words has its whole word sequence as its only run; null and
-    blank texts have an empty array.
+    blank texts have an empty array.  ``plain`` texts went through :func:`plain_lines`.
     """
-    hashed = with_word_hashes(df, text)
+    hashed = with_word_hashes(df, text, plain)
     full = F.slice("_words", 1, F.greatest(F.size("_words") - (words - 1), F.lit(1)))
     runs = F.transform(full, lambda w, i: F.xxhash64(w, *(F.get("_words", i + k) for k in range(1, words))))
     return hashed.withColumn(name, F.array_distinct(runs)).drop("_words")
@@ -30,15 +30,21 @@ def shingle_rows(df: DataFrame, text: str, words: int = WORDS, name: str = "shin
     return windows.select(*kept, F.xxhash64(*(f"w{k}" for k in range(words))).alias(name))
 
 
-def with_word_hashes(df: DataFrame, text: str) -> DataFrame:
+def plain_lines(text: str) -> Column:
+    """``text`` in lower case with a space for all white space but line feeds; cheaper for a text than for each line."""
+    spaced = F.lower(text)
+    for space in "\t\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return spaced
+
+
+def with_word_hashes(df: DataFrame, text: str, plain: bool = False) -> DataFrame:
     """Add ``_words``, a hash per word.
 
     They pass through a one-row generator, which keeps the optimizer from working
     them out again wherever they are used.
     """
-    spaced = F.lower(text)
-    for space in "\t\n\v\f\r":
-        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    spaced = F.col(text) if plain else F.replace(plain_lines(text), F.lit("\n"), F.lit(" "))
     words = F.array_remove(F.split(spaced, " "), "")  # a single character is split at without a regular expression
     hashes = F.coalesce(F.transform(words, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
     return df.select("*", F.inline(F.array(F.struct(hashes.alias("_words")))))
